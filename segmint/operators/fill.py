@@ -38,15 +38,13 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fill_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace nulls with the column's mean over the non-null values, computed in the same plan
-    (a one-row aggregate joined to every row). The columns become double, so a mean filled into an
-    integer column is not truncated."""
-    means = column_means(df, columns).select(*[F.col(f"{c}__mean").alias(f"__mean_{c}") for c in columns])
-    joined = df.crossJoin(F.broadcast(means))
-    out = joined.withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.col(f"__mean_{c}")) for c in columns}
+    """Replace nulls with the column's mean over the non-null values. The means come from one
+    aggregation (a single row reaches the driver) and enter the plan as literals. The columns
+    become double, so a mean filled into an integer column is not truncated."""
+    row = column_means(df, columns).collect()[0]
+    return df.withColumns(
+        {c: F.coalesce(F.col(c).cast("double"), F.lit(row[f"{c}__mean"]).cast("double")) for c in columns}
     )
-    return out.drop(*[f"__mean_{c}" for c in columns])
 
 
 def replace_token(df: DataFrame, values: Mapping[str, float], token: str = "NA") -> DataFrame:
@@ -60,12 +58,12 @@ def replace_token(df: DataFrame, values: Mapping[str, float], token: str = "NA")
 
 
 def replace_token_with_mean(df: DataFrame, column: str, token: str = "NA") -> DataFrame:
-    """Recode a numeric text column whose gaps are ``token`` or null with the mean of its numeric values."""
-    means = column_means(df, [column]).select(F.col(f"{column}__mean").alias("__mean"))
-    joined = df.crossJoin(F.broadcast(means))
+    """Recode a numeric text column whose gaps are ``token`` or null with the mean of its numeric
+    values (one aggregation; the mean enters the plan as a literal)."""
+    mean = column_means(df, [column]).collect()[0][f"{column}__mean"]
     t = trimmed(F.col(column).cast("string"))
-    value = F.when(t.isNull() | (t == token), F.col("__mean")).otherwise(t.try_cast("double"))
-    return joined.withColumn(column, value).drop("__mean")
+    value = F.when(t.isNull() | (t == token), F.lit(mean).cast("double")).otherwise(t.try_cast("double"))
+    return df.withColumn(column, value)
 
 
 def cap_unlimited(df: DataFrame, column: str, cap: str, word: str = "Unlimited") -> DataFrame:

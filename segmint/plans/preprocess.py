@@ -80,12 +80,17 @@ def prepare_tariff(tariff: DataFrame) -> DataFrame:
 
 def join_tariff_roles(subscribers: DataFrame, tariff: DataFrame, months=spec.TARIFF_ROLE_MONTHS) -> DataFrame:
     """Look the catalogue up once per role month on ``main_package_id_m<month>``; every attribute
-    gets the ``_m<month>`` suffix. Unknown or missing packages leave the attributes null."""
+    gets the ``_m<month>`` suffix. Unknown or missing packages leave the attributes null.
+
+    The catalogue is checked once for size; when small it is broadcast for both roles, so the
+    subscriber rows are never shuffled for these lookups and a package held by many subscribers
+    costs nothing extra."""
     prepared = prepare_tariff(tariff)
+    small = broadcast_if_small(prepared) is not prepared
     out = subscribers
     for m in months:
         role = suffix_dimension(prepared, spec.TARIFF_KEY, f"main_package_id_m{m}", f"_m{m}", spec.TARIFF_ROLE_ATTRIBUTES)
-        out = out.join(broadcast_if_small(role), f"main_package_id_m{m}", "left")
+        out = out.join(F.broadcast(role) if small else role, f"main_package_id_m{m}", "left")
     return out
 
 
@@ -166,6 +171,20 @@ def split_dataset(df: DataFrame, key: str = spec.KEY, train: float = spec.TRAIN_
 # Jobs over a data folder
 
 
+def _stage(method):
+    """Build a stage once per ``Stages`` object; later calls reuse the same DataFrame."""
+
+    def wrapper(self, *args):
+        key = (method.__name__, *args)
+        if key not in self._built:
+            self._built[key] = method(self, *args)
+        return self._built[key]
+
+    wrapper.__name__ = method.__name__
+    wrapper.__doc__ = method.__doc__
+    return wrapper
+
+
 @dataclass
 class Stages:
     """The lazy stages of one preprocessing run over a folder of input tables."""
@@ -175,31 +194,41 @@ class Stages:
 
     def __post_init__(self):
         self.t = Tables(self.spark, self.data_dir)
+        self._built: dict = {}
 
+    @_stage
     def clean(self) -> DataFrame:
         return clean_subscriber_table(self.t.subscriber_base, self.t.subscriber_ext)
 
+    @_stage
     def enriched_raw(self) -> DataFrame:
         return join_tariff_roles(self.clean(), self.t.tariff)
 
+    @_stage
     def enriched(self) -> DataFrame:
         return fill_tariff_gaps(self.enriched_raw())
 
+    @_stage
     def history_master(self) -> DataFrame:
         return attach_profile(self.enriched(), self.t.profile_before)
 
+    @_stage
     def present_master(self) -> DataFrame:
         return attach_profile(self.enriched(), self.t.profile_after)
 
+    @_stage
     def training_view(self) -> DataFrame:
         return period_view(self.history_master(), spec.HISTORY, with_outcome=True)
 
+    @_stage
     def scoring_view(self) -> DataFrame:
         return period_view(self.present_master(), spec.PRESENT, with_outcome=False)
 
+    @_stage
     def training_features(self, label: str = "growth") -> DataFrame:
         return training_feature_table(self.training_view(), label)
 
+    @_stage
     def scoring_features(self) -> DataFrame:
         return scoring_feature_table(self.scoring_view())
 
