@@ -359,3 +359,9 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.join(reached, "node_id", "left").orderBy("node_id")
 
 
+
+
+def balance_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every positive training row once and as many negatives drawn with replacement: key, label, draw."""
+    feats = Stages(spark, data_dir).training_features().checkpoint(eager=True)
+    return balance_classes(feats).select(spec.KEY, "label", "draw")
