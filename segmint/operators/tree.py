@@ -158,6 +158,7 @@ class NodeStats:
     p: int
     depth: int
     split: tuple | None = None  # (feature index, bin, next bin, n_left, p_left, gain)
+    evaluated: bool = True
 
     @property
     def impurity(self) -> float:
@@ -353,7 +354,7 @@ def _replay(known: dict[int, NodeStats], max_leaves: int, max_depth: int, n_root
     unknown: set[int] = set()
     budget = max_leaves - 1
     while budget > 0 and frontier:
-        missing = {h for h in frontier if h not in known}
+        missing = {h for h in frontier if h not in known or not known[h].evaluated}
         if missing:
             unknown |= missing
             frontier -= missing
@@ -373,12 +374,20 @@ def _replay(known: dict[int, NodeStats], max_leaves: int, max_depth: int, n_root
         st = known[h]
         _, _, _, nl, pl, _ = st.split
         for child, (n, p) in ((2 * h, (nl, pl)), (2 * h + 1, (st.n - nl, st.p - pl))):
-            if child in known:
+            if child in known and known[child].evaluated:
                 frontier.add(child)
             elif _depth(child) >= max_depth or n < 2 or p == 0 or p == n:
                 known[child] = NodeStats(n, p, _depth(child), None)
             else:
                 frontier.add(child)
+    # Children left unevaluated because the leaf budget ran out are leaves; their counts come
+    # from their parent's split.
+    for h in chosen:
+        st = known[h]
+        nl, pl = st.split[3], st.split[4]
+        for child, (n, p) in ((2 * h, (nl, pl)), (2 * h + 1, (st.n - nl, st.p - pl))):
+            if child not in known and not (unknown and child in unknown):
+                known.setdefault(child, NodeStats(n, p, _depth(child), None, evaluated=False))
     return chosen, unknown
 
 
