@@ -204,6 +204,17 @@ class Mining:
     from the raw exports.
     """
 
+    _shared: dict[tuple, Mining] = {}
+
+    @classmethod
+    def for_folder(cls, spark: SparkSession, data_dir: str, label: str = "growth") -> Mining:
+        """One mining state per session, folder and label, so the queries that need the fitted
+        tree (scoring, paths, statistics, rules, validation, membership, storage) fit it once."""
+        key = (spark.sparkContext.applicationId, data_dir, label)
+        if key not in cls._shared:
+            cls._shared[key] = cls(spark, data_dir, label)
+        return cls._shared[key]
+
     def __init__(self, spark: SparkSession, data_dir: str, label: str = "growth"):
         self.spark = spark
         self.stages = Stages(spark, data_dir)
@@ -249,7 +260,7 @@ class Mining:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded training part as an all-numeric table, key and label beside the features."""
-    train, _ = Mining(spark, data_dir).parts()
+    train, _ = Mining.for_folder(spark, data_dir).parts()
     return feature_matrix_of(train)
 
 
@@ -260,45 +271,45 @@ def best_root_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the leaf-capped tree on the balanced training part; returns its node table."""
-    return Mining(spark, data_dir).result().tree.node_table(spark)
+    return Mining.for_folder(spark, data_dir).result().tree.node_table(spark)
 
 
 def node_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node of the fitted tree: children, feature, threshold, impurity and counts."""
-    return Mining(spark, data_dir).result().tree.node_table(spark)
+    return Mining.for_folder(spark, data_dir).result().tree.node_table(spark)
 
 
 def score_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the scoring features (encoded with the training vocabulary) with the fitted tree."""
-    mining = Mining(spark, data_dir)
+    mining = Mining.for_folder(spark, data_dir)
     tree = mining.result().tree
     return score(mining.scoring(), tree, keep=[spec.KEY])
 
 
 def decision_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes each balanced training row visits from root to leaf, in order."""
-    result = Mining(spark, data_dir).result()
+    result = Mining.for_folder(spark, data_dir).result()
     return tree_paths(result.balanced, result.tree, spec.KEY)
 
 
 def leaf_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean probability and row count per leaf over training rows predicted positive, ranked."""
-    return Mining(spark, data_dir).result().leaf_stats
+    return Mining.for_folder(spark, data_dir).result().leaf_stats
 
 
 def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """SQL rules of the leaves with mean probability at least 0.60, with their statistics."""
-    return Mining(spark, data_dir).result().rules
+    return Mining.for_folder(spark, data_dir).result().rules
 
 
 def mine_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance, fit, score and export ranked SQL segment rules for the growth label."""
-    return Mining(spark, data_dir).result().rules
+    return Mining.for_folder(spark, data_dir).result().rules
 
 
 def low_growth_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked SQL segment rules for the low-growth label, mined as the growth rules are."""
-    return Mining(spark, data_dir, label="low_growth").result().rules
+    return Mining.for_folder(spark, data_dir, label="low_growth").result().rules
 
 
 def validation_metrics_of(scored: DataFrame, label: str = "label") -> DataFrame:
@@ -320,7 +331,7 @@ def validation_metrics_of(scored: DataFrame, label: str = "label") -> DataFrame:
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and per-class counts of the fitted tree on the 70% validation part."""
-    mining = Mining(spark, data_dir)
+    mining = Mining.for_folder(spark, data_dir)
     tree = mining.result().tree
     _, validation = mining.parts()
     return validation_metrics_of(score(validation, tree, keep=[spec.KEY, "label"]))
@@ -328,7 +339,7 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers of the scoring features selected by each exported segment rule."""
-    mining = Mining(spark, data_dir)
+    mining = Mining.for_folder(spark, data_dir)
     rules = [r.asDict() for r in mining.result().rules.collect()]
     return rule_membership(mining.scoring(), rules)
 
@@ -346,7 +357,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fitted tree as a table, load it back and score the validation part with the
     loaded copy; returns the loaded node table with how many validation rows reach each node as
     a leaf (the same as with the fitted tree)."""
-    mining = Mining(spark, data_dir)
+    mining = Mining.for_folder(spark, data_dir)
     tree = mining.result().tree
     path = work_path(spark, "model")
     save_model(tree, spark, path)
