@@ -38,3 +38,19 @@ def join_extension(base: DataFrame, ext: DataFrame, key: str, rename: dict[str,
 def join_profile(df: DataFrame, snapshot: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Add the chosen attributes of a profile snapshot by key (left join, not as-of)."""
     return df.join(snapshot.select(key, *columns), key, "left")
+
+
+def consolidate(master: DataFrame, features: DataFrame, key: str) -> DataFrame:
+    """Put the features beside every master row (left join on key; repeated keys repeat rows)."""
+    return master.join(features, key, "left")
+
+
+def join_fitted(training: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """Source columns beside each labelled row (inner join on key)."""
+    return training.join(master, key, "inner")
+
+
+def rows_in_leaves(scored: DataFrame, leaves: DataFrame, leaf: str = "leaf_node") -> DataFrame:
+    """Scored rows whose leaf is among ``leaves`` (a semi join; the leaf list has at most one row
+    per tree leaf, so it is shipped to every task)."""
+    return scored.join(F.broadcast(leaves.select(leaf).distinct()), leaf, "left_semi")

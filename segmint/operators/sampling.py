@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from segmint import spec
 from segmint.functions import seeded_hash
+from segmint.operators.rows import union_classes
 
 BUCKETS = 256
 BLOCK = 16
@@ -79,4 +80,4 @@ def balance_classes(
         entries,
         (draws["_blk"] == entries["_blk"]) & (draws["_pos"] >= entries["_start"]) & (draws["_pos"] < entries["_end"]),
     ).select(*[entries[c] for c in cols], draws["draw"])
-    return positives.unionByName(picked)
+    return union_classes(positives, picked)

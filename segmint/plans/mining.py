@@ -16,6 +16,8 @@ from pyspark.sql.types import IntegerType, NumericType, StringType, StructField,
 
 from segmint import spec
 from segmint.operators.encode import category_vocabulary, collect_vocabulary, one_hot
+from segmint.operators.joins import rows_in_leaves
+from segmint.operators.rows import first_per_group
 from segmint.operators.sampling import balance_classes
 from segmint.operators.tree import TreeModel, decision_paths as tree_paths, fit_tree, score, usable_features
 from segmint.plans.preprocess import Stages, split_dataset
@@ -142,15 +144,32 @@ RULE_SCHEMA = StructType(
 )
 
 
-def segment_rules_of(spark: SparkSession, tree: TreeModel, stats: DataFrame, min_prob: float = spec.MIN_RULE_PROBABILITY) -> DataFrame:
-    """Rules of the leaves with ``mean_prob >= min_prob``, with their statistics, best first."""
+def confident_leaves(stats: DataFrame, min_prob: float = spec.MIN_RULE_PROBABILITY) -> DataFrame:
+    """Leaves whose (rounded) mean probability is at least ``min_prob``."""
+    return stats.where(F.col("mean_prob") >= min_prob)
+
+
+def segment_rules_of(
+    spark: SparkSession,
+    tree: TreeModel,
+    stats: DataFrame,
+    min_prob: float = spec.MIN_RULE_PROBABILITY,
+    scored: DataFrame | None = None,
+) -> DataFrame:
+    """Rules of the leaves with ``mean_prob >= min_prob``, with their statistics, best first.
+    With ``scored`` rows, each rule also names an example subscriber: the smallest key among the
+    rows of its leaf predicted positive."""
     rules = spark.createDataFrame(rule_rows(tree), RULE_SCHEMA)
-    confident = stats.where(F.col("mean_prob") >= min_prob)
+    confident = confident_leaves(stats, min_prob)
     # The rule table has one row per leaf: at most ``max_leaves`` rows.
     joined = confident.join(F.broadcast(rules), "leaf_node", "left")
-    return joined.select(
-        F.lit(1).alias("predict"), "leaf_node", "sql", "predicate", "mean_prob", "counts", "rank"
-    ).orderBy("rank")
+    cols = [F.lit(1).alias("predict"), "leaf_node", "sql", "predicate", "mean_prob", "counts", "rank"]
+    if scored is not None:
+        members = rows_in_leaves(scored.where(F.col("predict") == 1), confident)
+        examples = first_per_group(members.select("leaf_node", spec.KEY), "leaf_node", [spec.KEY])
+        joined = joined.join(examples.withColumnRenamed(spec.KEY, "example_id"), "leaf_node", "left")
+        cols.append("example_id")
+    return joined.select(*cols).orderBy("rank")
 
 
 def rule_membership(df: DataFrame, rules: Sequence[dict], key: str = spec.KEY) -> DataFrame:
@@ -191,7 +210,7 @@ def mine(train_part: DataFrame, label: str = "label", seed: int = spec.SEED, min
     tree = fit_tree(balanced, model_features(train_part), label, max_leaves, max_depth)
     scored = score(balanced, tree, keep=[spec.KEY, label, "draw"])
     stats = leaf_statistics_of(scored)
-    rules = segment_rules_of(spark, tree, stats, min_prob)
+    rules = segment_rules_of(spark, tree, stats, min_prob, scored)
     return MiningResult(tree, balanced, scored, stats, rules)
 
 
@@ -340,6 +359,7 @@ def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers of the scoring features selected by each exported segment rule."""
     mining = Mining.for_folder(spark, data_dir)
+    # One row per confident leaf (at most ``max_leaves``).
     rules = [r.asDict() for r in mining.result().rules.collect()]
     return rule_membership(mining.scoring(), rules)
 

@@ -23,6 +23,7 @@ from segmint import spec
 from segmint.functions import seeded_fraction, trimmed
 from segmint.operators.columns import align_periods, period_averages, period_sources
 from segmint.operators.encode import category_vocabulary, one_hot
+from segmint.operators.rows import preview
 from segmint.operators.fill import (
     absolute_span,
     cap_unlimited,
@@ -34,7 +35,14 @@ from segmint.operators.fill import (
     replace_token_with_mean,
 )
 from segmint.operators.flags import exclude_flagged, label_at_least, label_at_most, positive_flag
-from segmint.operators.joins import broadcast_if_small, join_extension, join_profile, suffix_dimension
+from segmint.operators.joins import (
+    broadcast_if_small,
+    consolidate,
+    join_extension,
+    join_fitted,
+    join_profile,
+    suffix_dimension,
+)
 from segmint.sources import Tables
 
 EXT_EXTRACT_TS = "ext_extract_ts"
@@ -284,9 +292,9 @@ def enrich_tariffs_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` month-3 promotion discounts after the tariff lookup, in a repeatable order
     (key, then discount with nulls first). A top-n report: each task keeps its own first ``n``."""
-    raw = Stages(spark, data_dir).enriched_raw().select(spec.KEY, "promotion_price_discount_m3")
+    raw = Stages(spark, data_dir).enriched_raw()
     order = [F.col(spec.KEY).asc(), F.col("promotion_price_discount_m3").asc_nulls_first()]
-    first = raw.orderBy(*order).limit(n)
+    first = preview(raw, [spec.KEY, "promotion_price_discount_m3"], order, n)
     return first.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         spec.KEY,
@@ -359,6 +367,67 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Training rows in plain SQL: the lookups and profile join of the pipeline, abnormal packages removed.
+_TRAINING_ROWS_SQL = """
+    FROM subscriber_base b
+    LEFT JOIN subscriber_ext e ON e.analytic_id = b.analytic_id
+    LEFT JOIN tariff t3 ON t3.promotion_id = b.main_package_id_m3
+    LEFT JOIN tariff t6 ON t6.promotion_id = b.main_package_id_m6
+    LEFT JOIN profile_before p ON p.analytic_id = b.analytic_id
+    WHERE b.mainpack_abnormal_flag = 0
+"""
+
+CLASS_COUNTS_SQL = f"""
+SELECT CAST(CASE WHEN b.percent_change >= 20 AND NOT isnan(b.percent_change) THEN 1 ELSE 0 END AS INTEGER) AS label,
+       count(*) AS rows
+{_TRAINING_ROWS_SQL}
+GROUP BY 1
+"""
+
+
+def _trim_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+
+
+_VOCAB_SOURCES = {
+    "mobile_segment_p": "coalesce(b.mobile_segment, 'NA')",
+    "gender_p": "b.ma_gender",
+    "most_region_usage_p3": "e.most_region_usage_m3",
+    "most_province_usage_p3": "e.most_province_usage_m3",
+    **{f"{flag}_p3": f"coalesce(t3.{flag}, 'NA')" for flag in spec.TARIFF_FLAGS[:12]},
+    "data_network_p3": "coalesce(t3.data_network, 'NA')",
+    "charge_by_second_yn_p3": "coalesce(t3.charge_by_second_yn, 'NA')",
+    "mobile_region_p": "coalesce(p.mobile_region, 'NA')",
+    "billing_region_p": "coalesce(p.billing_region, 'NA')",
+}
+assert tuple(_VOCAB_SOURCES) == spec.ENCODED_COLUMNS
+
+CATEGORY_VOCABULARY_SQL = (
+    "WITH rows_ AS (SELECT "
+    + ", ".join(f"{_trim_sql(src)} AS {name}" for name, src in _VOCAB_SOURCES.items())
+    + _TRAINING_ROWS_SQL
+    + "), pairs AS (SELECT DISTINCT column_name, position, value FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, {i} AS position, {name} AS value FROM rows_"
+        for i, name in enumerate(_VOCAB_SOURCES, start=1)
+    )
+    + """)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY value ASC NULLS FIRST) AS ordinal FROM pairs
+),
+named AS (
+    SELECT *, column_name || '_' || CASE WHEN value IS NULL THEN 'None'
+                                         ELSE regexp_replace(value, '[^A-Za-z0-9_]', '_', 'g') END AS base
+    FROM ranked
+)
+SELECT column_name, CAST(position AS INTEGER) AS position, value, CAST(ordinal AS INTEGER) AS ordinal,
+       CASE WHEN count(*) OVER (PARTITION BY column_name, lower(base)) > 1 THEN base || '_' || CAST(ordinal AS VARCHAR)
+            ELSE base END AS output_name
+FROM named
+"""
+)
+
+
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled training features with the 20 categories one-hot encoded on their own vocabulary."""
     feats = Stages(spark, data_dir).training_features()
@@ -383,7 +452,7 @@ def consolidated_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring-master row with the encoded scoring features beside it (left join on key)."""
     stages = Stages(spark, data_dir)
     encoded = one_hot(stages.scoring_features(), spec.ENCODED_COLUMNS)
-    return stages.present_master().join(encoded, spec.KEY, "left")
+    return consolidate(stages.present_master(), encoded, spec.KEY)
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +466,7 @@ def fitted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = Stages(spark, data_dir)
     encoded = split_dataset(one_hot(stages.training_features(), spec.ENCODED_COLUMNS))
     train = encoded.where(F.col("split") == "train").drop("split")
-    return train.join(stages.history_master(), spec.KEY, "inner")
+    return join_fitted(train, stages.history_master(), spec.KEY)
 
 
 def low_growth_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

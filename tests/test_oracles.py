@@ -32,6 +32,8 @@ CASES = [
     (preprocess.column_means_job, preprocess.COLUMN_MEANS_SQL),
     (preprocess.tariff_features, preprocess.TARIFF_FEATURES_SQL),
     (preprocess.discount_preview, preprocess.DISCOUNT_PREVIEW_SQL),
+    (preprocess.class_counts, preprocess.CLASS_COUNTS_SQL),
+    (preprocess.category_vocabulary_job, preprocess.CATEGORY_VOCABULARY_SQL),
     (streams.stream_package_revenue, streams.STREAM_PACKAGE_REVENUE_SQL),
     (streams.stream_growth_counts, streams.STREAM_GROWTH_COUNTS_SQL),
 ]
