@@ -172,21 +172,40 @@ def segment_rules_of(
     return joined.select(*cols).orderBy("rank")
 
 
-def rule_membership(df: DataFrame, rules: Sequence[dict], key: str = spec.KEY) -> DataFrame:
+def rule_membership(df: DataFrame, rules: Sequence[dict], key: str = spec.KEY, keep: Sequence[str] = ()) -> DataFrame:
     """Rows selected by each rule: one ``CASE`` over the rules' predicates (leaves are disjoint, so
-    at most one rule selects a row), evaluated in a single pass."""
+    at most one rule selects a row), evaluated in a single pass. ``keep`` columns ride along."""
     if not rules:
-        return df.sparkSession.createDataFrame([], f"rank int, leaf_node int, {key} bigint, mean_prob double")
+        extra = "".join(f", {c} {df.schema[c].dataType.simpleString()}" for c in keep)
+        return df.sparkSession.createDataFrame([], f"rank int, leaf_node int, {key} bigint, mean_prob double{extra}")
     case = None
     for r in rules:
         cond = F.expr(r["predicate"])
         value = F.lit(r["rank"])
         case = F.when(cond, value) if case is None else case.when(cond, value)
-    tagged = df.select(key, case.alias("rank")).where(F.col("rank").isNotNull())
+    tagged = df.select(key, *keep, case.alias("rank")).where(F.col("rank").isNotNull())
     info = df.sparkSession.createDataFrame(
         [(r["rank"], r["leaf_node"], float(r["mean_prob"])) for r in rules], "rank int, leaf_node int, mean_prob double"
     )
-    return tagged.join(F.broadcast(info), "rank").select("rank", "leaf_node", key, "mean_prob")
+    # ``info`` has one row per rule: at most ``max_leaves`` rows.
+    return tagged.join(F.broadcast(info), "rank").select("rank", "leaf_node", key, "mean_prob", *keep)
+
+
+def rule_lift_of(rows: DataFrame, rules: Sequence[dict], label: str = "label") -> DataFrame:
+    """Per rule, on labelled rows the rule was not fitted on: rows selected, positives among them,
+    their positive rate, the overall rate and the lift (rate over overall rate)."""
+    selected = rule_membership(rows, rules, keep=[label])
+    per_rule = selected.groupBy("rank", "leaf_node", "mean_prob").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col(label).cast("long")).alias("positives")
+    )
+    overall = rows.agg((F.sum(F.col(label).cast("long")) / F.count(F.lit(1))).alias("overall_rate"))
+    return (
+        per_rule.crossJoin(overall)
+        .withColumn("rate", F.col("positives") / F.col("rows"))
+        .withColumn("lift", F.col("rate") / F.col("overall_rate"))
+        .select("rank", "leaf_node", "mean_prob", "rows", "positives", "rate", "overall_rate", "lift")
+        .orderBy("rank")
+    )
 
 
 # --------------------------------------------------------------------------------------------
@@ -396,3 +415,13 @@ def balance_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every positive training row once and as many negatives drawn with replacement: key, label, draw."""
     feats = Stages(spark, data_dir).training_features().checkpoint(eager=True)
     return balance_classes(feats).select(spec.KEY, "label", "draw")
+
+
+def rule_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth rate of the held-out validation rows each exported segment rule selects, against
+    the overall validation growth rate."""
+    mining = Mining.for_folder(spark, data_dir)
+    # One row per confident leaf (at most ``max_leaves``).
+    rules = [r.asDict() for r in mining.result().rules.collect()]
+    _, validation = mining.parts()
+    return rule_lift_of(validation, rules)

@@ -481,6 +481,9 @@ def exact_segment_quantiles(
             )
         ).alias("b"),
     ).select("segment", "n", "b.*")
+    # Two rows per segment: stored once (the sketch pass runs once) and shipped to every task after
+    # a size check, so the value rows are never shuffled by segment and a hot segment stays spread.
+    brackets = broadcast_if_small(brackets.checkpoint(eager=True))
     tagged = vals.where(F.col("v").isNotNull()).join(brackets, "segment")
     below = tagged.groupBy("segment", "qi").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
     inside = (
@@ -497,6 +500,7 @@ def exact_segment_quantiles(
         .agg(F.min("v").alias("q"))
     )
     wide = picked.groupBy("segment").pivot("qi", list(range(len(quantiles)))).agg(F.first("q"))
+    # Both sides of this join hold one row per segment.
     counts = vals.groupBy("segment").agg(F.count("v").alias("n"))
     names = [f"p{round(q * 100)}" for q in quantiles]
     return counts.join(wide, "segment", "left").select(

@@ -32,3 +32,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of ``name``."""
     return os.path.join(checkpoint_root(spark), "segmint", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def recommended_settings(executors: int, cores_per_executor: int, input_bytes: int) -> dict[str, str]:
+    """Session settings for a cluster run over ``input_bytes`` of input.
+
+    Shuffle partitions aim at about 128 MiB per partition (never fewer than two waves of tasks);
+    adaptive execution coalesces small partitions, splits skewed join partitions and turns joins
+    with a side proven small at run time into broadcasts; file splits stay at 128 MiB.
+    """
+    slots = executors * cores_per_executor
+    partitions = max(2 * slots, input_bytes // (128 << 20))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.codegen.maxFields": "1000",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from segmint import spec
 from segmint.operators.sampling import balance_classes
 from segmint.operators.tree import fit_tree, score
-from segmint.plans.mining import leaf_statistics_of, root_split, rule_membership, rule_rows, segment_rules_of
+from segmint.plans.mining import (
+    leaf_statistics_of,
+    root_split,
+    rule_lift_of,
+    rule_membership,
+    rule_rows,
+    segment_rules_of,
+)
 
 
 def gini(n, p):
@@ -165,3 +172,19 @@ def test_balance_does_not_depend_on_partitioning(spark):
 def test_balance_rejects_an_empty_class(spark):
     with pytest.raises(ValueError):
         balance_classes(_labels(spark, 5, 0))
+
+
+def test_rule_lift_counts_selected_rows(spark):
+    rows = [(i, float(i % 4), int(i % 4 == 3 or i % 5 == 0)) for i in range(200)]
+    df = spark.createDataFrame(rows, f"{spec.KEY} long, x double, label int")
+    rules = [
+        {"rank": 1, "leaf_node": 2, "predicate": "`x` > CAST('2.5' AS DOUBLE)", "mean_prob": 1.0},
+        {"rank": 2, "leaf_node": 5, "predicate": "`x` <= CAST('0.5' AS DOUBLE)", "mean_prob": 0.7},
+    ]
+    got = {r["rank"]: r for r in rule_lift_of(df, rules).collect()}
+    overall = sum(r[2] for r in rows) / len(rows)
+    for rank, test in ((1, lambda x: x > 2.5), (2, lambda x: x <= 0.5)):
+        sel = [r for r in rows if test(r[1])]
+        pos = sum(r[2] for r in sel)
+        assert (got[rank]["rows"], got[rank]["positives"]) == (len(sel), pos)
+        assert math.isclose(got[rank]["lift"], (pos / len(sel)) / overall)
