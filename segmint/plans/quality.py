@@ -208,10 +208,13 @@ FROM tagged GROUP BY month
 def column_nulls(name: str, df: DataFrame) -> DataFrame:
     """Rows and nulls of every column of one table, from a single aggregation pass."""
     counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)]
+        F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(df.columns)]
     )
     per_column = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(df.columns)]
+        *[
+            F.struct(F.lit(c).alias("column_name"), (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"))
+            for i, c in enumerate(df.columns)
+        ]
     )
     return counts.select(
         F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(per_column)

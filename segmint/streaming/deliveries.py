@@ -31,6 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from segmint import spec
 from segmint.functions import category_label, nan_to_null
 from segmint.operators.snapshot import latest_rows
+from segmint.sources.delimited import path_exists
 from segmint.sources.schemas import subscriber_base
 
 
@@ -64,7 +65,8 @@ def _batch_writer(path: str):
 
 
 def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not os.path.isdir(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
+    """The change log written by ``_batch_writer`` (empty before the first micro-batch)."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id long")
     return spark.read.option("recursiveFileLookup", "true").parquet(path)
 
