@@ -255,7 +255,7 @@ class Mining:
 
     def __init__(self, spark: SparkSession, data_dir: str, label: str = "growth"):
         self.spark = spark
-        self.stages = Stages(spark, data_dir)
+        self.stages = Stages.for_folder(spark, data_dir)
         self.label = label
         self._features: DataFrame | None = None
         self._vocab: dict | None = None
@@ -304,7 +304,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_root_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single best Gini split of the growth label over the numeric training features."""
-    return root_split(Stages(spark, data_dir).training_features())
+    return root_split(Stages.for_folder(spark, data_dir).training_features())
 
 
 def fit_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,7 +413,7 @@ def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every positive training row once and as many negatives drawn with replacement: key, label, draw."""
-    feats = Stages(spark, data_dir).training_features().checkpoint(eager=True)
+    feats = Stages.for_folder(spark, data_dir).training_features().checkpoint(eager=True)
     return balance_classes(feats).select(spec.KEY, "label", "draw")
 
 

@@ -193,6 +193,9 @@ def _stage(method):
     return wrapper
 
 
+_SHARED_STAGES: dict[tuple, Stages] = {}
+
+
 @dataclass
 class Stages:
     """The lazy stages of one preprocessing run over a folder of input tables."""
@@ -204,6 +207,15 @@ class Stages:
         self.t = Tables(self.spark, self.data_dir)
         self._built: dict = {}
 
+    @classmethod
+    def for_folder(cls, spark: SparkSession, data_dir: str) -> Stages:
+        """The stages of one folder, shared by every job of the session: each stage's plan (and the
+        means it collects while being built) is made once."""
+        key = (spark.sparkContext.applicationId, data_dir)
+        if key not in _SHARED_STAGES:
+            _SHARED_STAGES[key] = cls(spark, data_dir)
+        return _SHARED_STAGES[key]
+
     @_stage
     def clean(self) -> DataFrame:
         return clean_subscriber_table(self.t.subscriber_base, self.t.subscriber_ext)
@@ -243,7 +255,7 @@ class Stages:
 
 def clean_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base and extension exports merged into one wide table, with the gaps filled."""
-    return Stages(spark, data_dir).clean()
+    return Stages.for_folder(spark, data_dir).clean()
 
 
 def column_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,13 +298,13 @@ FROM tariff
 
 def enrich_tariffs_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-3 and month-6 tariff attributes beside every merged subscriber row, unfilled."""
-    return Stages(spark, data_dir).enriched_raw()
+    return Stages.for_folder(spark, data_dir).enriched_raw()
 
 
 def discount_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` month-3 promotion discounts after the tariff lookup, in a repeatable order
     (key, then discount with nulls first). A top-n report: each task keeps its own first ``n``."""
-    raw = Stages(spark, data_dir).enriched_raw()
+    raw = Stages.for_folder(spark, data_dir).enriched_raw()
     order = [F.col(spec.KEY).asc(), F.col("promotion_price_discount_m3").asc_nulls_first()]
     first = preview(raw, [spec.KEY, "promotion_price_discount_m3"], order, n)
     return first.select(
@@ -318,52 +330,52 @@ FROM raw ORDER BY analytic_id, promotion_price_discount_m3 ASC NULLS FIRST LIMIT
 
 def enrich_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tariff-enriched subscribers: unused rate columns removed, discount flag added, gaps filled."""
-    return Stages(spark, data_dir).enriched()
+    return Stages.for_folder(spark, data_dir).enriched()
 
 
 def history_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tariff-enriched subscribers with the earlier profile snapshot: the training master."""
-    return Stages(spark, data_dir).history_master()
+    return Stages.for_folder(spark, data_dir).history_master()
 
 
 def present_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tariff-enriched subscribers with the later profile snapshot: the scoring master."""
-    return Stages(spark, data_dir).present_master()
+    return Stages.for_folder(spark, data_dir).present_master()
 
 
 def scoring_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring master cut down to the months 4-6 view."""
-    return Stages(spark, data_dir).scoring_view()
+    return Stages.for_folder(spark, data_dir).scoring_view()
 
 
 def training_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training master cut down to the months 1-3 view, the outcome and the abnormal flag."""
-    return Stages(spark, data_dir).training_view()
+    return Stages.for_folder(spark, data_dir).training_view()
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months 4-6 of every subscriber on the shared feature schema, recoded, with averages."""
-    return Stages(spark, data_dir).scoring_features()
+    return Stages.for_folder(spark, data_dir).scoring_features()
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months 1-3 on the shared feature schema with the growth label; abnormal packages removed."""
-    return Stages(spark, data_dir).training_features()
+    return Stages.for_folder(spark, data_dir).training_features()
 
 
 def low_growth_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training features labelled for low growth (revenue change at most 15 percent)."""
-    return Stages(spark, data_dir).training_features("low_growth")
+    return Stages.for_folder(spark, data_dir).training_features("low_growth")
 
 
 def category_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted vocabulary of the 20 encoded columns, fitted on the training features."""
-    return category_vocabulary(Stages(spark, data_dir).training_features(), spec.ENCODED_COLUMNS)
+    return category_vocabulary(Stages.for_folder(spark, data_dir).training_features(), spec.ENCODED_COLUMNS)
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per growth label; the positive count sets the balanced sample's size."""
-    feats = Stages(spark, data_dir).training_features()
+    feats = Stages.for_folder(spark, data_dir).training_features()
     return feats.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -430,40 +442,40 @@ FROM named
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled training features with the 20 categories one-hot encoded on their own vocabulary."""
-    feats = Stages(spark, data_dir).training_features()
+    feats = Stages.for_folder(spark, data_dir).training_features()
     return one_hot(feats, spec.ENCODED_COLUMNS)
 
 
 def scoring_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring features with the 20 categories one-hot encoded on the scoring vocabulary."""
-    feats = Stages(spark, data_dir).scoring_features()
+    feats = Stages.for_folder(spark, data_dir).scoring_features()
     return one_hot(feats, spec.ENCODED_COLUMNS)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring features encoded with the vocabulary fitted on the training features, so both share
     their indicator columns; a value unseen in training gives all zeros."""
-    stages = Stages(spark, data_dir)
+    stages = Stages.for_folder(spark, data_dir)
     vocab = category_vocabulary(stages.training_features(), spec.ENCODED_COLUMNS)
     return one_hot(stages.scoring_features(), spec.ENCODED_COLUMNS, vocab)
 
 
 def consolidated_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring-master row with the encoded scoring features beside it (left join on key)."""
-    stages = Stages(spark, data_dir)
+    stages = Stages.for_folder(spark, data_dir)
     encoded = one_hot(stages.scoring_features(), spec.ENCODED_COLUMNS)
     return consolidate(stages.present_master(), encoded, spec.KEY)
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's key, label and part: 'train' (about 30% of keys) or 'validation'."""
-    feats = Stages(spark, data_dir).training_features()
+    feats = Stages.for_folder(spark, data_dir).training_features()
     return split_dataset(feats.select(spec.KEY, "label"))
 
 
 def fitted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training part with the earlier-profile master columns beside each row."""
-    stages = Stages(spark, data_dir)
+    stages = Stages.for_folder(spark, data_dir)
     encoded = split_dataset(one_hot(stages.training_features(), spec.ENCODED_COLUMNS))
     train = encoded.where(F.col("split") == "train").drop("split")
     return join_fitted(train, stages.history_master(), spec.KEY)
@@ -471,5 +483,5 @@ def fitted_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_growth_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low-growth training features encoded on their own vocabularies, with the split part."""
-    feats = Stages(spark, data_dir).training_features("low_growth")
+    feats = Stages.for_folder(spark, data_dir).training_features("low_growth")
     return split_dataset(one_hot(feats, spec.ENCODED_COLUMNS))

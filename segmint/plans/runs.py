@@ -228,7 +228,7 @@ def ingest_subscriber_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scoring master as pipe-delimited text with a header, as a part-file folder and
     as a single-file copy; returns the export read back (part-file folder) with declared types."""
-    master = Stages(spark, data_dir).present_master()
+    master = Stages.for_folder(spark, data_dir).present_master()
     root = work_path(spark, "export")
     parts, single = os.path.join(root, "present_master"), os.path.join(root, "present_master_single")
     write_delimited(master, parts, "|")

@@ -85,32 +85,39 @@ def _contribution_changes(key, batches: Iterator[pd.DataFrame], state: GroupStat
     time, keeping only the newest row, so a subscriber with many deliveries needs no more memory."""
     newest = None
     for pdf in batches:
-        if pdf.empty:
+        if len(pdf) == 0:
             continue
-        row = pdf.loc[pdf[spec.EXTRACT_TS].idxmax()]
-        if newest is None or row[spec.EXTRACT_TS] > newest[spec.EXTRACT_TS]:
-            newest = row
+        i = int(pdf[spec.EXTRACT_TS].values.argmax())
+        ts = pdf[spec.EXTRACT_TS].iat[i]
+        if newest is None or ts > newest[0]:
+            newest = (
+                ts,
+                pdf["main_package_id_m6"].iat[i],
+                pdf["total_main_rev_mth_m6"].iat[i],
+                pdf["total_ontop_rev_mth_m6"].iat[i],
+            )
     if newest is None:
         return
+    ts, package, main, ontop = newest
     old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(newest[spec.EXTRACT_TS]) <= pd.Timestamp(old[0]):
+    if old is not None and pd.Timestamp(ts) <= pd.Timestamp(old[0]):
         return
-    values = [newest["total_main_rev_mth_m6"], newest["total_ontop_rev_mth_m6"]]
-    present = [float(v) for v in values if v is not None and not pd.isna(v)]
-    package = newest["main_package_id_m6"]
-    package = None if package is None or pd.isna(package) else int(package)
+    present = [float(v) for v in (main, ontop) if not pd.isna(v)]
+    package = None if pd.isna(package) else int(package)
     revenue, n_values = float(sum(present)), len(present)
-    out = []
+    packages, subs, revs, counts = [package], [1], [revenue], [n_values]
     if old is not None:
-        out.append((old[1], -1, -old[2], -old[3]))
-    out.append((package, 1, revenue, n_values))
-    state.update((pd.Timestamp(newest[spec.EXTRACT_TS]).to_pydatetime(), package, revenue, n_values))
+        packages.insert(0, old[1])
+        subs.insert(0, -1)
+        revs.insert(0, -old[2])
+        counts.insert(0, -old[3])
+    state.update((pd.Timestamp(ts).to_pydatetime(), package, revenue, n_values))
     yield pd.DataFrame(
         {
-            "main_package_id_m6": pd.array([o[0] for o in out], dtype="Int64"),
-            "d_subscribers": [o[1] for o in out],
-            "d_revenue": [o[2] for o in out],
-            "d_values": [o[3] for o in out],
+            "main_package_id_m6": pd.array(packages, dtype="Int64"),
+            "d_subscribers": subs,
+            "d_revenue": revs,
+            "d_values": counts,
         }
     )
 
