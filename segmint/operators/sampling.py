@@ -37,7 +37,7 @@ def balance_classes(
 ) -> DataFrame:
     """Every label-1 row once (``draw`` null) plus exactly n1 label-0 rows drawn uniformly with
     replacement (``draw`` 1..n1), where n1 is the number of label-1 rows. An empty class is an
-    error. Label 0 is assumed to be the majority, as in the original job."""
+    error. Label 0 is expected to be the larger class, which the sample then reduces."""
     spark: SparkSession = df.sparkSession
     sizes = class_sizes(df, label)
     n1, n0 = sizes.get(1, 0), sizes.get(0, 0)

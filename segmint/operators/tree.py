@@ -44,7 +44,6 @@ from segmint.functions import nan_to_null
 from segmint.session import checkpoint_root
 
 MAX_BINS = 256
-EXACT_ROUND = 9
 
 
 def gini(n: float, p: float) -> float:

@@ -1,4 +1,4 @@
-"""Each query that has reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Each query that has a plain-SQL statement of its result equals that SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_plain_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     expected = duck_views(data_dir).execute(sql).df()
     assert_same_rows(spark_rows(job(spark, data_dir)), expected)
