@@ -70,17 +70,18 @@ def one_hot(
     df: DataFrame,
     columns: Sequence[str],
     vocabulary: DataFrame | dict[str, list[tuple]] | None = None,
+    keep_source: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each column with one 0/1 column per vocabulary value, appended in vocabulary order.
 
     With no vocabulary one is fitted on ``df``. A value absent from the vocabulary gives 0 in
     every indicator of its column; a null matches the null category. One projection, evaluated
-    inside the JVM.
+    inside the JVM. Source columns named in ``keep_source`` are kept beside the indicators.
     """
     if vocabulary is None:
         vocabulary = category_vocabulary(df, columns)
     vocab = vocabulary if isinstance(vocabulary, dict) else collect_vocabulary(vocabulary)
-    keep = [c for c in df.columns if c not in set(columns)]
+    keep = [c for c in df.columns if c not in set(columns) or c in set(keep_source)]
     indicators = []
     for c in columns:
         src = F.col(c).cast("string")

@@ -471,15 +471,16 @@ def _number_nodes(known: dict[int, NodeStats], chosen: list[int], bins: Sequence
 # Scoring
 
 
-def score(df: DataFrame, tree: TreeModel, keep: Sequence[str] = ()) -> DataFrame:
+def score(df: DataFrame, tree: TreeModel, keep: Sequence[str | Column] = ()) -> DataFrame:
     """``leaf_node``, ``prob_0``, ``prob_1`` and ``predict`` (1 when ``prob_1 > 0.5``; a tie
     gives 0) for every row, beside the ``keep`` columns. One projection; the tree is a literal."""
     leaf = tree.leaf_expr()
     probs = {i: tree.prob_1(i) for i in tree.leaves()}
     with_leaf = df.select(*keep, leaf.alias("leaf_node"))
+    kept = [c for c in with_leaf.columns if c != "leaf_node"]
     p1 = tree.leaf_value_expr(F.col("leaf_node"), probs)
     return with_leaf.select(
-        *keep,
+        *kept,
         "leaf_node",
         (F.lit(1.0) - p1).alias("prob_0"),
         p1.alias("prob_1"),

@@ -284,10 +284,11 @@ class Mining:
         validation = enc.where(F.col("split") == "validation").drop("split")
         return train, validation
 
-    def scoring(self) -> DataFrame:
+    def scoring(self, keep_source: Sequence[str] = ()) -> DataFrame:
         """Scoring features encoded with the training vocabulary, so rules and tree apply as fitted."""
-        feats = self.stages.scoring_features().checkpoint(eager=True)
-        return one_hot(feats, spec.ENCODED_COLUMNS, self.vocabulary())
+        if not hasattr(self, "_scoring_features"):
+            self._scoring_features = self.stages.scoring_features().checkpoint(eager=True)
+        return one_hot(self._scoring_features, spec.ENCODED_COLUMNS, self.vocabulary(), keep_source)
 
     def result(self) -> MiningResult:
         if self._result is None:
@@ -425,3 +426,25 @@ def rule_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = [r.asDict() for r in mining.result().rules.collect()]
     _, validation = mining.parts()
     return rule_lift_of(validation, rules)
+
+
+def predicted_growth_of(scored: DataFrame, segment: str = "segment") -> DataFrame:
+    """Per segment of scored rows: rows, rows the tree predicts to grow, their share, the mean
+    growth probability, and rows left unscored (a feature the tree tests was missing)."""
+    return scored.groupBy(segment).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("predict") == 1).alias("predicted_growers"),
+        (F.count_if(F.col("predict") == 1) / F.count("predict")).alias("predicted_rate"),
+        F.avg("prob_1").alias("mean_prob"),
+        F.count_if(F.col("predict").isNull()).alias("unscored"),
+    )
+
+
+def predicted_growth_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast for the present period: score months 4-6 of every subscriber with the tree fitted
+    on months 1-3 and report the predicted share of revenue growers per segment."""
+    mining = Mining.for_folder(spark, data_dir)
+    tree = mining.result().tree
+    scoring = mining.scoring(keep_source=["mobile_segment_p"])
+    scored = score(scoring, tree, keep=[spec.KEY, F.col("mobile_segment_p").alias("segment")])
+    return predicted_growth_of(scored)
