@@ -104,7 +104,7 @@ def compute_bins(df: DataFrame, features: Sequence[str], max_bins: int = MAX_BIN
     long = long_values(df, features)
     approx = long.groupBy("f").agg(F.approx_count_distinct("v").alias("d")).collect()
     few = sorted(r["f"] for r in approx if r["d"] <= 2 * max_bins)
-    many = sorted(set(range(len(features))) - set(few))
+    many = sorted({r["f"] for r in approx} - set(few))
     values: dict[int, list[float]] = {}
     if few:
         pairs = long.where(F.col("f").isin(few)).distinct()
@@ -404,7 +404,10 @@ def fit_tree(
     if max_leaves < 2:
         raise ValueError("max_leaves must be at least 2")
     good, bad = usable_features(df, features)
-    bins = compute_bins(df, good, max_bins)
+    if not good:
+        bins = []
+    else:
+        bins = compute_bins(df, good, max_bins)
     constant = [fb.name for fb in bins if not fb.thresholds]
     bins = [fb for fb in bins if fb.thresholds]
     excluded = bad + constant
