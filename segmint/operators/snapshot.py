@@ -27,19 +27,19 @@ def latest_rows(df: DataFrame, key: str, order_by: str, columns: Sequence[str] |
 
 
 def split_exact_copies(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a table into its distinct rows and the surplus copies (each extra copy once).
+    """Split a table into its distinct rows and the exact copies set aside.
 
-    Returns ``(distinct_rows, surplus_copies)``. Rows are equal when every column is equal,
-    nulls included. One aggregation counts each full row; map-side combining keeps a large group
-    of copies from reaching one task.
+    Returns ``(distinct_rows, copies)``: ``copies`` holds each row that occurred more than once,
+    once, with ``surplus_copies`` (occurrences beyond the first). Rows are equal when every column
+    is equal, nulls included. One aggregation counts each full row; map-side combining keeps a
+    large group of copies from reaching one task, and the set-aside table records the copies by
+    count rather than repeating them.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     distinct_rows = counted.drop("_copies")
-    surplus = counted.where(F.col("_copies") > 1).select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("copy_number")
-    )
-    return distinct_rows, surplus
+    copies = counted.where(F.col("_copies") > 1).select(*cols, (F.col("_copies") - 1).alias("surplus_copies"))
+    return distinct_rows, copies
 
 
 def upsert_latest(stored: DataFrame, incoming: DataFrame, key: str, order_by: str) -> DataFrame:

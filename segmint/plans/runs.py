@@ -211,7 +211,8 @@ def train_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_export(spark: SparkSession, data_dir: str, root: str, stamp: str) -> DataFrame:
     """Load the raw subscriber export with its declared schema, store the distinct rows and set the
-    surplus exact copies aside; returns the stored distinct rows."""
+    exact copies aside (each copied row once, with its number of surplus copies); returns the
+    stored distinct rows."""
     base = read_table(spark, data_dir, "subscriber_base")
     distinct, copies = split_exact_copies(base)
     run = Run(spark, root, stamp)
