@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType, StringType, StructField, StructType
 
 from segmint import spec
+from segmint.operators.cumulative import ordered_prefix_sums
 from segmint.operators.encode import category_vocabulary, collect_vocabulary, one_hot
 from segmint.operators.joins import rows_in_leaves
 from segmint.operators.rows import first_per_group
@@ -45,9 +46,10 @@ def feature_matrix_of(df: DataFrame, label: str = "label") -> DataFrame:
 def root_split(df: DataFrame, label: str = "label", excluded: Sequence[str] = spec.MODEL_EXCLUDED) -> DataFrame:
     """The single best Gini split of ``label`` over the numeric columns without null or NaN.
 
-    Exact: rows and positives are counted per (feature, distinct value), cumulative sums over the
-    sorted values give every midpoint threshold's gain, and one aggregation keeps the best
-    (ties: earlier column, then lower threshold).
+    Exact: rows and positives are counted per (feature, distinct value), running sums over the
+    sorted values (computed in parallel over range partitions, so a feature with very many
+    distinct values is not sorted in one task) give every midpoint threshold's gain, and one
+    aggregation keeps the best (ties: earlier column, then lower threshold).
     """
     feats, _ = usable_features(df, model_features(df, excluded))
     schema = "feature string, threshold double, gain double, left_rows bigint, left_positives bigint, right_rows bigint, right_positives bigint"
@@ -58,17 +60,16 @@ def root_split(df: DataFrame, label: str = "label", excluded: Sequence[str] = sp
         F.inline(F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(feats)])),
     )
     per_value = cells.groupBy("f", "v").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("p"))
-    by_value = Window.partitionBy("f").orderBy("v")
-    upto = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("f")
-    s = (
-        per_value.withColumn("nl", F.sum("n").over(upto))
-        .withColumn("pl", F.sum("p").over(upto))
-        .withColumn("N", F.sum("n").over(whole))
-        .withColumn("P", F.sum("p").over(whole))
-        .withColumn("v_next", F.lead("v").over(by_value))
-        .where(F.col("v_next").isNotNull())
-    )
+    sums = ordered_prefix_sums(per_value, "f", "v", ["n", "p"])
+    s = sums.select(
+        "f",
+        "v",
+        F.col("n_upto").alias("nl"),
+        F.col("p_upto").alias("pl"),
+        F.col("n_total").alias("N"),
+        F.col("p_total").alias("P"),
+        F.col("next_v").alias("v_next"),
+    ).where(F.col("v_next").isNotNull())
 
     def g(n, p):
         q = F.try_divide(p.cast("double"), n.cast("double"))

@@ -149,3 +149,20 @@ def test_fill_constants_text_default_on_numeric_column_keeps_values(spark):
 def test_vocabulary_independent_of_partitioning(spark, partitions):
     df = spark.createDataFrame([(v,) for v in ["b", "a", None, "a", "c"]], "c string").repartition(partitions)
     assert [r["value"] for r in category_vocabulary(df, ["c"]).orderBy("ordinal").collect()] == [None, "a", "b", "c"]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_ordered_prefix_sums_across_partitions(spark, partitions):
+    from segmint.operators.cumulative import ordered_prefix_sums
+
+    rows = [(g, float(v), v % 3 + 1) for g in range(3) for v in range(0, 40 * (g + 1), g + 1)]
+    df = spark.createDataFrame(rows, "g int, v double, n long")
+    got = {(r["g"], r["v"]): (r["n_upto"], r["n_total"], r["next_v"]) for r in ordered_prefix_sums(df, "g", "v", ["n"], partitions).collect()}
+    for g in range(3):
+        mine = sorted((v, n) for gg, v, n in rows if gg == g)
+        total = sum(n for _, n in mine)
+        running = 0
+        for i, (v, n) in enumerate(mine):
+            running += n
+            nxt = mine[i + 1][0] if i + 1 < len(mine) else None
+            assert got[(g, v)] == (running, total, nxt)
