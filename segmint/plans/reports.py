@@ -42,6 +42,12 @@ def latest_subscriber_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_subscribers(base).select(*base.columns)
 
 
+LATEST_SUBSCRIBER_SNAPSHOT_SQL = f"""
+WITH {LATEST_SQL}
+SELECT * FROM latest
+"""
+
+
 def _segment() -> F.Column:
     return category_label("mobile_segment").alias("segment")
 

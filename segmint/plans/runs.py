@@ -221,6 +221,9 @@ def ingest_export(spark: SparkSession, data_dir: str, root: str, stamp: str) ->
     return stored
 
 
+INGEST_SUBSCRIBER_BASE_SQL = "SELECT DISTINCT * FROM subscriber_base"
+
+
 def ingest_subscriber_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the subscriber export: declared schema, exact copies set aside, distinct rows stored."""
     return ingest_export(spark, data_dir, work_path(spark, "ingest"), today_stamp())

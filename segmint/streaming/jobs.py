@@ -61,3 +61,8 @@ FROM (
     FROM subscriber_base
 ) GROUP BY segment
 """
+
+STREAM_SUBSCRIBER_SNAPSHOT_SQL = """
+SELECT * FROM subscriber_base
+QUALIFY row_number() OVER (PARTITION BY analytic_id ORDER BY extract_ts DESC) = 1
+"""

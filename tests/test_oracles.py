@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from segmint.plans import preprocess, quality, reports
+from segmint.plans import preprocess, quality, reports, runs
 from segmint.streaming import jobs as streams
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_views
@@ -36,6 +36,9 @@ CASES = [
     (preprocess.category_vocabulary_job, preprocess.CATEGORY_VOCABULARY_SQL),
     (streams.stream_package_revenue, streams.STREAM_PACKAGE_REVENUE_SQL),
     (streams.stream_growth_counts, streams.STREAM_GROWTH_COUNTS_SQL),
+    (streams.stream_subscriber_snapshot, streams.STREAM_SUBSCRIBER_SNAPSHOT_SQL),
+    (reports.latest_subscriber_snapshot, reports.LATEST_SUBSCRIBER_SNAPSHOT_SQL),
+    (runs.ingest_subscriber_base, runs.INGEST_SUBSCRIBER_BASE_SQL),
 ]
 
 
