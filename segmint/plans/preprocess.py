@@ -99,7 +99,8 @@ def join_tariff_roles(subscribers: DataFrame, tariff: DataFrame, months=spec.TAR
     for m in months:
         role = suffix_dimension(prepared, spec.TARIFF_KEY, f"main_package_id_m{m}", f"_m{m}", spec.TARIFF_ROLE_ATTRIBUTES)
         out = out.join(F.broadcast(role) if small else role, f"main_package_id_m{m}", "left")
-    return out
+    added = [f"{a}_m{m}" for m in months for a in spec.TARIFF_ROLE_ATTRIBUTES]
+    return out.select(*subscribers.columns, *added)
 
 
 def fill_tariff_gaps(enriched_raw: DataFrame, months=spec.TARIFF_ROLE_MONTHS) -> DataFrame:
@@ -296,6 +297,39 @@ FROM tariff
 """
 
 
+# The merged, filled subscriber table in plain SQL.
+CLEAN_SUBSCRIBERS_SQL = """
+WITH merged AS (
+    SELECT b.*, e.extract_ts AS ext_extract_ts, e.* EXCLUDE (analytic_id, extract_ts)
+    FROM subscriber_base b LEFT JOIN subscriber_ext e ON e.analytic_id = b.analytic_id
+)
+SELECT * REPLACE (
+    coalesce(mobile_segment, 'NA') AS mobile_segment,
+    coalesce(hs_release_price_baht_m3, (SELECT avg(hs_release_price_baht_m3) FROM merged)) AS hs_release_price_baht_m3,
+    coalesce(hs_release_price_baht_m6, (SELECT avg(hs_release_price_baht_m6) FROM merged)) AS hs_release_price_baht_m6,
+""" + ",\n".join(f"    coalesce(distinct_out_number_m{m}, 0) AS distinct_out_number_m{m}" for m in spec.MONTHS) + """
+)
+FROM merged
+"""
+
+_PREPARED_TARIFF_SQL = """
+    SELECT * EXCLUDE (call_inpack_start_hour, call_inpack_end_hour) REPLACE (
+               CASE WHEN data_quota_volume_mb = 'Unlimited' THEN '999999' ELSE data_quota_volume_mb END
+                   AS data_quota_volume_mb),
+           CAST(abs(call_inpack_start_hour - call_inpack_end_hour) AS INTEGER) AS call_inpack_hours
+    FROM tariff
+"""
+
+ENRICH_TARIFFS_RAW_SQL = (
+    "WITH clean AS (" + CLEAN_SUBSCRIBERS_SQL + "), prepared AS (" + _PREPARED_TARIFF_SQL + ")\nSELECT c.*, "
+    + ", ".join(f"t{m}.{a} AS {a}_m{m}" for m in spec.TARIFF_ROLE_MONTHS for a in spec.TARIFF_ROLE_ATTRIBUTES)
+    + "\nFROM clean c"
+    + "".join(
+        f"\nLEFT JOIN prepared t{m} ON t{m}.promotion_id = c.main_package_id_m{m}" for m in spec.TARIFF_ROLE_MONTHS
+    )
+)
+
+
 def enrich_tariffs_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-3 and month-6 tariff attributes beside every merged subscriber row, unfilled."""
     return Stages.for_folder(spark, data_dir).enriched_raw()
@@ -328,6 +362,55 @@ FROM raw ORDER BY analytic_id, promotion_price_discount_m3 ASC NULLS FIRST LIMIT
 """
 
 
+def _enriched_sql() -> str:
+    dropped = [f"{c}_m{m}" for c in spec.TARIFF_UNUSED_AFTER_JOIN for m in spec.TARIFF_ROLE_MONTHS]
+    fills = []
+    for m in spec.TARIFF_ROLE_MONTHS:
+        fills += [f"coalesce({c}_m{m}, 'NA') AS {c}_m{m}" for c in spec.TARIFF_TEXT_FILLED]
+        fills += [f"coalesce({c}_m{m}, 0) AS {c}_m{m}" for c in spec.TARIFF_ZERO_FILLED]
+    return (
+        "WITH raw AS (" + ENRICH_TARIFFS_RAW_SQL + ")\nSELECT * EXCLUDE (" + ", ".join(dropped) + ") REPLACE ("
+        + ", ".join(fills)
+        + "),\n  CAST(CASE WHEN promotion_price_discount_m3 > 0 THEN 1 ELSE 0 END AS INTEGER)"
+        " AS promotion_price_discount_flag_m3\nFROM raw"
+    )
+
+
+ENRICH_TARIFFS_SQL = _enriched_sql()
+
+
+def _master_sql(profile: str) -> str:
+    fills = {
+        "foreigner_flag": "'N'",
+        "mobile_region": "'NA'",
+        "service_month": "12",
+        "urbanflag": "'Y'",
+        "billing_region": "'NA'",
+    }
+    cols = ", ".join(f"coalesce(p.{c}, {fills[c]}) AS {c}" for c in spec.PROFILE_COLUMNS)
+    return (
+        "WITH enriched AS (" + ENRICH_TARIFFS_SQL + ")\nSELECT e.*, " + cols
+        + f"\nFROM enriched e LEFT JOIN {profile} p ON p.analytic_id = e.analytic_id"
+    )
+
+
+HISTORY_MASTER_SQL = _master_sql("profile_before")
+PRESENT_MASTER_SQL = _master_sql("profile_after")
+
+
+def _view_sql(master_sql: str, period: spec.Period, with_outcome: bool) -> str:
+    needed = list(dict.fromkeys(period_sources(period).values()))
+    if with_outcome:
+        needed += [spec.OUTCOME, spec.ABNORMAL_FLAG]
+    ontop = {f"ontop_package_price_m{m}" for m in period.months}
+    cols = ", ".join(f"coalesce({c}, 0.0) AS {c}" if c in ontop else c for c in needed)
+    return "WITH master AS (" + master_sql + ")\nSELECT " + cols + "\nFROM master"
+
+
+TRAINING_COLUMNS_SQL = _view_sql(HISTORY_MASTER_SQL, spec.HISTORY, True)
+SCORING_COLUMNS_SQL = _view_sql(PRESENT_MASTER_SQL, spec.PRESENT, False)
+
+
 def enrich_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tariff-enriched subscribers: unused rate columns removed, discount flag added, gaps filled."""
     return Stages.for_folder(spark, data_dir).enriched()

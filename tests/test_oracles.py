@@ -39,6 +39,13 @@ CASES = [
     (streams.stream_subscriber_snapshot, streams.STREAM_SUBSCRIBER_SNAPSHOT_SQL),
     (reports.latest_subscriber_snapshot, reports.LATEST_SUBSCRIBER_SNAPSHOT_SQL),
     (runs.ingest_subscriber_base, runs.INGEST_SUBSCRIBER_BASE_SQL),
+    (preprocess.clean_subscribers, preprocess.CLEAN_SUBSCRIBERS_SQL),
+    (preprocess.enrich_tariffs_raw, preprocess.ENRICH_TARIFFS_RAW_SQL),
+    (preprocess.enrich_tariffs, preprocess.ENRICH_TARIFFS_SQL),
+    (preprocess.history_master, preprocess.HISTORY_MASTER_SQL),
+    (preprocess.present_master, preprocess.PRESENT_MASTER_SQL),
+    (preprocess.training_columns, preprocess.TRAINING_COLUMNS_SQL),
+    (preprocess.scoring_columns, preprocess.SCORING_COLUMNS_SQL),
 ]
 
 
