@@ -411,6 +411,47 @@ TRAINING_COLUMNS_SQL = _view_sql(HISTORY_MASTER_SQL, spec.HISTORY, True)
 SCORING_COLUMNS_SQL = _view_sql(PRESENT_MASTER_SQL, spec.PRESENT, False)
 
 
+def _features_sql(view_sql: str, period: spec.Period, label: str | None) -> str:
+    trim = "regexp_replace({}, '^\\s+|\\s+$', '', 'g')"
+    src = period_sources(period)
+    exprs = []
+    for name, source in src.items():
+        if name == "age_p":
+            t = trim.format(f"CAST({source} AS VARCHAR)")
+            e = f"CASE WHEN {t} IS NULL OR {t} = 'NA' THEN (SELECT avg(TRY_CAST({t} AS DOUBLE)) FROM v) ELSE TRY_CAST({t} AS DOUBLE) END"
+        elif name in spec.TOKEN_REPLACEMENTS:
+            t = trim.format(f"CAST({source} AS VARCHAR)")
+            e = f"CASE WHEN {t} IS NULL OR {t} = 'NA' THEN {float(spec.TOKEN_REPLACEMENTS[name])} ELSE TRY_CAST({t} AS DOUBLE) END"
+        elif name in spec.YES_NO_FEATURES:
+            t = "upper(" + trim.format(source) + ")"
+            e = f"CAST(CASE WHEN {t} = 'Y' THEN 1 WHEN {t} = 'N' THEN 0 END AS INTEGER)"
+        elif name in spec.ENCODED_COLUMNS:
+            e = trim.format(source)
+        else:
+            e = source
+        exprs.append(f"{e} AS {name}")
+    if label == "growth":
+        exprs.append("CAST(CASE WHEN percent_change >= 20 AND NOT isnan(percent_change) THEN 1 ELSE 0 END AS INTEGER) AS label")
+    elif label == "low_growth":
+        exprs.append("CAST(CASE WHEN percent_change <= 15 AND NOT isnan(percent_change) THEN 1 ELSE 0 END AS INTEGER) AS label")
+    avgs = [
+        f"(CAST({f}_p1 AS DOUBLE) + CAST({f}_p2 AS DOUBLE) + CAST({f}_p3 AS DOUBLE)) / 3.0 AS avg_{f}_p"
+        for f in spec.AVERAGED_FAMILIES
+    ]
+    where = "\nWHERE mainpack_abnormal_flag = 0" if label else ""
+    flag = ", mainpack_abnormal_flag" if label else ""
+    return (
+        "WITH v AS (" + view_sql + "),\naligned AS (SELECT " + ", ".join(exprs) + flag + " FROM v" + where + ")\n"
+        "SELECT * EXCLUDE (mainpack_abnormal_flag), " if label else
+        "WITH v AS (" + view_sql + "),\naligned AS (SELECT " + ", ".join(exprs) + " FROM v)\nSELECT *, "
+    ) + ", ".join(avgs) + "\nFROM aligned"
+
+
+TRAINING_FEATURES_SQL = _features_sql(TRAINING_COLUMNS_SQL, spec.HISTORY, "growth")
+LOW_GROWTH_FEATURES_SQL = _features_sql(TRAINING_COLUMNS_SQL, spec.HISTORY, "low_growth")
+SCORING_FEATURES_SQL = _features_sql(SCORING_COLUMNS_SQL, spec.PRESENT, None)
+
+
 def enrich_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tariff-enriched subscribers: unused rate columns removed, discount flag added, gaps filled."""
     return Stages.for_folder(spark, data_dir).enriched()

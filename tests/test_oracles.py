@@ -46,6 +46,9 @@ CASES = [
     (preprocess.present_master, preprocess.PRESENT_MASTER_SQL),
     (preprocess.training_columns, preprocess.TRAINING_COLUMNS_SQL),
     (preprocess.scoring_columns, preprocess.SCORING_COLUMNS_SQL),
+    (preprocess.training_features, preprocess.TRAINING_FEATURES_SQL),
+    (preprocess.low_growth_features, preprocess.LOW_GROWTH_FEATURES_SQL),
+    (preprocess.scoring_features, preprocess.SCORING_FEATURES_SQL),
 ]
 
 
