@@ -459,11 +459,29 @@ def exact_segment_quantiles(
     """Exact nearest-rank quantiles per segment without sorting a whole segment in one task.
 
     A fixed-size sketch (``percentile_approx``) first brackets each target rank between two
-    values whose ranks lie certainly below and above it. Exact counts below the bracket and the
-    distinct values inside it (a small share of the segment) then give the exact answer.
+    values whose ranks lie below and above it. Exact counts below the bracket and the distinct
+    values inside it (a small share of the segment) then give the exact answer. Every bracket is
+    checked to contain its target rank; one that does not is widened (in the end to the whole
+    segment), so the result never depends on the sketch's error bound.
     """
     vals = _segment_values(base, value)
-    eps = 3.0 / accuracy
+    for widen in (3.0, 30.0, 300.0, None):
+        picked, ok = _bracketed_quantiles(vals, quantiles, accuracy, widen)
+        if ok:
+            break
+    wide = picked.groupBy("segment").pivot("qi", list(range(len(quantiles)))).agg(F.first("q"))
+    counts = vals.groupBy("segment").agg(F.count("v").alias("n"))
+    names = [f"p{round(q * 100)}" for q in quantiles]
+    # Both sides of this join hold one row per segment.
+    return counts.join(wide, "segment", "left").select(
+        "segment", "n", *[F.col(str(i)).alias(name) for i, name in enumerate(names)]
+    )
+
+
+def _bracketed_quantiles(vals: DataFrame, quantiles: Sequence[float], accuracy: int, widen: float | None):
+    """Quantiles from brackets of ``widen / accuracy`` around each target (``None``: the whole
+    segment); also reports whether every bracket held its target rank."""
+    eps = 2.0 if widen is None else widen / accuracy
     probes: list[float] = []
     for q in quantiles:
         probes += [max(q - eps, 0.0), min(q + eps, 1.0)]
@@ -487,6 +505,8 @@ def exact_segment_quantiles(
             )
         ).alias("b"),
     ).select("segment", "n", "b.*")
+    if widen is None:
+        brackets = brackets.withColumns({"lo": F.lit(float("-inf")), "hi": F.lit(float("inf"))})
     # Two rows per segment: stored once (the sketch pass runs once) and shipped to every task after
     # a size check, so the value rows are never shuffled by segment and a hot segment stays spread.
     brackets = broadcast_if_small(brackets.checkpoint(eager=True))
@@ -497,6 +517,15 @@ def exact_segment_quantiles(
         .groupBy("segment", "qi", "v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
+    coverage = (
+        brackets.select("segment", "qi", "target")
+        .join(below, ["segment", "qi"], "left")
+        .join(inside.groupBy("segment", "qi").agg(F.sum("c").alias("inside")), ["segment", "qi"], "left")
+        .where(F.col("target") > 0)
+    )
+    held = F.coalesce("below", F.lit(0)) < F.col("target")
+    reached = F.coalesce("below", F.lit(0)) + F.coalesce("inside", F.lit(0)) >= F.col("target")
+    ok = coverage.where(~(held & reached)).limit(1).count() == 0
     w = Window.partitionBy("segment", "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.join(below, ["segment", "qi"]).withColumn("cum", F.col("below") + F.sum("c").over(w))
     picked = (
@@ -505,13 +534,7 @@ def exact_segment_quantiles(
         .groupBy("segment", "qi")
         .agg(F.min("v").alias("q"))
     )
-    wide = picked.groupBy("segment").pivot("qi", list(range(len(quantiles)))).agg(F.first("q"))
-    # Both sides of this join hold one row per segment.
-    counts = vals.groupBy("segment").agg(F.count("v").alias("n"))
-    names = [f"p{round(q * 100)}" for q in quantiles]
-    return counts.join(wide, "segment", "left").select(
-        "segment", "n", *[F.col(str(i)).alias(name) for i, name in enumerate(names)]
-    )
+    return picked, ok
 
 
 def revenue_quantiles_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

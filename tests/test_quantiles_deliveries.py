@@ -80,3 +80,17 @@ def test_quarantine_diverts_late_rows(spark):
     assert {r["destination"]: r["rows"] for r in counts.collect()} == {"accepted": 2, "quarantine": 1}
     late = spark.read.parquet(os.path.join(root, "late")).select(spec.KEY).collect()
     assert [r[spec.KEY] for r in late] == [3]
+
+
+def test_whole_segment_fallback_is_exact(spark):
+    from segmint.plans.reports import _bracketed_quantiles
+
+    rnd = random.Random(4)
+    vals = [(f"s{i % 3}", float(rnd.randint(0, 50))) for i in range(600)]
+    df = spark.createDataFrame(vals, "segment string, v double")
+    picked, ok = _bracketed_quantiles(df, (0.5, 0.9), 10_000, None)
+    assert ok
+    got = {(r["segment"], r["qi"]): r["q"] for r in picked.collect()}
+    for seg in ("s0", "s1", "s2"):
+        vs = [v for s, v in vals if s == seg]
+        assert got[(seg, 0)] == nearest_rank(vs, 0.5) and got[(seg, 1)] == nearest_rank(vs, 0.9)
