@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from segmint import spec
-from segmint.plans.reports import exact_segment_quantiles
+from segmint.plans.reports import _bracketed_quantiles, exact_segment_quantiles
 from segmint.plans.runs import merge_deliveries
 from segmint.sources.schemas import subscriber_base
 from segmint.streaming.deliveries import quarantine_stream
@@ -83,8 +83,6 @@ def test_quarantine_diverts_late_rows(spark):
 
 
 def test_whole_segment_fallback_is_exact(spark):
-    from segmint.plans.reports import _bracketed_quantiles
-
     rnd = random.Random(4)
     vals = [(f"s{i % 3}", float(rnd.randint(0, 50))) for i in range(600)]
     df = spark.createDataFrame(vals, "segment string, v double")
