@@ -275,7 +275,10 @@ class Mining:
 
     def encoded(self) -> DataFrame:
         if self._encoded is None:
-            enc = split_dataset(one_hot(self.features(), spec.ENCODED_COLUMNS, self.vocabulary()))
+            # The segment text rides along for per-segment reports; text is never a model feature.
+            enc = split_dataset(
+                one_hot(self.features(), spec.ENCODED_COLUMNS, self.vocabulary(), keep_source=["mobile_segment_p"])
+            )
             self._encoded = enc.checkpoint(eager=True)
         return self._encoded
 
@@ -449,3 +452,27 @@ def predicted_growth_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     scoring = mining.scoring(keep_source=["mobile_segment_p"])
     scored = score(scoring, tree, keep=[spec.KEY, F.col("mobile_segment_p").alias("segment")])
     return predicted_growth_of(scored)
+
+
+def validation_by_segment_of(scored: DataFrame, label: str = "label", segment: str = "segment") -> DataFrame:
+    """Per segment of scored held-out rows: rows, actual and predicted growers, correct
+    predictions, accuracy over scored rows, and the actual and predicted growth rates."""
+    predicted = F.col("predict")
+    return scored.groupBy(segment).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.col(label).cast("long")).alias("growers"),
+        F.count_if(predicted == 1).alias("predicted_growers"),
+        F.count_if(predicted == F.col(label)).alias("correct"),
+        (F.count_if(predicted == F.col(label)) / F.count(predicted)).alias("accuracy"),
+        (F.sum(F.col(label).cast("long")) / F.count(F.lit(1))).alias("growth_rate"),
+        (F.count_if(predicted == 1) / F.count(predicted)).alias("predicted_rate"),
+    )
+
+
+def validation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and growth rates of the tree on the held-out validation part, per segment."""
+    mining = Mining.for_folder(spark, data_dir)
+    tree = mining.result().tree
+    _, validation = mining.parts()
+    scored = score(validation, tree, keep=[spec.KEY, "label", F.col("mobile_segment_p").alias("segment")])
+    return validation_by_segment_of(scored)
