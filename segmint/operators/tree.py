@@ -97,14 +97,31 @@ def usable_features(df: DataFrame, features: Sequence[str]) -> tuple[list[str],
     return good, bad
 
 
-def compute_bins(df: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS) -> list[FeatureBins]:
+def feature_profile(df: DataFrame, features: Sequence[str]) -> dict[int, tuple[int, int]]:
+    """Per feature index: (rows with a null or NaN value, approximate distinct values), one pass."""
+    v = F.col("v")
+    rows = (
+        long_values(df, features)
+        .groupBy("f")
+        .agg(F.count_if(v.isNull() | F.isnan(v)).alias("bad"), F.approx_count_distinct("v").alias("d"))
+        .collect()
+    )
+    return {r["f"]: (r["bad"], r["d"]) for r in rows}
+
+
+def compute_bins(
+    df: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS, distinct: dict[int, int] | None = None
+) -> list[FeatureBins]:
     """Candidate thresholds per feature: exact midpoints for features with few distinct values,
     approximate quantile edges otherwise. Returns only what the driver needs (at most
-    ``max_bins`` numbers per feature)."""
+    ``max_bins`` numbers per feature). ``distinct`` may pass approximate distinct counts already
+    known per feature index."""
     long = long_values(df, features)
-    approx = long.groupBy("f").agg(F.approx_count_distinct("v").alias("d")).collect()
-    few = sorted(r["f"] for r in approx if r["d"] <= 2 * max_bins)
-    many = sorted({r["f"] for r in approx} - set(few))
+    if distinct is None:
+        approx = long.groupBy("f").agg(F.approx_count_distinct("v").alias("d")).collect()
+        distinct = {r["f"]: r["d"] for r in approx}
+    few = sorted(f for f, d in distinct.items() if d <= 2 * max_bins)
+    many = sorted(set(distinct) - set(few))
     values: dict[int, list[float]] = {}
     if few:
         pairs = long.where(F.col("f").isin(few)).distinct()
@@ -403,11 +420,14 @@ def fit_tree(
     ``excluded``), as are features with a single value."""
     if max_leaves < 2:
         raise ValueError("max_leaves must be at least 2")
-    good, bad = usable_features(df, features)
+    profile = feature_profile(df, features) if features else {}
+    good = [f for i, f in enumerate(features) if profile.get(i, (0, 0))[0] == 0]
+    bad = [f for i, f in enumerate(features) if profile.get(i, (0, 0))[0] > 0]
     if not good:
         bins = []
     else:
-        bins = compute_bins(df, good, max_bins)
+        index = {f: i for i, f in enumerate(features)}
+        bins = compute_bins(df, good, max_bins, {j: profile[index[f]][1] for j, f in enumerate(good) if index[f] in profile})
     constant = [fb.name for fb in bins if not fb.thresholds]
     bins = [fb for fb in bins if fb.thresholds]
     excluded = bad + constant
