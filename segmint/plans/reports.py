@@ -464,7 +464,9 @@ def exact_segment_quantiles(
     checked to contain its target rank; one that does not is widened (in the end to the whole
     segment), so the result never depends on the sketch's error bound.
     """
-    vals = _segment_values(base, value)
+    # Two columns of the latest rows, stored once: the sketch, the bracket check and the final
+    # count all read them instead of recomputing the latest row per subscriber.
+    vals = _segment_values(base, value).checkpoint(eager=True)
     for widen in (3.0, 30.0, 300.0, None):
         picked, ok = _bracketed_quantiles(vals, quantiles, accuracy, widen)
         if ok:
