@@ -13,6 +13,8 @@ from segmint.operators.sampling import balance_classes
 from segmint.operators.tree import fit_tree, score
 from segmint.plans.mining import (
     leaf_statistics_of,
+    predicted_growth_of,
+    validation_by_segment_of,
     root_split,
     rule_lift_of,
     rule_membership,
@@ -188,3 +190,19 @@ def test_rule_lift_counts_selected_rows(spark):
         pos = sum(r[2] for r in sel)
         assert (got[rank]["rows"], got[rank]["positives"]) == (len(sel), pos)
         assert math.isclose(got[rank]["lift"], (pos / len(sel)) / overall)
+
+
+def test_per_segment_summaries(spark):
+    rows = [
+        ("A", 1, 1, 0.8), ("A", 0, 1, 0.8), ("A", 0, 0, 0.2), ("A", 1, None, None),
+        ("B", 1, 0, 0.4), ("B", 0, 0, 0.4),
+    ]
+    scored = spark.createDataFrame(rows, "segment string, label int, predict int, prob_1 double")
+    v = {r["segment"]: r for r in validation_by_segment_of(scored).collect()}
+    assert (v["A"]["rows"], v["A"]["growers"], v["A"]["predicted_growers"], v["A"]["correct"]) == (4, 2, 2, 2)
+    assert math.isclose(v["A"]["accuracy"], 2 / 3) and math.isclose(v["A"]["growth_rate"], 0.5)
+    assert math.isclose(v["A"]["predicted_rate"], 2 / 3)
+    assert (v["B"]["correct"], v["B"]["accuracy"], v["B"]["predicted_rate"]) == (1, 0.5, 0.0)
+    p = {r["segment"]: r for r in predicted_growth_of(scored).collect()}
+    assert (p["A"]["rows"], p["A"]["predicted_growers"], p["A"]["unscored"]) == (4, 2, 1)
+    assert math.isclose(p["A"]["mean_prob"], 0.6) and math.isclose(p["B"]["mean_prob"], 0.4)
