@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from segmint import spec
 from segmint.operators.encode import one_hot
+from segmint.operators.flags import filter_class
 from segmint.operators.snapshot import split_exact_copies, upsert_latest
 from segmint.plans.mining import leaf_statistics_of, mine, save_model
 from segmint.plans.preprocess import (
@@ -230,7 +231,7 @@ def run_training(
         "model": os.path.join(root, f"model_{stamp}"),
     }
     write_delimited(result.balanced, outputs["balanced"], "|", overwrite)
-    write_delimited(result.scored.where(F.col("predict") == 1), outputs["fitted_prob"], ",", overwrite)
+    write_delimited(filter_class(result.scored, "predict", 1), outputs["fitted_prob"], ",", overwrite)
     write_report(leaf_statistics_of(result.scored), outputs["leaf_statistics"], ["rank"], ",", overwrite)
     write_report(result.tree.node_table(spark), outputs["node_table"], ["node_id"], ",", overwrite)
     write_report(result.rules, outputs["segment_rules"], ["rank"], ",", overwrite)
