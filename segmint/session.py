@@ -37,12 +37,13 @@ def work_path(spark: SparkSession, name: str) -> str:
 def recommended_settings(executors: int, cores_per_executor: int, input_bytes: int) -> dict[str, str]:
     """Session settings for a cluster run over ``input_bytes`` of input.
 
-    Shuffle partitions aim at about 128 MiB per partition (never fewer than two waves of tasks);
-    adaptive execution coalesces small partitions, splits skewed join partitions and turns joins
-    with a side proven small at run time into broadcasts; file splits stay at 128 MiB.
+    Shuffle partitions start at one per GiB of input (never fewer than two waves of tasks): pruned
+    columns and map-side combining make shuffled data far smaller than the input, and adaptive
+    execution then coalesces partitions towards 128 MiB, splits skewed join partitions and turns
+    joins with a side proven small at run time into broadcasts. File splits stay at 128 MiB.
     """
     slots = executors * cores_per_executor
-    partitions = max(2 * slots, input_bytes // (128 << 20))
+    partitions = max(2 * slots, input_bytes // (1 << 30))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
