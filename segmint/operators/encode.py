@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions import indicator_suffix
+from segmint.operators.cumulative import ordered_prefix_sums
 
 # A vocabulary larger than this per column is refused rather than exploding the schema.
 MAX_CATEGORIES = 2_000
@@ -36,10 +37,10 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             )
         )
     ).distinct()
-    ranked = pairs.withColumn(
-        "ordinal",
-        F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())).cast("int"),
-    )
+    # Ordinal = running count over the column's sorted distinct values (null first), computed over
+    # range partitions so a column with very many values is not ranked in one task.
+    counted = ordered_prefix_sums(pairs.withColumn("_one", F.lit(1).cast("long")), "column_name", "value", ["_one"])
+    ranked = counted.select("column_name", "position", "value", F.col("_one_upto").cast("int").alias("ordinal"))
     named = ranked.withColumn("_name", F.concat(F.col("column_name"), F.lit("_"), indicator_suffix("value")))
     clash = F.count(F.lit(1)).over(Window.partitionBy("column_name", F.lower(F.col("_name")))) > 1
     out = named.withColumn(
