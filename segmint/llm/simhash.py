@@ -149,16 +149,29 @@ def similar_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE) -> D
     return dealt.repartition("trie", "key").mapInArrow(link, "a long, b long")
 
 
+def near_duplicate_roots(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``root`` of each distinct ``fingerprint`` in ``prints``: equal for all that links of at most
+    ``distance`` bits connect. Equal fingerprints meet as one before anything else."""
+    distinct = prints.select("fingerprint").distinct().checkpoint()
+    roots = connected_components(similar_fingerprints(distinct, distance))
+    return distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def group_near_duplicates(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id`` to rows with ``doc_id`` and ``fingerprint``: the smallest ``doc_id`` that a
-    row reaches over links of at most ``distance`` bits, itself included (null only if all are null).
-    ``prints`` is read twice, so store it first. Equal fingerprints meet as one before anything else."""
-    prints = prints.drop("component_id")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).checkpoint()
-    roots = connected_components(similar_fingerprints(distinct.select("fingerprint"), distance))
-    rooted = distinct.join(roots, distinct.fingerprint == roots.node, "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint")
+    row reaches over links, itself included (null only if all are null). ``prints`` is read several times, so
+    store it first."""
+    rooted = prints.drop("component_id").join(near_duplicate_roots(prints, distance), "fingerprint")
+    return rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").drop("root")
+
+
+def keep_one_of_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group one row stays, that with the smallest
+    ``doc_id`` (null last; one of them where ids repeat)."""
+    rows = stored(add_fingerprints(docs, words).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.join(near_duplicate_roots(rows, distance), "fingerprint").groupBy("root").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
