@@ -168,8 +168,10 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, found)) for found in words]
 
     def check(self, words: list[str], ids: np.ndarray, count: np.ndarray) -> None:
-        """Compare with the library, which puts one space mark before a text itself."""
+        """Compare with the library, which puts one space mark before a text itself, but not before an empty one."""
         theirs = self.library.encode([w[1:] for w in words], num_threads=1)
+        if SPACE in words:
+            theirs[words.index(SPACE)] = [self.library.piece_to_id(SPACE)]
         if np.array_equal(count, [len(x) for x in theirs]) and np.array_equal(ids, np.fromiter(chain.from_iterable(theirs), np.int32)):
             return
         for word, own, its in zip(words, np.split(ids, np.cumsum(count)[:-1]), theirs, strict=True):
