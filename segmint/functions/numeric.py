@@ -6,12 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def nan_to_null(c: Column) -> Column:
     """NaN compares greater than every number in Spark; treat it as missing instead."""
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
 def to_double(c: Column) -> Column:
-    """Lenient cast of text or numbers to double: text that is not a number gives null.
-    Surrounding white space is ignored."""
-    return F.regexp_replace(c.cast("string"), r"(?U)^\s+|\s+$", "").try_cast("double")
+    """Lenient cast of text to double: text that is not a plain decimal number gives null, also
+    ``NaN``, ``Infinity`` and the ``30d`` that a cast alone would read. Surrounding white space is ignored."""
+    text = F.regexp_replace(c.cast("string"), r"(?U)^\s+|\s+$", "")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))

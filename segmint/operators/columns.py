@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 from segmint import spec
 
 
-def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Remove the listed columns; names that are absent are ignored."""
-    return df.drop(*columns)
-
-
-def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)
-
-
 def period_sources(period: spec.Period) -> dict[str, str]:
     """Source column of each aligned feature column of one period, in schema order.
 

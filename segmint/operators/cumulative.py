@@ -25,7 +25,8 @@ def ordered_prefix_sums(
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, group, order).withColumn("_piece", F.spark_partition_id())
+    # Stored once: Spark samples new range boundaries each time the partitioning runs.
+    ranged = df.repartitionByRange(n_parts, group, order).withColumn("_piece", F.spark_partition_id()).checkpoint()
     inside = Window.partitionBy("_piece", group).orderBy(order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"_{m}_local": F.sum(m).over(upto) for m in measures}).withColumn(

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
 
 from segmint.functions import to_double, trimmed
 
@@ -53,7 +52,7 @@ def replace_token(df: DataFrame, values: Mapping[str, float], token: str = "NA")
     exprs = {}
     for c, v in values.items():
         t = trimmed(F.col(c).cast("string"))
-        exprs[c] = F.when(t.isNull() | (t == token), F.lit(float(v))).otherwise(t.try_cast("double"))
+        exprs[c] = F.when(t.isNull() | (t == token), F.lit(float(v))).otherwise(to_double(t))
     return df.withColumns(exprs)
 
 
@@ -62,7 +61,7 @@ def replace_token_with_mean(df: DataFrame, column: str, token: str = "NA") -> Da
     values (one aggregation; the mean enters the plan as a literal)."""
     mean = column_means(df, [column]).collect()[0][f"{column}__mean"]
     t = trimmed(F.col(column).cast("string"))
-    value = F.when(t.isNull() | (t == token), F.lit(mean).cast("double")).otherwise(t.try_cast("double"))
+    value = F.when(t.isNull() | (t == token), F.lit(mean).cast("double")).otherwise(to_double(t))
     return df.withColumn(column, value)
 
 
@@ -83,11 +82,3 @@ def encode_yes_no(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def absolute_span(df: DataFrame, start: str, end: str, out: str) -> DataFrame:
     """``abs(start - end)`` (a span across midnight is not wrapped); drops both inputs."""
     return df.withColumn(out, F.abs(F.col(start) - F.col(end))).drop(start, end)
-
-
-def is_numeric(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, NumericType)
-
-
-def is_text(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, StringType)

@@ -45,11 +45,6 @@ def consolidate(master: DataFrame, features: DataFrame, key: str) -> DataFrame:
     return master.join(features, key, "left")
 
 
-def join_fitted(training: DataFrame, master: DataFrame, key: str) -> DataFrame:
-    """Source columns beside each labelled row (inner join on key)."""
-    return training.join(master, key, "inner")
-
-
 def rows_in_leaves(scored: DataFrame, leaves: DataFrame, leaf: str = "leaf_node") -> DataFrame:
     """Scored rows whose leaf is among ``leaves`` (a semi join; the leaf list has at most one row
     per tree leaf, so it is shipped to every task)."""

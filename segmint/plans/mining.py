@@ -23,6 +23,7 @@ from segmint.operators.sampling import balance_classes
 from segmint.operators.tree import TreeModel, decision_paths as tree_paths, fit_tree, score, usable_features
 from segmint.plans.preprocess import Stages, split_dataset
 from segmint.session import work_path
+from segmint.sources import input_state
 
 PROBABILITY_PLACES = 9
 
@@ -199,11 +200,11 @@ def rule_lift_of(rows: DataFrame, rules: Sequence[dict], label: str = "label") -
     per_rule = selected.groupBy("rank", "leaf_node", "mean_prob").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col(label).cast("long")).alias("positives")
     )
-    overall = rows.agg((F.sum(F.col(label).cast("long")) / F.count(F.lit(1))).alias("overall_rate"))
+    overall = rows.agg(F.try_divide(F.sum(F.col(label).cast("long")), F.count(F.lit(1))).alias("overall_rate"))
     return (
         per_rule.crossJoin(overall)
         .withColumn("rate", F.col("positives") / F.col("rows"))
-        .withColumn("lift", F.col("rate") / F.col("overall_rate"))
+        .withColumn("lift", F.try_divide(F.col("rate"), F.col("overall_rate")))
         .select("rank", "leaf_node", "mean_prob", "rows", "positives", "rate", "overall_rate", "lift")
         .orderBy("rank")
     )
@@ -247,9 +248,9 @@ class Mining:
 
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str, label: str = "growth") -> Mining:
-        """One mining state per session, folder and label, so the queries that need the fitted
-        tree (scoring, paths, statistics, rules, validation, membership, storage) fit it once."""
-        key = (spark.sparkContext.applicationId, data_dir, label)
+        """One mining state per session, state of the folder's tables, and label, so the queries that need
+        the fitted tree (scoring, paths, statistics, rules, validation, membership, storage) fit it once."""
+        key = (spark.sparkContext.applicationId, input_state(spark, data_dir), label)
         if key not in cls._shared:
             cls._shared[key] = cls(spark, data_dir, label)
         return cls._shared[key]
@@ -365,10 +366,10 @@ def validation_metrics_of(scored: DataFrame, label: str = "label") -> DataFrame:
         F.count_if(F.col("predict").isNull()).alias("unscored"),
     )
     overall = scored.agg(
-        (F.count_if(F.col("predict") == F.col(label)) / F.count("predict")).alias("accuracy")
+        F.try_divide(F.count_if(F.col("predict") == F.col(label)), F.count("predict")).alias("accuracy")
     )
     return per_class.crossJoin(overall).withColumn(
-        "recall", F.col("correct") / (F.col("rows") - F.col("unscored"))
+        "recall", F.try_divide(F.col("correct"), F.col("rows") - F.col("unscored"))
     ).select("label", "rows", "predicted_positive", "correct", "unscored", "recall", "accuracy")
 
 
@@ -438,7 +439,7 @@ def predicted_growth_of(scored: DataFrame, segment: str = "segment") -> DataFram
     return scored.groupBy(segment).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("predict") == 1).alias("predicted_growers"),
-        (F.count_if(F.col("predict") == 1) / F.count("predict")).alias("predicted_rate"),
+        F.try_divide(F.count_if(F.col("predict") == 1), F.count("predict")).alias("predicted_rate"),
         F.avg("prob_1").alias("mean_prob"),
         F.count_if(F.col("predict").isNull()).alias("unscored"),
     )
@@ -463,9 +464,9 @@ def validation_by_segment_of(scored: DataFrame, label: str = "label", segment: s
         F.sum(F.col(label).cast("long")).alias("growers"),
         F.count_if(predicted == 1).alias("predicted_growers"),
         F.count_if(predicted == F.col(label)).alias("correct"),
-        (F.count_if(predicted == F.col(label)) / F.count(predicted)).alias("accuracy"),
-        (F.sum(F.col(label).cast("long")) / F.count(F.lit(1))).alias("growth_rate"),
-        (F.count_if(predicted == 1) / F.count(predicted)).alias("predicted_rate"),
+        F.try_divide(F.count_if(predicted == F.col(label)), F.count(predicted)).alias("accuracy"),
+        F.try_divide(F.sum(F.col(label).cast("long")), F.count(F.lit(1))).alias("growth_rate"),
+        F.try_divide(F.count_if(predicted == 1), F.count(predicted)).alias("predicted_rate"),
     )
 
 

@@ -39,11 +39,12 @@ from segmint.operators.joins import (
     broadcast_if_small,
     consolidate,
     join_extension,
-    join_fitted,
     join_profile,
     suffix_dimension,
 )
-from segmint.sources import Tables
+from segmint.session import work_path
+from segmint.sources import Tables, input_state
+from segmint.sources.delimited import publish
 
 EXT_EXTRACT_TS = "ext_extract_ts"
 
@@ -123,13 +124,22 @@ def attach_profile(enriched: DataFrame, profile: DataFrame) -> DataFrame:
 # Period views and features
 
 
+#: A whole master row beside its features, while they are made.
+MASTER = "_master"
+
+
+def with_master(master: DataFrame) -> DataFrame:
+    """``master`` with all its columns but the key once more, as one struct that feature stages pass on."""
+    return master.withColumn(MASTER, F.struct(*[c for c in master.columns if c != spec.KEY]))
+
+
 def period_view(master: DataFrame, period: spec.Period, with_outcome: bool) -> DataFrame:
     """The master cut down to the columns one period's features read; on-top prices of the
     period's months default to 0."""
     needed = list(dict.fromkeys(period_sources(period).values()))
     if with_outcome:
         needed += [spec.OUTCOME, spec.ABNORMAL_FLAG]
-    view = master.select(*needed)
+    view = master.select(*needed, *[c for c in master.columns if c == MASTER])
     return fill_constants(view, {f"ontop_package_price_m{m}": 0.0 for m in period.months})
 
 
@@ -141,7 +151,7 @@ def _features(view: DataFrame, period: spec.Period, label: str | None) -> DataFr
     flags become 1/0; categories are trimmed of surrounding white space.
     """
     v = replace_token_with_mean(view, "ma_age", spec.TOKEN)
-    extra = [spec.OUTCOME, spec.ABNORMAL_FLAG] if label else []
+    extra = ([spec.OUTCOME, spec.ABNORMAL_FLAG] if label else []) + [c for c in view.columns if c == MASTER]
     aligned = align_periods(v, period, extra)
     aligned = replace_token(aligned, spec.TOKEN_REPLACEMENTS, spec.TOKEN)
     aligned = encode_yes_no(aligned, spec.YES_NO_FEATURES)
@@ -210,9 +220,9 @@ class Stages:
 
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str) -> Stages:
-        """The stages of one folder, shared by every job of the session: each stage's plan (and the
-        means it collects while being built) is made once."""
-        key = (spark.sparkContext.applicationId, data_dir)
+        """The stages of one folder, shared by every job of the session while its tables stay the same:
+        each stage's plan (and the means it collects while being built) is made once."""
+        key = (spark.sparkContext.applicationId, input_state(spark, data_dir))
         if key not in _SHARED_STAGES:
             _SHARED_STAGES[key] = cls(spark, data_dir)
         return _SHARED_STAGES[key]
@@ -585,27 +595,47 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidated_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scoring-master row with the encoded scoring features beside it (left join on key)."""
+    """Every scoring-master row with the encoded scoring features beside it (left join on key),
+    published to two new folders under the session's checkpoint folder and read from the first."""
     stages = Stages.for_folder(spark, data_dir)
     encoded = one_hot(stages.scoring_features(), spec.ENCODED_COLUMNS)
-    return consolidate(stages.present_master(), encoded, spec.KEY)
+    first, second = (work_path(spark, f"consolidated-scoring-{copy}") for copy in ("first", "second"))
+    publish(consolidate(stages.present_master(), encoded, spec.KEY), [first, second])
+    return spark.read.parquet(first)
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training row's key, label and part: 'train' (about 30% of keys) or 'validation'."""
+    """Each training row's key, label and part: 'train' (about 30% of keys) or 'validation'. Both parts
+    and a record of the seed are written to a new folder and read back."""
     feats = Stages.for_folder(spark, data_dir).training_features()
-    return split_dataset(feats.select(spec.KEY, "label"))
+    return write_parts(split_dataset(feats.select(spec.KEY, "label")), work_path(spark, "training-split"))
+
+
+def write_parts(split: DataFrame, path: str, seed: int = spec.SEED, fraction: float = spec.TRAIN_FRACTION) -> DataFrame:
+    """Write the rows of each ``split`` and the seed that made it below the new folder ``path``."""
+    spark, parts = split.sparkSession, ("train", "validation")
+    for part in parts:
+        split.where(F.col("split") == part).write.parquet(f"{path}/{part}")
+    spark.createDataFrame([(seed, fraction)], "seed int, train_fraction double").write.parquet(f"{path}/run_record")
+    train, validation = (spark.read.schema(split.schema).parquet(f"{path}/{part}") for part in parts)
+    return train.union(validation)
+
+
+def features_beside_master(stages: Stages, label: str) -> DataFrame:
+    """Encoded, split training features, each row beside the master row that it was made from. The
+    master row travels along, so a repeated key multiplies nothing and no join is needed."""
+    view = period_view(with_master(stages.history_master()), spec.HISTORY, with_outcome=True)
+    rows = split_dataset(one_hot(training_feature_table(view, label), spec.ENCODED_COLUMNS))
+    return rows.select(*[c for c in rows.columns if c != MASTER], f"{MASTER}.*")
 
 
 def fitted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training part with the earlier-profile master columns beside each row."""
-    stages = Stages.for_folder(spark, data_dir)
-    encoded = split_dataset(one_hot(stages.training_features(), spec.ENCODED_COLUMNS))
-    train = encoded.where(F.col("split") == "train").drop("split")
-    return join_fitted(train, stages.history_master(), spec.KEY)
+    rows = features_beside_master(Stages.for_folder(spark, data_dir), "growth")
+    return rows.where(F.col("split") == "train").drop("split")
 
 
 def low_growth_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low-growth training features encoded on their own vocabularies, with the split part."""
-    feats = Stages.for_folder(spark, data_dir).training_features("low_growth")
-    return split_dataset(one_hot(feats, spec.ENCODED_COLUMNS))
+    """Low-growth training features encoded on their own vocabularies, with the split part and the
+    earlier-profile master columns beside each row."""
+    return features_beside_master(Stages.for_folder(spark, data_dir), "low_growth")

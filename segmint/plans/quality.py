@@ -219,7 +219,7 @@ def column_nulls(name: str, df: DataFrame) -> DataFrame:
     return counts.select(
         F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(per_column)
     ).select(
-        "table_name", "column_name", "rows", "nulls", (F.col("nulls") / F.col("rows")).alias("null_fraction")
+        "table_name", "column_name", "rows", "nulls", F.try_divide(F.col("nulls"), F.col("rows")).alias("null_fraction")
     )
 
 

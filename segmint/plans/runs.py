@@ -10,9 +10,7 @@ skips stages whose output is complete (committed with Spark's ``_SUCCESS`` marke
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 import os
-import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -43,6 +41,7 @@ from segmint.sources.delimited import (
     path_exists,
     publish,
     read_delimited,
+    read_run_dataset,
     write_delimited,
     write_report,
     write_single_file,
@@ -60,11 +59,6 @@ class StageFailed(RuntimeError):
 @dataclass
 class Run:
     """Writes the datasets of one run and remembers what each stage wrote.
-
-    With ``buckets``, every dataset that carries the subscriber key is stored as a table bucketed
-    and sorted by that key (files stay at the dataset path). Later stages that join on the key then
-    read it already partitioned: two bucketed stages join without any shuffle, and a join with an
-    input table shuffles only the input side.
     """
 
     spark: SparkSession
@@ -73,16 +67,11 @@ class Run:
     overwrite: bool = False
     resume: bool = False
     fmt: str = "parquet"
-    buckets: int | None = None
     written: list[tuple[str, str]] = field(default_factory=list)
 
     def path(self, name: str) -> str:
         return dataset_path(self.root, name, self.stamp)
 
-    def table(self, name: str) -> str:
-        run_id = hashlib.sha1(f"{self.root}|{self.stamp}".encode()).hexdigest()[:10]
-        return re.sub(r"\W", "_", f"run_{run_id}_{name}")
-
     def stage(self, name: str, build: Callable[[], DataFrame], report: bool = True) -> DataFrame:
         """Write ``build()`` to the dataset path (unless a complete copy exists and the run is
         resumed) and return the stored table."""
@@ -94,19 +83,7 @@ class Run:
         else:
             try:
                 mode = "overwrite" if (self.overwrite or self.resume) else "errorifexists"
-                df = build()
-                if self.buckets and spec.KEY in df.columns:
-                    (
-                        df.repartition(self.buckets, spec.KEY)
-                        .write.mode(mode)
-                        .format(self.fmt)
-                        .bucketBy(self.buckets, spec.KEY)
-                        .sortBy(spec.KEY)
-                        .option("path", path)
-                        .saveAsTable(self.table(name))
-                    )
-                else:
-                    df.write.mode(mode).format(self.fmt).save(path)
+                build().write.mode(mode).format(self.fmt).save(path)
             except Exception as exc:
                 raise StageFailed(f"stage {name} failed: {exc}") from exc
         if report:
@@ -114,20 +91,7 @@ class Run:
         return self.load(name)
 
     def load(self, name: str) -> DataFrame:
-        """The stored dataset; a bucketed one is read through its table so the bucketing is known
-        (the table is registered again from its files when the session does not know it)."""
-        path = self.path(name)
-        plain = self.spark.read.format(self.fmt).load(path)
-        if not (self.buckets and spec.KEY in plain.columns):
-            return plain
-        table = self.table(name)
-        if not self.spark.catalog.tableExists(table):
-            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields)
-            self.spark.sql(
-                f"CREATE TABLE {table} ({columns}) USING {self.fmt} CLUSTERED BY ({spec.KEY}) "
-                f"SORTED BY ({spec.KEY}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
-            )
-        return self.spark.table(table)
+        return read_run_dataset(self.spark, self.root, name, self.stamp, self.fmt)
 
     def report(self) -> DataFrame:
         rows = []
@@ -159,21 +123,14 @@ def run_preprocessing(
     resume: bool = False,
     seed: int = spec.SEED,
     train_fraction: float = spec.TRAIN_FRACTION,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Run every preprocessing stage in dependency order; returns (dataset, rows) per dataset.
 
-    Key-bearing stages are stored bucketed by the subscriber key into ``buckets`` buckets (by
-    default the session's shuffle partitions), so the profile and consolidation joins do not
-    shuffle the stored stages again.
-
     Besides the listed datasets it writes the training and validation parts of the training
     dataset, a run record with the split seed, and publishes the consolidated table to a second
     destination (``<root>/published/consolidated_scoring_<stamp>``)."""
     t = Tables(spark, data_dir)
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    run = Run(spark, root, stamp, overwrite, resume, buckets=buckets)
+    run = Run(spark, root, stamp, overwrite, resume)
     clean = run.stage("clean_subscribers", lambda: clean_subscriber_table(t.subscriber_base, t.subscriber_ext))
     raw = run.stage("enrich_tariffs_raw", lambda: join_tariff_roles(clean, t.tariff))
     enriched = run.stage("enrich_tariffs", lambda: fill_tariff_gaps(raw))

@@ -9,12 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Options under which text, null, empty text and microseconds come back as they were written.
+LOSSLESS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = "|", schema: StructType | None = None, header: bool = True
+    spark: SparkSession,
+    path: str,
+    sep: str = "|",
+    schema: StructType | None = None,
+    header: bool = True,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read a delimited file or folder with a header. With a schema nothing is inferred (one pass
-    fewer, and types do not depend on the values of one run)."""
-    reader = spark.read.option("header", str(header).lower()).option("sep", sep)
+    fewer, and types do not depend on the values of one run). ``line_breaks`` allows them inside
+    quoted values; each file is then read by one task."""
+    reader = spark.read.option("header", str(header).lower()).option("sep", sep).option("multiLine", line_breaks)
+    if schema is not None:
+        # What stands for an unquoted gap while reading must differ from empty text, which is quoted.
+        reader = reader.options(**LOSSLESS, nullValue="\0")
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -29,7 +48,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = "|", overwrite: bool =
         df.write.mode("overwrite" if overwrite else "errorifexists")
         .option("header", "true")
         .option("sep", sep)
-        .option("emptyValue", "")
+        .options(**LOSSLESS)
         .csv(path)
     )
 

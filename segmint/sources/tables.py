@@ -28,6 +28,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """What tells one state of a folder's input tables from another: place, size and time of change of
+    each. A new delivery changes it, so nothing computed from older tables is taken for current."""
+    jvm, conf, state = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            size = fs.getContentSummary(path)
+            state.append((name, size.getFileCount(), size.getLength(), fs.getFileStatus(path).getModificationTime()))
+    return data_dir, *state
+
+
 class Tables:
     """Lazy access to the input tables of one folder: ``Tables(spark, d).subscriber_base``."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from segmint import spec
 from segmint.plans.preprocess import training_features
-from segmint.plans.runs import PREPROCESS_DATASETS, Run, run_preprocessing
+from segmint.plans.runs import PREPROCESS_DATASETS, run_preprocessing
 from segmint.sources.schemas import subscriber_base
 from segmint.streaming.deliveries import growth_counts_stream, package_revenue_stream, snapshot_stream
 
@@ -78,12 +78,11 @@ def test_preprocess_run_reports_counts_and_restarts(spark, tiny_dir):
         run_preprocessing(spark, tiny_dir, root, "s1")
     again = {r["dataset"]: r["rows"] for r in run_preprocessing(spark, tiny_dir, root, "s1", resume=True).collect()}
     assert again == report
-    # A new session knows none of the bucketed tables: resuming registers them again from their files.
-    run = Run(spark, root, "s1", buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    for name in report:
-        if spark.catalog.tableExists(run.table(name)):
-            spark.sql(f"DROP TABLE {run.table(name)}")
+    # Resuming under other shuffle settings must not change the stored rows or what joins make of them.
+    shuffle = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
     resumed = {r["dataset"]: r["rows"] for r in run_preprocessing(spark, tiny_dir, root, "s1", resume=True).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle)
     assert resumed == report
     assert os.path.isdir(os.path.join(root, "published", "consolidated_scoring_s1"))
     assert os.path.isdir(os.path.join(root, "training_part_s1")) and os.path.isdir(os.path.join(root, "validation_part_s1"))
