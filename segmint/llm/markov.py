@@ -31,7 +31,7 @@ ROUNDS = 6
 STRETCH = 64
 END = b"\n"  # no word holds white space
 BLOCK_BYTES = 16 << 20
-_BLOCK = "doc_ids array<long>, training array<boolean>, sizes array<long>, tokens binary, words array<binary>, counts array<long>"
+_BLOCK = "doc_ids array<long>, training array<boolean>, sizes array<long>, tokens binary, buckets binary, words array<binary>, counts array<long>"
 
 
 @dataclass
@@ -41,10 +41,6 @@ class HiddenMarkov:
     emit: np.ndarray  # (buckets, states): probability of a bucket in a state
 
 
-def bucket_of(words: list[bytes]) -> np.ndarray:
-    return np.array([zlib.crc32(w) for w in words], np.int64) % BUCKETS
-
-
 def forward(model: HiddenMarkov, seen: np.ndarray, begins: np.ndarray, sizes: np.ndarray, trace: list | None = None) -> np.ndarray:
     """Log likelihood of each stretch ``seen[begin : begin + size]`` by the scaled forward recursion, all
     stretches side by side. ``sizes`` must fall; a step holds the stretches that are still open."""
@@ -96,9 +92,10 @@ def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
             sizes = np.array([len(t) for t in texts])
             tokens = np.concatenate(texts)
             counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(number))
-            row = [batch.column("doc_id").to_pylist(), learned, sizes, tokens.tobytes(), list(number), counts]
-            kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
-            names = ["doc_ids", "training", "sizes", "tokens", "words", "counts"]
+            buckets = np.array([zlib.crc32(w) % BUCKETS for w in number], np.int32)
+            row = [batch.column("doc_id").to_pylist(), learned, sizes, tokens.tobytes(), buckets.tobytes(), list(number), counts]
+            kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+            names = ["doc_ids", "training", "sizes", "tokens", "buckets", "words", "counts"]
             yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names=names)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(True)).alias("training"))
@@ -107,7 +104,7 @@ def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
 
 def _block(batch: pa.RecordBatch, row: int) -> dict:
     at = {name: batch.column(name)[row] for name in batch.schema.names}
-    return {"sizes": at["sizes"].values.to_numpy(), "tokens": np.frombuffer(at["tokens"].as_py(), np.int32), "at": at}
+    return {"sizes": at["sizes"].values.to_numpy(), "tokens": np.frombuffer(at["tokens"].as_py(), np.int32), "buckets": np.frombuffer(at["buckets"].as_py(), np.int32), "at": at}
 
 
 def train(blocks: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed: int = 11) -> HiddenMarkov:
@@ -131,7 +128,7 @@ def train(blocks: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed:
                     step = STRETCH * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
                     begins, sizes = np.repeat(begins, pieces) + step, np.minimum(np.repeat(sizes, pieces) - step, STRETCH)
                     order = np.argsort(-sizes, kind="stable")
-                    seen = bucket_of(block["at"]["words"].as_py())[block["tokens"]]
+                    seen = block["buckets"][block["tokens"]]
                     for i in range(0, len(order), 1 << 13):
                         part = order[i : i + (1 << 13)]
                         found = expected_counts(sent.value, seen, begins[part], sizes[part])
@@ -140,7 +137,7 @@ def train(blocks: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed:
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in total[used].T)], names=["row", *names])
 
         names = [f"s{i}" for i in range(STATES)]
-        counted = blocks.select("training", "sizes", "tokens", "words").mapInArrow(gather, f"row long, {', '.join(f'{n} double' for n in names)}")
+        counted = blocks.select("training", "sizes", "tokens", "buckets").mapInArrow(gather, f"row long, {', '.join(f'{n} double' for n in names)}")
         total = np.zeros((1 + STATES + BUCKETS, STATES))
         for r in counted.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect():
             total[r.row] = r[1:]
@@ -161,7 +158,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     lists = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
     local = lists.select("block", "place", "word.words", "word.counts")
     # A word's bucket depends on the word alone, so both levels of counts come from one table.
-    known = local.where("counts > 0").groupBy("words").agg(F.sum("counts").alias("n")).checkpoint()
+    known = local.where("counts > 0").groupBy("words").agg(F.sum("counts").alias("n"))
+    known = stored(known, "word-counts")
     bucket = F.crc32("words") % BUCKETS
     sums = known.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     frequency, distinct = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -176,8 +174,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 block = _block(batch, row)
-                sizes, tokens, words = block["sizes"], block["tokens"], block["at"]["words"].as_py()
-                n, buckets = np.zeros(len(words)), bucket_of(words)
+                sizes, tokens, buckets = block["sizes"], block["tokens"], block["buckets"]
+                n = block["at"]["counts"].values.to_numpy().astype(float)
                 if (found := block["at"]["found"]).is_valid:
                     n[found.values.field("place").to_numpy()] = found.values.field("n").to_numpy()
                 begins = np.cumsum(sizes) - sizes
@@ -197,9 +195,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
-    found = local.join(known, "words").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("found"))
+    # A word that no other block counts needs no message: its count is the block's own.
+    found = local.join(known, "words").where("n != counts").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("found"))
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.select("block", "doc_ids", "sizes", "tokens", "words").join(found, "block", "left").mapInArrow(score, schema)
+    return blocks.select("block", "doc_ids", "sizes", "tokens", "buckets", "counts").join(found, "block", "left").mapInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
