@@ -147,21 +147,27 @@ class CanonicalCode:
         table[: len(filled)] = filled
         return cls(lengths, codes, table, longest)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The packed bits of ``ids`` and the bit offset of every ``STRIDE``-th one."""
-        if not len(ids):
-            return b"", np.empty(0, np.int64)
+    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
+        """For each document, of ``sizes`` ids (one at least), its packed bits in whole 32-bit words and the
+        bit offset of every ``STRIDE``-th id."""
         width = self.lengths[ids]
         ends = np.cumsum(width)
-        begins = ends - width
+        last = np.cumsum(sizes)
+        bits = np.diff(ends[last - 1], prepend=0)
+        words = -(-bits // 32)
+        first_word = np.cumsum(words) - words
+        local = ends - width - np.repeat(np.cumsum(bits) - bits, sizes)
+        begins = local + np.repeat(32 * first_word, sizes)
         word = begins >> 5
         placed = self.codes[ids] << (64 - (begins & 31) - width).astype(np.uint64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
-        packed = np.zeros(int(ends[-1] >> 5) + 2, np.uint64)
+        packed = np.zeros(int(words.sum()) + 1, np.uint64)
         packed[word[first]] = np.add.reduceat(placed, first)  # bits never overlap
         halves = (packed >> np.uint64(32)).astype(np.uint32)
         halves[1:] |= packed[:-1].astype(np.uint32)
-        return halves.astype(">u4").tobytes(), begins[::STRIDE]
+        data = halves.astype(">u4").tobytes()
+        payloads = [data[4 * a : 4 * (a + n)] for a, n in zip(first_word.tolist(), words.tolist(), strict=True)]
+        return payloads, [local[a:b:STRIDE] for a, b in zip((last - sizes).tolist(), last.tolist(), strict=True)]
 
     def decode(self, payload: bytes, checkpoints: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """All ids of a block whose documents have ``sizes`` ids; the stretches between checkpoints advance together."""
@@ -231,9 +237,10 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = CanonicalCode.of(sent.value)
         for batch in slices(batches, "ids"):
-            ids = [np.frombuffer(x, np.uint32) for x in utf8(batch, "ids")]
-            payloads, checkpoints = zip(*map(code.encode, ids), strict=True)
-            columns = [pa.array(payloads, pa.binary()), pa.array(checkpoints, pa.list_(pa.int64())), pa.array([len(x) for x in ids], pa.int64())]
+            ids = utf8(batch, "ids")
+            sizes = np.array([len(x) // 4 for x in ids])
+            payloads, checkpoints = code.encode(np.frombuffer(b"".join(ids), np.uint32), sizes)
+            columns = [pa.array(payloads, pa.binary()), pa.array(checkpoints, pa.list_(pa.int64())), pa.array(sizes)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tie"), *columns], names=["doc_id", "tie", "payload", "checkpoints", "size"])
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
