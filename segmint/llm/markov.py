@@ -93,7 +93,7 @@ def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
             tokens = np.concatenate(texts)
             counts = np.bincount(tokens[np.repeat(learned, sizes)], minlength=len(number))
             buckets = np.array([zlib.crc32(w) % BUCKETS for w in number], np.int32)
-            row = [batch.column("doc_id").to_pylist(), learned, sizes, tokens.tobytes(), buckets.tobytes(), list(number), counts]
+            row = [batch.column("doc_id").to_pylist(), learned, sizes, pa.compress(tokens, codec="zstd", asbytes=True), buckets.tobytes(), list(number), counts]
             kinds = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
             names = ["doc_ids", "training", "sizes", "tokens", "buckets", "words", "counts"]
             yield pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds, strict=True)], names=names)
@@ -104,7 +104,9 @@ def word_blocks(docs: DataFrame, training: Column) -> DataFrame:
 
 def _block(batch: pa.RecordBatch, row: int) -> dict:
     at = {name: batch.column(name)[row] for name in batch.schema.names}
-    return {"sizes": at["sizes"].values.to_numpy(), "tokens": np.frombuffer(at["tokens"].as_py(), np.int32), "buckets": np.frombuffer(at["buckets"].as_py(), np.int32), "at": at}
+    sizes = at["sizes"].values.to_numpy()
+    tokens = pa.decompress(at["tokens"].as_buffer(), 4 * int(sizes.sum()), codec="zstd", asbytes=True)
+    return {"sizes": sizes, "tokens": np.frombuffer(tokens, np.int32), "buckets": np.frombuffer(at["buckets"].as_py(), np.int32), "at": at}
 
 
 def train(blocks: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed: int = 11) -> HiddenMarkov:
