@@ -3,21 +3,23 @@
 Growth follows the scheme of PLANET (Panda et al., VLDB 2009): the data never leaves the
 executors; the driver holds only the tree and, per pass, the best split of each open node.
 
-1. Each feature is binned once. With at most ``max_bins`` distinct values the candidate
-   thresholds are the midpoints between consecutive values (exact); otherwise they are
-   approximate quantile edges. The bin numbers of a row are packed into one array column and
-   the binned table is checkpointed, so every later pass reads it without its lineage.
-2. A pass routes each row to its node with one nested ``CASE`` over the splits chosen so far,
-   keeps rows of the nodes being evaluated, ``posexplode``s the bins and counts rows and
-   positives per (node, feature, bin) with map-side combining. Cumulative sums over the bins of
-   each (node, feature) give every candidate's Gini gain; one aggregation keeps the best split
-   per node (ties: earlier feature, then lower threshold). Only those rows reach the driver.
-3. Best-first growth with a leaf cap is replayed on the driver over the known splits: the
+1. Each feature's values are cut into at most ``BINS + 1`` bins. Every row is stored once as an array
+   of (bin, value) cells, so every later pass reads it without its lineage.
+2. A pass routes each row to its node with one nested ``CASE`` over the splits chosen so far and
+   counts rows and positives per (node, feature, bin) with map-side combining. Running sums over
+   the bins give the gain of every threshold between two bins.
+3. Bins only narrow the search. Gini gain is convex in the two class counts, so its value at the
+   corners of what a bin could send left bounds every threshold inside the bin. The distinct values
+   of each bin whose bound reaches the best gain so far are then searched one by one, which makes
+   the split exact whatever the number of values.
+4. Missing values (null or NaN) are tried on both sides of each threshold, and against all present
+   values. Where a node saw none, they follow the larger side.
+5. Best-first growth with a leaf cap is replayed on the driver over the known splits: the
    frontier node with the largest weighted impurity decrease is split next, for at most
    ``max_leaves - 1`` splits. Children of chosen splits whose best split is not yet known are
    evaluated in the next pass, and the replay is repeated until it meets no unknown node; that
    takes at most ``max_depth`` passes.
-4. Nodes are numbered like scikit-learn's best-first builder: the root is 0 and the two children
+6. Nodes are numbered like scikit-learn's best-first builder: the root is 0 and the two children
    of the k-th split are ``2k - 1`` (left, ``x <= threshold``) and ``2k`` (right).
 """
 
@@ -41,9 +43,10 @@ from pyspark.sql.types import (
 )
 
 from segmint.functions import nan_to_null
-from segmint.session import checkpoint_root
+from segmint.session import checkpoint_root, work_path
 
-MAX_BINS = 256
+#: Cuts per feature. More cuts leave fewer values to search one by one; the tree stays the same.
+BINS = 256
 
 
 def gini(n: float, p: float) -> float:
@@ -62,23 +65,6 @@ def _gini_col(n: Column, p: Column) -> Column:
 # Binning
 
 
-@dataclass
-class FeatureBins:
-    name: str
-    thresholds: list[float]  # sorted; bin(x) = number of thresholds below x
-    values: list[float] | None  # sorted distinct values when exact, else None
-
-    def split_threshold(self, b: int, b_next: int) -> float:
-        """Threshold separating bins ``<= b`` from bins ``>= b_next``."""
-        if self.values is None:
-            return self.thresholds[b]
-        lo, hi = self.values[b], self.values[b_next]
-        t = (lo + hi) / 2.0
-        if t == hi or math.isinf(t):
-            t = lo
-        return t
-
-
 def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Features as (``f`` index, ``v`` double) rows. Per-feature statistics then need only a few
     aggregate expressions grouped by ``f`` instead of one expression per feature, and the work
@@ -97,71 +83,32 @@ def usable_features(df: DataFrame, features: Sequence[str]) -> tuple[list[str],
     return good, bad
 
 
-def feature_profile(df: DataFrame, features: Sequence[str]) -> dict[int, tuple[int, int]]:
-    """Per feature index: (rows with a null or NaN value, approximate distinct values), one pass."""
-    v = F.col("v")
-    rows = (
-        long_values(df, features)
-        .groupBy("f")
-        .agg(F.count_if(v.isNull() | F.isnan(v)).alias("bad"), F.approx_count_distinct("v").alias("d"))
-        .collect()
-    )
-    return {r["f"]: (r["bad"], r["d"]) for r in rows}
-
-
-def compute_bins(
-    df: DataFrame, features: Sequence[str], max_bins: int = MAX_BINS, distinct: dict[int, int] | None = None
-) -> list[FeatureBins]:
-    """Candidate thresholds per feature: exact midpoints for features with few distinct values,
-    approximate quantile edges otherwise. Returns only what the driver needs (at most
-    ``max_bins`` numbers per feature). ``distinct`` may pass approximate distinct counts already
-    known per feature index."""
-    long = long_values(df, features)
-    if distinct is None:
-        approx = long.groupBy("f").agg(F.approx_count_distinct("v").alias("d")).collect()
-        distinct = {r["f"]: r["d"] for r in approx}
-    few = sorted(f for f, d in distinct.items() if d <= 2 * max_bins)
-    many = sorted(set(distinct) - set(few))
-    values: dict[int, list[float]] = {}
-    if few:
-        pairs = long.where(F.col("f").isin(few)).distinct()
-        per_f = pairs.groupBy("f").agg(F.count(F.lit(1)).alias("n"), F.collect_list("v").alias("vs"))
-        for r in per_f.collect():
-            if r["n"] <= max_bins:
-                values[r["f"]] = r["vs"]
-            else:
-                many.append(r["f"])
-    edges: dict[int, list[float]] = {}
-    if many:
-        probs = [k / max_bins for k in range(1, max_bins)]
-        q = long.where(F.col("f").isin(many)).groupBy("f").agg(F.percentile_approx("v", probs, 10_000).alias("q"))
-        for r in q.collect():
-            edges[r["f"]] = sorted(set(r["q"]))
-    out = []
-    for i, f in enumerate(features):
-        if i in values:
-            v = sorted(values[i])
-            mids = [(a + b) / 2.0 for a, b in zip(v, v[1:])]
-            out.append(FeatureBins(f, mids, v))
-        else:
-            e = edges.get(i, [])
-            out.append(FeatureBins(f, e[:-1] if len(e) > 1 else [], None))
-    return out
-
-
-def binned_table(df: DataFrame, label: str, bins: Sequence[FeatureBins]) -> DataFrame:
-    """``label`` and ``bins`` (array of bin numbers, one per feature). Bin of x = number of
-    thresholds strictly below x, found by binary search (``Bucketizer``) inside the JVM."""
-    inputs, outputs, splits = [], [], []
-    for i, fb in enumerate(bins):
-        inputs.append(f"_x{i}")
-        outputs.append(f"_bin{i}")
-        # x <= t  <=>  x < nextafter(t, +inf): bucket k holds values in (t_k, t_k+1].
-        inner = [math.nextafter(t, math.inf) for t in fb.thresholds]
-        splits.append([-math.inf, *inner, math.inf])
-    prepared = df.select(F.col(label).cast("int").alias(label), *[F.col(fb.name).cast("double").alias(f"_x{i}") for i, fb in enumerate(bins)])
-    bucketed = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs).transform(prepared)
-    return bucketed.select(label, F.array(*[F.col(o).cast("int") for o in outputs]).alias("bins"))
+def bin_edges(df: DataFrame, features: Sequence[str], bins: int = BINS) -> dict[str, list[float]]:
+    """Upper edges of each feature's bins: quantiles of its distinct values, so a feature with fewer
+    than ``bins`` values has one bin for each. Features that cannot split (fewer than two distinct
+    values, a missing value counting as one) are left out."""
+    values = long_values(df, features).select("f", nan_to_null(F.col("v")).alias("v")).distinct()
+    cuts = F.percentile_approx("v", [k / bins for k in range(1, bins)], 10 * bins)
+    found = values.groupBy("f").agg(F.count(F.lit(1)).alias("n"), cuts.alias("cuts")).where("n > 1").collect()
+    return {features[r["f"]]: sorted(set(r["cuts"])) for r in sorted(found)}
+
+
+def cell_table(df: DataFrame, label: str, edges: dict[str, list[float]]) -> DataFrame:
+    """``label`` and ``cells``: per feature the bin ``b`` (number of edges below the value, found by
+    binary search) and the value ``v``; both null where the value is missing."""
+    splits = []
+    for cuts in edges.values():
+        # x <= edge  <=>  x < nextafter(edge, +inf)
+        above = [math.nextafter(t, math.inf) for t in cuts]
+        splits.append([-math.inf, *[t for t in above if t < math.inf], math.inf])
+    # A single bin would be refused; a cut at 0 changes no result.
+    splits = [x if len(x) > 2 else [-math.inf, 0.0, math.inf] for x in splits]
+    inputs, outputs = [f"_x{i}" for i in range(len(edges))], [f"_bin{i}" for i in range(len(edges))]
+    values = [nan_to_null(F.col(f"`{c}`").cast("double")).alias(x) for c, x in zip(edges, inputs)]
+    prepared = df.select(F.col(label).cast("int").alias(label), *values)
+    binned = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs, handleInvalid="keep").transform(prepared)
+    cells = [F.struct(F.when(F.col(x).isNotNull(), F.col(b).cast("int")).alias("b"), F.col(x).alias("v")) for x, b in zip(inputs, outputs)]
+    return binned.select(label, F.array(*cells).alias("cells"))
 
 
 # --------------------------------------------------------------------------------------------
@@ -173,7 +120,7 @@ class NodeStats:
     n: int
     p: int
     depth: int
-    split: tuple | None = None  # (feature index, bin, next bin, n_left, p_left, gain)
+    split: tuple | None = None  # (feature index, threshold, missing left, n_left, p_left, gain)
     evaluated: bool = True
 
     @property
@@ -193,7 +140,8 @@ class TreeModel:
     samples: list[int]
     positives: list[int]
     depth: list[int]
-    excluded: list[str] = field(default_factory=list)
+    missing_left: list[bool | None]  # side that null and NaN take
+    excluded: list[str] = field(default_factory=list)  # features that hold a single value
 
     @property
     def node_count(self) -> int:
@@ -236,6 +184,7 @@ class TreeModel:
             StructField("feature", StringType(), True),
             StructField("feature_index", IntegerType(), True),
             StructField("threshold", DoubleType(), True),
+            StructField("missing_left", BooleanType(), True),
             StructField("impurity", DoubleType(), False),
             StructField("samples", LongType(), False),
             StructField("positives", LongType(), False),
@@ -257,6 +206,7 @@ class TreeModel:
                     self.features[f] if f is not None else None,
                     f,
                     self.threshold[i],
+                    self.missing_left[i],
                     self.impurity(i),
                     self.samples[i],
                     self.positives[i],
@@ -289,23 +239,20 @@ class TreeModel:
             samples=[r["samples"] for r in rows],
             positives=[r["positives"] for r in rows],
             depth=[r["depth"] for r in rows],
+            missing_left=[r["missing_left"] for r in rows],
         )
 
     # -- scoring expressions -----------------------------------------------------------------
 
     def leaf_expr(self) -> Column:
-        """Node id of the leaf a row reaches, from the raw feature values; null when the row must
-        test a feature whose value is missing."""
+        """Node id of the leaf a row reaches, from the raw feature values. Every row reaches one."""
 
         def build(node: int) -> Column:
             if self.is_leaf(node):
                 return F.lit(node)
-            x = nan_to_null(F.col(self.features[self.feature[node]]).cast("double"))
-            return (
-                F.when(x.isNull(), F.lit(None).cast("int"))
-                .when(x <= F.lit(self.threshold[node]), build(self.left[node]))
-                .otherwise(build(self.right[node]))
-            )
+            x = nan_to_null(F.col(f"`{self.features[self.feature[node]]}`").cast("double"))
+            left = _goes_left(x, self.threshold[node], self.missing_left[node])
+            return F.when(left, build(self.left[node])).otherwise(build(self.right[node]))
 
         return build(0)
 
@@ -320,43 +267,98 @@ class TreeModel:
 # Growth
 
 
-def _route_expr(splits: dict[int, tuple[int, int]]) -> Column:
-    """Heap id (root 1, children 2h and 2h+1) of the node a binned row reaches."""
+def _goes_left(x: Column, threshold: float, missing_left: bool) -> Column:
+    return F.coalesce(x <= F.lit(threshold), F.lit(missing_left))
+
+
+def _route_expr(splits: dict[int, tuple]) -> Column:
+    """Heap id (root 1, children 2h and 2h+1) of the node a stored row reaches."""
 
     def build(h: int) -> Column:
         if h not in splits:
             return F.lit(h).cast("long")
-        f, b = splits[h]
-        return F.when(F.col("bins")[f] <= F.lit(b), build(2 * h)).otherwise(build(2 * h + 1))
+        f, threshold, missing_left = splits[h][:3]
+        left = _goes_left(F.col("cells")[f]["v"], threshold, missing_left)
+        return F.when(left, build(2 * h)).otherwise(build(2 * h + 1))
 
     return build(1)
 
 
-def best_splits(binned: DataFrame, label: str, splits: dict[int, tuple[int, int]], nodes: Sequence[int]) -> DataFrame:
-    """One pass: the best split (and the totals) of each node in ``nodes``."""
-    routed = binned.select(_route_expr(splits).alias("node"), label, "bins").where(F.col("node").isin(list(nodes)))
-    cells = routed.select("node", label, F.posexplode("bins").alias("f", "b"))
-    stats = cells.groupBy("node", "f", "b").agg(F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("p"))
-    by_bin = Window.partitionBy("node", "f").orderBy("b")
-    upto = by_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("node", "f")
-    s = (
-        stats.withColumn("nl", F.sum("n").over(upto))
-        .withColumn("pl", F.sum("p").over(upto))
-        .withColumn("N", F.sum("n").over(whole))
-        .withColumn("P", F.sum("p").over(whole))
-        .withColumn("b_next", F.lead("b").over(by_bin))
+def _gain(nl: Column, pl: Column) -> Column:
+    """Gini gain of sending ``nl`` of a node's ``rows`` left, ``pl`` of its ``positives`` among them; null if a side is empty. Rounded, so that equal splits tie."""
+    N, P = F.col("rows"), F.col("positives")
+    sides = nl / N * _gini_col(nl, pl) + (N - nl) / N * _gini_col(N - nl, P - pl)
+    return F.round(_gini_col(N, P) - sides, 12)
+
+
+def _candidates(rows: DataFrame) -> DataFrame:
+    """The better side for missing values at the threshold above each row's values. Rows hold ``nl`` and
+    ``pl`` (counts up to here, missing ones included), the node's ``rows`` and ``positives``, those ``absent``
+    among them, and the values ``hi`` and ``next`` around the threshold."""
+    with_left, with_right = _gain(F.col("nl"), F.col("pl")), _gain(F.col("nl") - F.col("absent"), F.col("pl") - F.col("absent_positives"))
+    left = F.when(F.col("absent") == 0, 2 * F.col("nl") >= F.col("rows")).otherwise(F.coalesce(with_left > with_right, F.lit(False)))
+    middle = (F.col("hi") + F.col("next")) / 2
+    inside = (middle >= F.col("hi")) & (middle < F.col("next"))
+    # Above the last value, only missing values go right.
+    threshold = F.when(F.col("next").isNull(), math.inf).when(inside, middle).otherwise(F.col("hi"))
+    return rows.withColumns({"gain": F.greatest(with_left, with_right), "threshold": threshold, "missing_left": left}).withColumns(
+        {m: F.col(m) - F.when(F.col("missing_left"), 0).otherwise(F.col(k)) for m, k in (("nl", "absent"), ("pl", "absent_positives"))}
     )
-    nl, pl, N, P = F.col("nl"), F.col("pl"), F.col("N"), F.col("P")
-    nr, pr = N - nl, P - pl
-    gain = _gini_col(N.cast("double"), P.cast("double")) - (nl / N) * _gini_col(nl.cast("double"), pl.cast("double")) - (
-        nr / N
-    ) * _gini_col(nr.cast("double"), pr.cast("double"))
-    s = s.withColumn("gain", F.round(gain, 15))
-    candidate = F.col("b_next").isNotNull()
-    order = F.when(candidate, F.struct(F.col("gain"), -F.col("f"), -F.col("b")))
-    best = F.max_by(F.struct("f", "b", "b_next", "nl", "pl", "gain"), order)
-    return s.groupBy("node").agg(F.max("N").alias("N"), F.max("P").alias("P"), best.alias("best"))
+
+
+def best_splits(table: DataFrame, label: str, splits: dict[int, tuple], nodes: Sequence[int]) -> DataFrame:
+    """One pass: the best split (and the totals) of each node in ``nodes``. Ties go to the earlier
+    feature, then to the lower threshold."""
+    spark = table.sparkSession
+    routed = table.select(_route_expr(splits).alias("node"), label, "cells").where(F.col("node").isin(list(nodes)))
+    cells = routed.select("node", label, F.posexplode("cells").alias("f", "cell")).select("node", label, "f", "cell.b", "cell.v")
+    counts = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("p")]
+    stats = cells.groupBy("node", "f", "b").agg(*counts, F.min("v").alias("lo"), F.max("v").alias("hi"))
+
+    # At most BINS + 2 rows for each node and feature; missing values come first.
+    whole = Window.partitionBy("node", "f")
+    by_bin = whole.orderBy(F.asc_nulls_first("b"))
+    upto = by_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    missing = F.col("b").isNull()
+    sums = stats.select(
+        "*",
+        F.sum("n").over(upto).alias("nl"),
+        F.sum("p").over(upto).alias("pl"),
+        F.sum("n").over(whole).alias("rows"),
+        F.sum("p").over(whole).alias("positives"),
+        F.sum(F.when(missing, F.col("n")).otherwise(0)).over(whole).alias("absent"),
+        F.sum(F.when(missing, F.col("p")).otherwise(0)).over(whole).alias("absent_positives"),
+        F.lead("lo").over(by_bin).alias("next"),
+    ).withColumns({"n0": F.col("nl") - F.col("n"), "p0": F.col("pl") - F.col("p")})
+    # What a bin can send left lies between nothing and all of it, class by class.
+    corners = [(F.col("n0") + a, F.col("p0") + b) for a, b in ((0, 0), (F.col("p"), F.col("p")), (F.col("n") - F.col("p"), 0), (F.col("n"), F.col("p")))]
+    bound = F.greatest(*[_gain(n - m, p - q) for n, p in corners for m, q in ((0, 0), (F.col("absent"), F.col("absent_positives")))])
+    edges = _candidates(sums.withColumn("bound", bound)).withColumn("gain", F.when(~missing, F.col("gain")))
+    top = F.coalesce(F.max("gain").over(Window.partitionBy("node")), F.lit(0.0))
+    path = work_path(spark, "tree-bins")
+    edges.withColumn("open", (F.col("lo") < F.col("hi")) & (F.col("bound") >= top)).write.parquet(path)
+    # Read from files, its size in bytes is known: Spark sends the open bins to every task only if they are small.
+    edges = spark.read.parquet(path)
+
+    totals = ["rows", "positives", "absent", "absent_positives"]
+    opened = edges.where("open").select("node", "f", "b", "n0", "p0", *totals)
+    values = cells.join(opened, ["node", "f", "b"]).groupBy("node", "f", "b", "n0", "p0", *totals, "v").agg(*counts)
+    by_value = Window.partitionBy("node", "f", "b").orderBy("v")
+    upto = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = values.select(
+        "node",
+        "f",
+        *totals,
+        (F.col("n0") + F.sum("n").over(upto)).alias("nl"),
+        (F.col("p0") + F.sum("p").over(upto)).alias("pl"),
+        F.col("v").alias("hi"),
+        F.lead("v").over(by_value).alias("next"),
+    ).where(F.col("next").isNotNull())
+
+    found = ["f", "threshold", "missing_left", "nl", "pl", "gain"]
+    every = edges.select("node", "rows", "positives", *found).unionByName(_candidates(inner).select("node", "rows", "positives", *found))
+    order = F.when(F.col("gain").isNotNull(), F.struct(F.col("gain"), -F.col("f"), -F.col("threshold")))
+    return every.groupBy("node").agg(F.max("rows").alias("rows"), F.max("positives").alias("positives"), F.max_by(F.struct(*found), order).alias("best"))
 
 
 def _depth(h: int) -> int:
@@ -413,45 +415,35 @@ def fit_tree(
     label: str = "label",
     max_leaves: int = 80,
     max_depth: int = 14,
-    max_bins: int = MAX_BINS,
+    bins: int = BINS,
 ) -> TreeModel:
     """Fit a binary Gini tree on ``df`` (label 0/1) with at most ``max_leaves`` leaves and depth
-    ``max_depth``, grown best-first. Features holding a null or NaN are left out (listed in
-    ``excluded``), as are features with a single value."""
+    ``max_depth``, grown best-first. Features with a single value cannot split and are listed in
+    ``excluded``. ``bins`` changes the speed, never the tree."""
     if max_leaves < 2:
         raise ValueError("max_leaves must be at least 2")
-    profile = feature_profile(df, features) if features else {}
-    good = [f for i, f in enumerate(features) if profile.get(i, (0, 0))[0] == 0]
-    bad = [f for i, f in enumerate(features) if profile.get(i, (0, 0))[0] > 0]
-    if not good:
-        bins = []
-    else:
-        index = {f: i for i, f in enumerate(features)}
-        bins = compute_bins(df, good, max_bins, {j: profile[index[f]][1] for j, f in enumerate(good) if index[f] in profile})
-    constant = [fb.name for fb in bins if not fb.thresholds]
-    bins = [fb for fb in bins if fb.thresholds]
-    excluded = bad + constant
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    if not bins:
+    edges = bin_edges(df, features, bins) if features else {}
+    excluded = [f for f in features if f not in edges]
+    checkpoint_root(df.sparkSession)
+    if not edges:
         totals = df.agg(F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("p")).collect()[0]
-        return TreeModel([], [-1], [-1], [None], [None], [totals["n"]], [totals["p"] or 0], [0], excluded)
-    binned = binned_table(df, label, bins).checkpoint(eager=True)
+        return TreeModel([], [-1], [-1], [None], [None], [totals["n"]], [totals["p"] or 0], [0], [None], excluded)
+    table = cell_table(df, label, edges).checkpoint(eager=True)
 
     known: dict[int, NodeStats] = {}
-    splits: dict[int, tuple[int, int]] = {}
+    splits: dict[int, tuple] = {}
     to_compute = [1]
     n_root = None
     chosen: list[int] = []
     for _ in range(max_depth + 2):
-        rows = best_splits(binned, label, splits, to_compute).collect()
+        rows = best_splits(table, label, splits, to_compute).collect()
         for r in rows:
             h = r["node"]
             best = r["best"]
             split = None
-            n, p = r["N"], r["P"]
+            n, p = r["rows"], r["positives"]
             if best is not None and n >= 2 and 0 < p < n and _depth(h) < max_depth:
-                split = (best["f"], best["b"], best["b_next"], best["nl"], best["pl"], best["gain"])
+                split = tuple(best)
             known[h] = NodeStats(n, p, _depth(h), split)
         for h in to_compute:
             known.setdefault(h, NodeStats(0, 0, _depth(h), None))
@@ -460,15 +452,14 @@ def fit_tree(
         if n_root == 0:
             raise ValueError("cannot fit a tree on an empty table")
         chosen, unknown = _replay(known, max_leaves, max_depth, n_root)
-        splits = {h: (known[h].split[0], known[h].split[1]) for h in chosen}
+        splits = {h: known[h].split for h in chosen}
         if not unknown:
             break
         to_compute = sorted(unknown)
-    binned.unpersist()
-    return _number_nodes(known, chosen, bins, excluded)
+    return _number_nodes(known, chosen, list(edges), excluded)
 
 
-def _number_nodes(known: dict[int, NodeStats], chosen: list[int], bins: Sequence[FeatureBins], excluded) -> TreeModel:
+def _number_nodes(known: dict[int, NodeStats], chosen: list[int], features: list[str], excluded: list[str]) -> TreeModel:
     ids = {1: 0}
     for k, h in enumerate(chosen, start=1):
         ids[2 * h] = 2 * k - 1
@@ -477,17 +468,16 @@ def _number_nodes(known: dict[int, NodeStats], chosen: list[int], bins: Sequence
     left, right = [-1] * size, [-1] * size
     feature: list[int | None] = [None] * size
     threshold: list[float | None] = [None] * size
+    missing_left: list[bool | None] = [None] * size
     samples, positives, depth = [0] * size, [0] * size, [0] * size
     chosen_set = set(chosen)
     for h, i in ids.items():
         st = known[h]
         samples[i], positives[i], depth[i] = st.n, st.p, st.depth
         if h in chosen_set:
-            f, b, b_next = st.split[0], st.split[1], st.split[2]
             left[i], right[i] = ids[2 * h], ids[2 * h + 1]
-            feature[i] = f
-            threshold[i] = bins[f].split_threshold(b, b_next)
-    return TreeModel([fb.name for fb in bins], left, right, feature, threshold, samples, positives, depth, list(excluded))
+            feature[i], threshold[i], missing_left[i] = st.split[:3]
+    return TreeModel(features, left, right, feature, threshold, samples, positives, depth, missing_left, excluded)
 
 
 # --------------------------------------------------------------------------------------------

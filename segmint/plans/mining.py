@@ -7,6 +7,7 @@ membership are Spark results; rule texts are built from the tree and joined to t
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -123,16 +124,27 @@ def _quote(name: str) -> str:
 def rule_rows(tree: TreeModel) -> list[tuple]:
     """Per leaf: the root-to-leaf path as an SQL predicate. ``sql`` has bare names and thresholds
     with four decimals; ``predicate`` quotes names and keeps full precision, so it selects exactly
-    the rows of the leaf. Repeated features are not merged. An empty path is ``TRUE``."""
+    the rows of the leaf. The side that takes missing values says so. Repeated features are not
+    merged. An empty path is ``TRUE``."""
     out = []
     for leaf in tree.leaves():
         terms, exact = [], []
         for node, went_left in tree.path(leaf):
             name = tree.features[tree.feature[node]]
-            t = tree.threshold[node]
+            t, quoted = tree.threshold[node], _quote(name)
             op = "<=" if went_left else ">"
-            terms.append(f"{name} {op} {t:.4f}")
-            exact.append(f"{_quote(name)} {op} CAST('{t!r}' AS DOUBLE)")
+            short, full = f"{name} {op} {t:.4f}", f"{quoted} {op} CAST('{t!r}' AS DOUBLE)"
+            if math.isinf(t) and t > 0:
+                short = f"{name} IS NOT NULL" if went_left else f"{name} IS NULL"
+            elif went_left == tree.missing_left[node]:
+                short = f"({short} OR {name} IS NULL)"
+            # NaN compares as greater than every number.
+            if went_left == tree.missing_left[node]:
+                full = f"({full} OR {quoted} IS NULL OR isnan({quoted}))"
+            elif not went_left:
+                full = f"({full} AND NOT isnan({quoted}))"
+            terms.append(short)
+            exact.append(full)
         out.append((leaf, " AND ".join(terms) or "TRUE", " AND ".join(exact) or "TRUE"))
     return out
 

@@ -55,25 +55,29 @@ def test_leaf_probability_on_threshold_is_kept(spark):
 
 
 def brute_force_tree(X, y, max_leaves, max_depth):
-    """Best-first CART written plainly: returns the leaves as sets of row indices."""
+    """Best-first CART written plainly: returns the leaves as sets of row indices. Missing values
+    (None) are tried on both sides of each threshold and against all present values."""
     n_total = len(y)
 
     def best(idx):
         n, p = len(idx), sum(y[i] for i in idx)
         top = None
         for f in range(len(X[0])):
-            vals = sorted({X[i][f] for i in idx})
-            for a, b in zip(vals, vals[1:]):
-                t = (a + b) / 2
-                left = [i for i in idx if X[i][f] <= t]
-                nl, pl = len(left), sum(y[i] for i in left)
-                g = gini(n, p) - nl / n * gini(nl, pl) - (n - nl) / n * gini(n - nl, p - pl)
-                if top is None or round(g, 12) > round(top[0], 12):
-                    top = (g, f, t)
+            vals = sorted({X[i][f] for i in idx} - {None})
+            missing = {i for i in idx if X[i][f] is None}
+            for t in [(a + b) / 2 for a, b in zip(vals, vals[1:])] + [math.inf]:
+                below = {i for i in idx if X[i][f] is not None and X[i][f] <= t}
+                for left in (below, below | missing):
+                    nl, pl = len(left), sum(y[i] for i in left)
+                    if nl in (0, n):
+                        continue
+                    g = gini(n, p) - nl / n * gini(nl, pl) - (n - nl) / n * gini(n - nl, p - pl)
+                    if top is None or round(g, 12) > round(top[0], 12):
+                        top = (g, left)
         return top
 
     frontier = {1: (list(range(n_total)), 0)}
-    leaves, budget = [], max_leaves - 1
+    budget = max_leaves - 1
     info = {}
     while frontier and budget > 0:
         cands = []
@@ -83,41 +87,68 @@ def brute_force_tree(X, y, max_leaves, max_depth):
                 ok = depth < max_depth and len(idx) >= 2 and 0 < p < len(idx)
                 info[h] = best(idx) if ok else None
             if info[h] is not None:
-                cands.append((len(idx) / n_total * info[h][0], -h, h))
+                cands.append((round(len(idx) / n_total * info[h][0], 12), -h, h))
         if not cands:
             break
         _, _, h = max(cands)
         idx, depth = frontier.pop(h)
-        _, f, t = info[h]
-        frontier[2 * h] = ([i for i in idx if X[i][f] <= t], depth + 1)
-        frontier[2 * h + 1] = ([i for i in idx if X[i][f] > t], depth + 1)
+        left = info[h][1]
+        frontier[2 * h] = ([i for i in idx if i in left], depth + 1)
+        frontier[2 * h + 1] = ([i for i in idx if i not in left], depth + 1)
         budget -= 1
-    leaves = [set(idx) for idx, _ in frontier.values()]
-    return leaves
+    return [set(idx) for idx, _ in frontier.values()]
 
 
-@pytest.mark.parametrize("seed,max_leaves,max_depth", [(1, 6, 14), (2, 12, 3), (3, 80, 14)])
-def test_tree_equals_brute_force_best_first(spark, seed, max_leaves, max_depth):
+def leaves_of(df, tree):
+    got: dict[int, set] = {}
+    for r in score(df, tree, keep=[spec.KEY]).collect():
+        got.setdefault(r["leaf_node"], set()).add(r[spec.KEY])
+    return sorted(map(sorted, got.values()))
+
+
+@pytest.mark.parametrize("seed,max_leaves,max_depth,bins", [(1, 6, 14, 256), (2, 12, 3, 4), (3, 20, 14, 3)])
+def test_tree_equals_brute_force_best_first(spark, seed, max_leaves, max_depth, bins):
     rnd = random.Random(seed)
-    X = [[round(rnd.random(), 1), float(rnd.randint(0, 4)), round(rnd.gauss(0, 1), 1)] for _ in range(160)]
-    y = [int(x[0] + 0.3 * x[1] + rnd.random() > 1.4) for x in X]
+
+    def maybe(x):
+        return None if rnd.random() < 0.15 else x
+
+    X = [[rnd.random(), maybe(float(rnd.randint(0, 4))), maybe(rnd.gauss(0, 1))] for _ in range(160)]
+    y = [int(x[0] + 0.3 * (x[1] or 0) + rnd.random() > 1.2) for x in X]
     rows = [(i, *x, label) for i, (x, label) in enumerate(zip(X, y))]
     df = spark.createDataFrame(rows, f"{spec.KEY} long, a double, b double, c double, label int").repartition(3)
-    tree = fit_tree(df, ["a", "b", "c"], "label", max_leaves=max_leaves, max_depth=max_depth)
+    tree = fit_tree(df, ["a", "b", "c"], "label", max_leaves=max_leaves, max_depth=max_depth, bins=bins)
     assert len(tree.leaves()) <= max_leaves and max(tree.depth) <= max_depth
-    got: dict[int, set] = {}
-    for r in score(df, tree, keep=[spec.KEY]).collect():
-        got.setdefault(r["leaf_node"], set()).add(r[spec.KEY])
-    expected = brute_force_tree(X, y, max_leaves, max_depth)
-    assert sorted(map(sorted, got.values())) == sorted(map(sorted, expected))
+    assert leaves_of(df, tree) == sorted(map(sorted, brute_force_tree(X, y, max_leaves, max_depth)))
+
+
+def test_root_threshold_is_exact_among_thousands_of_values(spark):
+    df = spark.range(20_000).selectExpr(f"id AS {spec.KEY}", "id * 0.37D AS x", "CAST(id > 12344 AS INT) AS label")
+    tree = fit_tree(df, ["x"], "label")
+    assert tree.node_count == 3 and tree.samples == [20_000, 12_345, 7_655]
+
+
+def test_sparse_and_missing_features_split(spark):
+    # x is zero but for 7 of 2,000 rows; gap is missing exactly where y is 1 and constant elsewhere.
+    df = spark.range(2_000).selectExpr(f"id AS {spec.KEY}", "IF(id < 7, id + 1D, 0D) AS x", "CAST(id < 7 AS INT) AS label",
+                                       "IF(id < 7, NULL, 5D) AS gap")
+    tree = fit_tree(df, ["x"], "label")
+    assert tree.threshold[0] == 0.5 and tree.samples == [2_000, 1_993, 7]
+    tree = fit_tree(df, ["gap"], "label")
+    assert tree.threshold[0] == math.inf and tree.samples == [2_000, 1_993, 7]
+    assert [sql for _, sql, _ in rule_rows(tree)] == ["gap IS NOT NULL", "gap IS NULL"]
 
 
 def test_each_rule_selects_exactly_its_leaf(spark):
     rnd = random.Random(5)
-    rows = [(i, rnd.random(), float(rnd.randint(0, 3)), int(rnd.random() < 0.4)) for i in range(300)]
-    df = spark.createDataFrame(rows, f"{spec.KEY} long, a double, b double, label int")
-    tree = fit_tree(df, ["a", "b"], "label", max_leaves=8)
+    odd = [None, float("nan")]
+    rows = [(i, rnd.choice([rnd.random(), rnd.random(), *odd]), float(rnd.randint(0, 3)), int(rnd.random() < 0.4)) for i in range(300)]
+    schema = f"{spec.KEY} long, a double, b double, label int"
+    tree = fit_tree(spark.createDataFrame(rows, schema), ["a", "b"], "label", max_leaves=8)
+    # Missing where training saw none: they still reach one leaf.
+    df = spark.createDataFrame(rows + [(300 + i, 0.5, b, 0) for i, b in enumerate(odd)], schema)
     leaf_of = {r[spec.KEY]: r["leaf_node"] for r in score(df, tree, keep=[spec.KEY]).collect()}
+    assert None not in leaf_of.values()
     rules = [{"rank": i, "leaf_node": leaf, "predicate": pred, "mean_prob": 0.0} for i, (leaf, _, pred) in enumerate(rule_rows(tree), 1)]
     selected = {r[spec.KEY]: r["leaf_node"] for r in rule_membership(df, rules).collect()}
     assert selected == leaf_of
