@@ -330,19 +330,20 @@ def best_splits(table: DataFrame, label: str, splits: dict[int, tuple], nodes: S
         F.sum(F.when(missing, F.col("p")).otherwise(0)).over(whole).alias("absent_positives"),
         F.lead("lo").over(by_bin).alias("next"),
     ).withColumns({"n0": F.col("nl") - F.col("n"), "p0": F.col("pl") - F.col("p")})
-    # What a bin can send left lies between nothing and all of it, class by class.
-    corners = [(F.col("n0") + a, F.col("p0") + b) for a, b in ((0, 0), (F.col("p"), F.col("p")), (F.col("n") - F.col("p"), 0), (F.col("n"), F.col("p")))]
+    # What a bin can send left lies between nothing and all of it, class by class. Those two corners
+    # are thresholds between bins already; the others send one class only.
+    corners = [(F.col("n0") + F.col("p"), F.col("pl")), (F.col("nl") - F.col("p"), F.col("p0"))]
     bound = F.greatest(*[_gain(n - m, p - q) for n, p in corners for m, q in ((0, 0), (F.col("absent"), F.col("absent_positives")))])
     edges = _candidates(sums.withColumn("bound", bound)).withColumn("gain", F.when(~missing, F.col("gain")))
     top = F.coalesce(F.max("gain").over(Window.partitionBy("node")), F.lit(0.0))
     path = work_path(spark, "tree-bins")
     edges.withColumn("open", (F.col("lo") < F.col("hi")) & (F.col("bound") >= top)).write.parquet(path)
-    # Read from files, its size in bytes is known: Spark sends the open bins to every task only if they are small.
     edges = spark.read.parquet(path)
 
     totals = ["rows", "positives", "absent", "absent_positives"]
     opened = edges.where("open").select("node", "f", "b", "n0", "p0", *totals)
-    values = cells.join(opened, ["node", "f", "b"]).groupBy("node", "f", "b", "n0", "p0", *totals, "v").agg(*counts)
+    # The open bins may go to every task: nodes x features x bins bound them, not the number of rows.
+    values = cells.join(F.broadcast(opened), ["node", "f", "b"]).groupBy("node", "f", "b", "n0", "p0", *totals, "v").agg(*counts)
     by_value = Window.partitionBy("node", "f", "b").orderBy("v")
     upto = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     inner = values.select(
