@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from segmint.functions import indicator_suffix
 from segmint.operators.cumulative import ordered_prefix_sums
 
-# A vocabulary larger than this per column is refused rather than exploding the schema.
-MAX_CATEGORIES = 2_000
-
 
 def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sorted distinct values of each column, with indicator column names, from one scan.
@@ -50,16 +47,11 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out.select("column_name", F.col("position").cast("int"), "value", "ordinal", "output_name")
 
 
-def collect_vocabulary(vocabulary: DataFrame, max_categories: int = MAX_CATEGORIES) -> dict[str, list[tuple]]:
+def collect_vocabulary(vocabulary: DataFrame) -> dict[str, list[tuple]]:
     """Bring a vocabulary to the driver as ``{column: [(value, output_name), ...]}`` in order.
 
-    The vocabulary has one row per distinct category, so it is small; a column with more than
-    ``max_categories`` values is an error (it would add that many columns to every row).
+    Each value becomes a column of the encoded table, so what the driver holds is that table's schema.
     """
-    sizes = vocabulary.groupBy("column_name").count().where(F.col("count") > max_categories).collect()
-    if sizes:
-        listed = ", ".join(f"{r['column_name']} ({r['count']})" for r in sizes)
-        raise ValueError(f"vocabulary too large for one-hot encoding: {listed}; limit {max_categories}")
     rows = vocabulary.orderBy("position", "ordinal").collect()
     out: dict[str, list[tuple]] = {}
     for r in rows:

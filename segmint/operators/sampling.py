@@ -6,8 +6,8 @@ with their multiplicity; each distinct row owns a contiguous range of positions
 numbering of all negatives. Draw ``i`` takes position ``hash(seed, i) mod n0``.
 
 Nothing gathers all rows of a group in one task: distinct rows are numbered inside hash buckets
-of the whole row (a key with many different rows spreads over buckets, a group of copies is one
-row), bucket sizes give bucket offsets, and positions are matched to draws through fixed-size
+of the whole row, as many as the class size asks for (a key with many different rows spreads over
+buckets, a group of copies is one row), bucket sizes give bucket offsets, and positions are matched to draws through fixed-size
 blocks of the numbering, so every join key covers at most ``block`` positions.
 """
 
@@ -20,7 +20,7 @@ from segmint import spec
 from segmint.functions import seeded_hash
 from segmint.operators.rows import union_classes
 
-BUCKETS = 256
+BUCKET_ROWS = 1 << 13
 BLOCK = 16
 
 
@@ -32,7 +32,7 @@ def balance_classes(
     df: DataFrame,
     label: str = "label",
     seed: int = spec.SEED,
-    buckets: int = BUCKETS,
+    bucket_rows: int = BUCKET_ROWS,
     block: int = BLOCK,
 ) -> DataFrame:
     """Every label-1 row once (``draw`` null) plus exactly n1 label-0 rows drawn uniformly with
@@ -49,7 +49,7 @@ def balance_classes(
     negatives = df.where(F.col(label) == 0)
     distinct = negatives.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     distinct = distinct.withColumn("_h", seeded_hash(seed, *cols)).withColumn(
-        "_b", F.pmod(F.col("_h"), F.lit(buckets))
+        "_b", F.pmod(F.col("_h"), F.lit(n0 // bucket_rows + 1))
     )
     within = Window.partitionBy("_b").orderBy("_h", spec.KEY).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     distinct = distinct.withColumn("_end_in_bucket", F.sum("_m").over(within))
@@ -58,8 +58,8 @@ def balance_classes(
         "_offset",
         F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("_b", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    # One row per bucket: bounded by ``buckets``, so shipping it to every task is safe.
-    placed = distinct.join(F.broadcast(offsets), "_b").withColumns(
+    # The rows are partitioned by bucket already, so this join moves only the offsets.
+    placed = distinct.join(offsets, "_b").withColumns(
         {
             "_start": F.col("_offset") + F.col("_end_in_bucket") - F.col("_m"),
             "_end": F.col("_offset") + F.col("_end_in_bucket"),

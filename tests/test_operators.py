@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segmint import spec
 from segmint.operators.columns import period_averages
 from segmint.operators.cumulative import ordered_prefix_sums
-from segmint.operators.encode import category_vocabulary, one_hot
+from segmint.operators.encode import category_vocabulary, collect_vocabulary, one_hot
 from segmint.operators.fill import (
     absolute_span,
     cap_unlimited,
@@ -165,3 +165,9 @@ def test_ordered_prefix_sums_across_partitions(spark, partitions):
             running += n
             nxt = mine[i + 1][0] if i + 1 < len(mine) else None
             assert got[(g, v)] == (running, total, nxt)
+
+
+def test_vocabulary_holds_thousands_of_values(spark):
+    df = spark.range(2_500).selectExpr("CAST(id AS STRING) AS c")
+    found = collect_vocabulary(category_vocabulary(df, ["c"]))
+    assert [value for value, _ in found["c"]] == sorted(map(str, range(2_500)))

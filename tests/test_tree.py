@@ -202,6 +202,12 @@ def test_balance_does_not_depend_on_partitioning(spark):
     assert a == b and len(a) == 120
 
 
+def test_balance_draws_across_buckets(spark):
+    out = balance_classes(_labels(spark, 900, 700), bucket_rows=50).where("label = 0").collect()
+    assert sorted(r["draw"] for r in out) == list(range(1, 701))
+    assert 400 < len({r[spec.KEY] for r in out}) < 560  # 900 * (1 - exp(-7/9)) = 487 expected
+
+
 def test_balance_rejects_an_empty_class(spark):
     with pytest.raises(ValueError):
         balance_classes(_labels(spark, 5, 0))
