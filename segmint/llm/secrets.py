@@ -74,7 +74,8 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], st
     own = np.arange(len(layer.text))
     first, last = (own, own + 1) if layer.begins is None else (layer.begins, layer.ends)
     for m in pattern.finditer(layer.text):
-        new = decode(m)
+        if (new := decode(m)) == m[0]:
+            continue
         text += [layer.text[at : m.start()], new]
         begins += [first[at : m.start()], np.full(len(new), first[m.start()])]
         ends += [last[at : m.start()], np.full(len(new), last[m.end() - 1])]
@@ -153,13 +154,13 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 def scan_layers(text: str) -> tuple[list[Span], list[Span]]:
     """Plain findings, and those that only decoding shows, each as sorted spans of ``text``."""
     plain = scan(text)
-    found, seen = set(), {hash(text)}
+    found, seen = set(), {hash((text, 0, len(text)))}
     waiting = [unwrap(Layer(text))]
     while waiting:
         layer = next(waiting[-1], None)
         if layer is None:
             waiting.pop()
-        elif (key := hash(layer.text)) not in seen:  # a layer that comes back holds nothing new
+        elif (key := hash((layer.text, *layer.origin(0, len(layer.text))))) not in seen:  # the same text from the same place holds nothing new
             seen.add(key)
             for start, kind, end in scan(layer.text):
                 begin, stop = layer.origin(start, end)

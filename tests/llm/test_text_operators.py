@@ -197,6 +197,12 @@ def test_secrets_below_encodings(hidden):
     assert (start, secrets.KINDS[kind]) == (2, "assign") and 2 < end <= 2 + len(hidden)
 
 
+def test_every_copy_of_an_encoded_secret_is_found():
+    once = base64.b64encode(urllib.parse.quote(SECRET).encode()).decode()
+    plain, below = secrets.scan_layers(f"{once} and {once}\n{once}")
+    assert not plain and [start for start, _, _ in below] == [0, len(once) + 5, 2 * len(once) + 6]
+
+
 def test_secrets_in_rows(spark, docs, none):
     assert all(not r.secrets for r in secrets.find_secrets(docs).collect())
     assert secrets.find_secrets(none).count() == 0
