@@ -32,7 +32,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = (b"passw", b"secret", b"token", b"api")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_CHARACTER = re.compile(r"\\u\{?([0-9A-Fa-f]{4,6})\}?|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+_CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Unpacked data is scanned in parts of so many bytes, each with the end of the part before it.
 PART, OVERLAP = 8 << 20, 1 << 12
@@ -85,7 +85,7 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], st
 
 
 def _character(m: re.Match) -> str:
-    code = int(m[4]) if m[4] else int(m[1] or m[2] or m[3], 16)
+    code = int(m[5]) if m[5] else int(m[1] or m[2] or m[3] or m[4], 16)
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else m[0]
 
 

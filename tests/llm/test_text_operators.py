@@ -203,6 +203,12 @@ def test_every_copy_of_an_encoded_secret_is_found():
     assert not plain and [start for start, _, _ in below] == [0, len(once) + 5, 2 * len(once) + 6]
 
 
+@pytest.mark.parametrize("sign", ["\\u003d", "\\u{3d}", "\\u{00003d}", "\\x3d", "&#x3d;", "&#61;"])
+def test_escapes_end_before_hex_digits_that_follow(sign):
+    text = f"token{sign}a1b2c3d4e5"  # a made-up credential
+    assert secrets.scan_layers(text) == ([], [(0, 0, len(text))])
+
+
 def test_secrets_in_rows(spark, docs, none):
     assert all(not r.secrets for r in secrets.find_secrets(docs).collect())
     assert secrets.find_secrets(none).count() == 0
