@@ -8,7 +8,6 @@ original text it came from, so all findings are spans of the original.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import lzma
@@ -33,7 +32,19 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = (b"passw", b"secret", b"token", b"api")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of digits, with the lines before and after it that hold its other parts if it is wrapped.
+_BASE64 = re.compile(
+    r"""(?:(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{1,15}+\r?\n[ \t]*)?[A-Za-z0-9+/_-]{16,}+"""
+    r"""(?:\r?\n[ \t]*[A-Za-z0-9+/_-]++(?=[="'`)\],;<]|[ \t]*\r?$))*+={0,2}""",
+    re.M,
+)
+_DIGIT = np.array([chr(b).isalnum() and b < 128 or chr(b) in "+/_-" for b in range(256)])
+#: Stretches of UTF-8 without control characters that are long enough for the shortest secret, such as ``token=abcdef``.
+_READABLE = re.compile(
+    rb"(?:[\x09-\x0d\x20-\x7e]|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xed[\x80-\x9f][\x80-\xbf]"
+    rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2}){12,}+"
+)
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 #: Unpacked data is scanned in parts of so many bytes, each with the end of the part before it.
 PART, OVERLAP = 8 << 20, 1 << 12
 #: One letter for each class of byte, to look for long runs before any pattern runs.
@@ -89,7 +100,7 @@ def _character(m: re.Match) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else m[0]
 
 
-def _unpacked(data: bytes) -> Iterator[bytes]:
+def _unpacked(data: bytes | memoryview) -> Iterator[bytes]:
     """The content of gzip, zlib, bzip2 or xz data in parts, so that memory stays bounded however much it holds."""
     opener = (
         (lambda: zlib.decompressobj(47)) if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0
@@ -112,33 +123,28 @@ def _unpacked(data: bytes) -> Iterator[bytes]:
         return
 
 
-def _readable(data: bytes) -> str | None:
-    """Data as text if it is UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
-
-
 def _from_base64(layer: Layer) -> Iterator[Layer]:
+    """What the runs of base64 hold. Other characters of the alphabet may stand before or after the encoded
+    part, so each run is decoded from its first four digits on, and whatever is readable or packed counts."""
     for m in _BASE64.finditer(layer.text):
-        digits = m[0].rstrip("=").translate({45: 43, 95: 47})
-        digits = digits[: len(digits) - (len(digits) % 4 == 1)]
-        try:
-            data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-        except binascii.Error:
-            continue
-        if (text := _readable(data)) is not None:
-            # Byte i comes from the digits that hold its first and last bit.
-            byte = np.cumsum([0, *(len(c.encode()) for c in text)])
-            first, last = byte[:-1] * 8 // 6 + m.start(), (byte[1:] * 8 - 1) // 6 + m.start()
-            origin = (first, last + 1) if layer.begins is None else (layer.begins[first], layer.ends[last])
-            yield Layer(text, *origin)
-        begin, end = layer.origin(*m.span())
-        for part in _unpacked(data):
-            text = part.decode("utf-8", "replace")
-            yield Layer(text, np.full(len(text), begin), np.full(len(text), end))
+        run = np.frombuffer(m[0].encode(), np.uint8)
+        places = np.flatnonzero(_DIGIT[run])
+        digits = run[places].tobytes().translate(bytes.maketrans(b"-_", b"+/"))
+        places += m.start()
+        for skipped in range(4):
+            part = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
+            data = binascii.a2b_base64(part + b"=" * (-len(part) % 4))
+            for r in _READABLE.finditer(data):
+                text = r[0].decode()
+                # Byte i comes from the digits that hold its first and last bit.
+                byte = r.start() + (np.arange(len(text) + 1) if text.isascii() else np.cumsum([0, *(len(c.encode()) for c in text)]))
+                first, last = places[byte[:-1] * 8 // 6 + skipped], places[(byte[1:] * 8 - 1) // 6 + skipped]
+                yield Layer(text, *((first, last + 1) if layer.begins is None else (layer.begins[first], layer.ends[last])))
+            for packed in _PACKED.finditer(data):
+                begin, end = layer.origin(int(places[packed.start() * 8 // 6 + skipped]), m.end())
+                for unpacked in _unpacked(memoryview(data)[packed.start() :]):
+                    text = unpacked.decode("utf-8", "replace")
+                    yield Layer(text, np.full(len(text), begin), np.full(len(text), end))
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:

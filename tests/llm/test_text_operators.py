@@ -209,6 +209,29 @@ def test_escapes_end_before_hex_digits_that_follow(sign):
     assert secrets.scan_layers(text) == ([], [(0, 0, len(text))])
 
 
+@pytest.mark.parametrize("before", ["key-", "https://h.io/cb/", "a/b_", "x"])
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_base64_behind_other_characters_of_its_alphabet(before, pack):
+    hidden = base64.b64encode(pack(SECRET.encode())).decode()
+    plain, below = secrets.scan_layers(f"{before}{hidden} .")
+    assert not plain and len(below) == 1
+    assert len(before) <= below[0][0] < below[0][2] <= len(before + hidden)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\n    "])
+def test_wrapped_base64(pack, line_end):
+    lines = " ".join(f"{i * i:x}" for i in range(40, 140))
+    for shift in range(0, 60, 7):  # the made-up credential crosses a line break at some of them
+        data = pack(f"{lines[: 30 + shift]} {SECRET} {lines}".encode())
+        hidden = base64.encodebytes(data).decode().strip().replace("\n", line_end)
+        plain, below = secrets.scan_layers(f"data:\n{hidden}\nThe end.")
+        assert not plain and len(below) == 1
+        if pack is bytes:
+            digits = "".join(f"data:\n{hidden}"[below[0][0] : below[0][2]].split())
+            assert 28 <= len(digits) <= 30  # of the 21 characters up to the closing quote
+
+
 def test_secrets_in_rows(spark, docs, none):
     assert all(not r.secrets for r in secrets.find_secrets(docs).collect())
     assert secrets.find_secrets(none).count() == 0
