@@ -2,12 +2,14 @@
 
 A text is cut into sentences; each is normalised and looked up among known licence sentences. The
 identifiers found, in their order, are then matched against rules: a licence is a fixed sequence of
-sentences. Longer and more specific rules come first.
+sentences. Longer and more specific rules come first. Licences that a text only names, and full texts with
+their title, are found by ``licence_names``.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from segmint.llm.common import documents, extended, slices, utf8
+from segmint.llm.licence_names import full_texts, named
 
 #: Known licence sentences by identifier. ``*`` stands for any words, such as a holder's name.
 SENTENCES = {
@@ -37,6 +40,9 @@ SENTENCES = {
     "mpl-2-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by-nc-4": "Licensed under CC BY-NC 4.0",
     "cc-by-4": "Licensed under CC BY 4.0",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "bsl-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the Software) to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
 
@@ -57,6 +63,9 @@ RULES = (
     ("MPL-2.0", ("mpl-2-header",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("bsl-grant",)),
     ("Unlicense", ("unlicense",)),
 )
 INCOMPLETE = "incomplete"
@@ -110,11 +119,25 @@ class LicenceRules:
             i += taken
         return found
 
+    def signs(self, text: str) -> list[tuple[str, int, int]]:
+        """Known sentences and named licences in order. Of those that overlap, a full text comes before the
+        sentences in it, and a sentence before the name in it."""
+        whole = sorted(full_texts(text), key=lambda x: x[1])
+        taken: list[tuple[str, int, int]] = []
+        for group in (whole, self.sentences(text), named(text)):
+            before = sorted((a, b) for _, a, b in taken)
+            starts = [a for a, _ in before]
+            for name, start, end in group:
+                i = bisect_left(starts, end)
+                if not i or before[i - 1][1] <= start:
+                    taken.append((name, start, end))
+        return sorted(taken, key=lambda x: x[1:])
+
     def licences(self, found: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-        """Licences of a sequence of known sentences. A sentence that completes no rule is ``incomplete``."""
+        """Licences of a sequence of known sentences and names. A sentence that completes no rule is ``incomplete``."""
         out, i, names = [], 0, tuple(name for name, _, _ in found)
         while i < len(found):
-            name, n = next(((k, len(rule)) for k, rule in RULES if names[i : i + len(rule)] == rule), (INCOMPLETE, 1))
+            name, n = next(((k, len(rule)) for k, rule in RULES if names[i : i + len(rule)] == rule), (INCOMPLETE if names[i] in SENTENCES else names[i], 1))
             out.append((name, found[i][1], found[i + n - 1][2]))
             i += n
         return out
@@ -129,7 +152,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rules = LicenceRules()
         for batch in slices(batches):
-            rows = [[dict(zip(("name", "start", "end"), x, strict=True)) for x in rules.licences(rules.sentences(t.decode()))] for t in utf8(batch)]
+            rows = [[dict(zip(("name", "start", "end"), x, strict=True)) for x in rules.licences(rules.signs(t.decode()))] for t in utf8(batch)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], names=[*batch.schema.names, "licences"])
 
     item = StructType([StructField("name", StringType()), StructField("start", LongType()), StructField("end", LongType())])

@@ -252,6 +252,27 @@ def test_licence_sentences_and_rules(docs, none):
     assert licences.find_licences(none).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("This project is licensed under the MIT License - see the LICENSE file.", ["MIT"]),
+        ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause\n", ["GPL-2.0-only", "BSD-3-Clause"]),
+        ("it under the terms of the GNU General Public License version 2 as\n * published by the Free Software Foundation.", ["GPL-2.0-only"]),
+        ("modify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
+        ("Distributed under the AGPLv3.", ["AGPL-3.0-only"]),
+        ("Dual-licensed under either of the Apache License, Version 2.0 or the MIT license.", ["Apache-2.0", "MIT"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Texts are available under CC BY-SA 3.0; data is released under CC0 1.0.", ["CC-BY-SA-3.0", "CC0-1.0"]),
+        ("Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\nTERMS AND CONDITIONS", ["Apache-2.0"]),
+        ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0-only"]),
+        ("The driver was licensed under age limits; goods are provided by mittens.", []),
+    ],
+)
+def test_named_licences(text, expected):
+    rules = licences.LicenceRules()
+    assert [name for name, _, _ in rules.licences(rules.signs(text))] == expected
+
+
 def test_language_gradient_and_accuracy(docs, none):
     rng = np.random.default_rng(4)
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ein", "ung"]}
