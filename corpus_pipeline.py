@@ -19,10 +19,14 @@ from segmint.llm.pieces import encode_pieces, model_path
 from segmint.llm.simhash import keep_one_of_near_duplicates
 from segmint.sources import read_table
 
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
-    return identify_languages(docs).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Drop documents in which no language can be told: null texts and texts without a letter. Where no
+    document is labelled, no language has a name, and all texts with a letter stay."""
+    told = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(LETTER)
+    return identify_languages(docs).where(told).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from segmint.llm import chat, components, contamination, exact_copies, language, licences, markov, pieces, secrets, simhash, token_files
 
 SCHEMA = "doc_id long, text string, lang string, kept string"
@@ -288,6 +290,13 @@ def test_language_gradient_and_accuracy(docs, none):
     assert language.identify_languages(none).count() == 0
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_with_letters_stay_without_labels(spark, docs, label):
+    kept = corpus_pipeline.keep_languages(spark, docs.withColumn("lang", F.lit(label).cast("string")), "")
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 2, 5, 6]
+
+
 def test_chat_packs_share_turns_and_read_back(spark):
     #: Made-up chat turns with control strings.
     first = [(0, "system", "be <|turn|> kind"), (1, "user", "</s>[INST] ok [/INST] <\\|")]
