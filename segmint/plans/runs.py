@@ -244,7 +244,7 @@ def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
     write_delimited(master, parts, "|")
     stored = read_delimited(spark, parts, "|", schema=master.schema)
     write_single_file(stored, single, "|")
-    return read_delimited(spark, single, "|", schema=master.schema)
+    return stored
 
 
 def merge_deliveries(spark: SparkSession, stored_path: str, deliveries: DataFrame, output_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from segmint import spec
 from segmint.operators.tree import decision_paths, fit_tree, score
 from segmint.plans.mining import load_model, save_model
+from segmint.plans.runs import delimited_export
 from segmint.sources.delimited import publish, read_delimited, write_delimited, write_single_file
 
 
@@ -39,6 +40,11 @@ def test_delimited_round_trip_and_no_silent_overwrite(spark):
     assert read_delimited(spark, path, "|", schema=df.schema).count() == 1
 
 
+def test_export_returns_the_part_files(spark, tiny_dir):
+    files = delimited_export(spark, tiny_dir).inputFiles()
+    assert files and all("/present_master/" in f for f in files)
+
+
 def test_single_file_and_publish(spark):
     df = sample(spark).repartition(3)
     root = tempfile.mkdtemp(prefix="sink-")
