@@ -235,16 +235,20 @@ def ingest_subscriber_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_export(spark, data_dir, work_path(spark, "ingest"), today_stamp())
 
 
+def export_master(master: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``master`` as pipe-delimited text below the new folder ``path``, as part files and as a single file,
+    and return both read back. Line breaks inside texts survive."""
+    spark, parts, single = master.sparkSession, os.path.join(path, "parts"), os.path.join(path, "single")
+    write_delimited(master, parts, "|")
+    stored = read_delimited(spark, parts, "|", schema=master.schema, line_breaks=True)
+    write_single_file(stored, single, "|")
+    return stored, read_delimited(spark, single, "|", schema=master.schema, line_breaks=True)
+
+
 def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scoring master as pipe-delimited text with a header, as a part-file folder and
     as a single-file copy; returns the export read back (part-file folder) with declared types."""
-    master = Stages.for_folder(spark, data_dir).present_master()
-    root = work_path(spark, "export")
-    parts, single = os.path.join(root, "present_master"), os.path.join(root, "present_master_single")
-    write_delimited(master, parts, "|")
-    stored = read_delimited(spark, parts, "|", schema=master.schema)
-    write_single_file(stored, single, "|")
-    return stored
+    return export_master(Stages.for_folder(spark, data_dir).present_master(), work_path(spark, "export"))[0]
 
 
 def merge_deliveries(spark: SparkSession, stored_path: str, deliveries: DataFrame, output_path: str) -> DataFrame:

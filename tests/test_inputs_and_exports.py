@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from segmint import spec
 from segmint.operators.cumulative import ordered_prefix_sums
 from segmint.operators.fill import column_means, replace_token
-from segmint.plans import preprocess, quality
+from segmint.plans import preprocess, quality, runs
 from segmint.sources.delimited import read_delimited, write_delimited
 
 
@@ -37,9 +37,18 @@ def test_export_comes_back_as_it_was(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == rows
 
 
+def test_master_with_line_breaks_is_exported_whole(spark, tmp_path):
+    # Made-up rows: a line break, a separator and quotes inside one text.
+    master = spark.createDataFrame([(1, 'two\nlines | "x"'), (2, None), (3, "")], f"{spec.KEY} long, name string")
+    for form in runs.export_master(master, str(tmp_path / "out")):
+        assert sorted(map(tuple, form.collect())) == sorted(map(tuple, master.collect()))
+
+
 def test_new_deliveries_change_the_next_result(spark, tiny_dir, tmp_path):
     folder = str(tmp_path / "tables")
-    shutil.copytree(tiny_dir, folder)
+    os.mkdir(folder)
+    for name in os.listdir(tiny_dir):  # contents only: the tables may be read-only
+        shutil.copyfile(os.path.join(tiny_dir, name), os.path.join(folder, name))
     before = preprocess.training_features(spark, folder).count()
     path = os.path.join(folder, "subscriber_base.parquet")
     twice = str(tmp_path / "twice")
