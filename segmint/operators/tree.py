@@ -1,36 +1,26 @@
-"""A binary Gini classification tree grown best-first with DataFrame aggregations.
-
-Growth follows the scheme of PLANET (Panda et al., VLDB 2009): the data never leaves the
-executors; the driver holds only the tree and, per pass, the best split of each open node.
-
-1. Each feature's values are cut into at most ``BINS + 1`` bins. Every row is stored once as an array
-   of (bin, value) cells, so every later pass reads it without its lineage.
-2. A pass routes each row to its node with one nested ``CASE`` over the splits chosen so far and
-   counts rows and positives per (node, feature, bin) with map-side combining. Running sums over
-   the bins give the gain of every threshold between two bins.
-3. Bins only narrow the search. Gini gain is convex in the two class counts, so its value at the
-   corners of what a bin could send left bounds every threshold inside the bin. The distinct values
-   of each bin whose bound reaches the best gain so far are then searched one by one, which makes
-   the split exact whatever the number of values.
-4. Missing values (null or NaN) are tried on both sides of each threshold, and against all present
-   values. Where a node saw none, they follow the larger side.
-5. Best-first growth with a leaf cap is replayed on the driver over the known splits: the
-   frontier node with the largest weighted impurity decrease is split next, for at most
-   ``max_leaves - 1`` splits. Children of chosen splits whose best split is not yet known are
-   evaluated in the next pass, and the replay is repeated until it meets no unknown node; that
-   takes at most ``max_depth`` passes.
-6. Nodes are numbered like scikit-learn's best-first builder: the root is 0 and the two children
-   of the k-th split are ``2k - 1`` (left, ``x <= threshold``) and ``2k`` (right).
+"""A binary Gini classification tree, grown best-first.
+
+Growth follows the scheme of PLANET (Panda et al., VLDB 2009): the data never leaves the executors; the driver
+holds only the tree and, per pass, the best split of each open node (``segmint.operators.splits``).
+
+1. A pass finds the best split of every open node. Missing values (null or NaN) are tried on both sides of each
+   threshold, and against all present values. Where a node saw none, they follow the larger side.
+2. Best-first growth with a leaf cap is replayed on the driver over the known splits: the frontier node whose split
+   lowers the row-weighted impurity most is split next, for at most ``max_leaves - 1`` splits. Children of chosen
+   splits whose best split is not yet known are evaluated in the next pass, and the replay is repeated until it
+   meets no unknown node; that takes at most ``max_depth`` passes.
+3. Nodes are numbered in the order of growth: the root is 0 and the two children of the k-th split are ``2k - 1``
+   (left, ``x <= threshold``) and ``2k`` (right). Exact ties go to the lower number.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -43,10 +33,8 @@ from pyspark.sql.types import (
 )
 
 from segmint.functions import nan_to_null
-from segmint.session import checkpoint_root, work_path
-
-#: Cuts per feature. More cuts leave fewer values to search one by one; the tree stays the same.
-BINS = 256
+from segmint.operators.splits import BINS, Route, Split, best_splits, bin_edges, binned_rows, long_values, quality
+from segmint.session import checkpoint_root
 
 
 def gini(n: float, p: float) -> float:
@@ -56,23 +44,6 @@ def gini(n: float, p: float) -> float:
     return 1.0 - q * q - (1.0 - q) * (1.0 - q)
 
 
-def _gini_col(n: Column, p: Column) -> Column:
-    q = F.try_divide(p, n)
-    return F.lit(1.0) - q * q - (F.lit(1.0) - q) * (F.lit(1.0) - q)
-
-
-# --------------------------------------------------------------------------------------------
-# Binning
-
-
-def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Features as (``f`` index, ``v`` double) rows. Per-feature statistics then need only a few
-    aggregate expressions grouped by ``f`` instead of one expression per feature, and the work
-    spreads over features."""
-    cells = F.array(*[F.struct(F.lit(i).alias("f"), F.col(c).cast("double").alias("v")) for i, c in enumerate(features)])
-    return df.select(F.inline(cells))
-
-
 def usable_features(df: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
     """Split ``features`` into those with no null or NaN value and those with some."""
     v = F.col("v")
@@ -83,34 +54,6 @@ def usable_features(df: DataFrame, features: Sequence[str]) -> tuple[list[str],
     return good, bad
 
 
-def bin_edges(df: DataFrame, features: Sequence[str], bins: int = BINS) -> dict[str, list[float]]:
-    """Upper edges of each feature's bins: quantiles of its distinct values, so a feature with fewer
-    than ``bins`` values has one bin for each. Features that cannot split (fewer than two distinct
-    values, a missing value counting as one) are left out."""
-    values = long_values(df, features).select("f", nan_to_null(F.col("v")).alias("v")).distinct()
-    cuts = F.percentile_approx("v", [k / bins for k in range(1, bins)], 10 * bins)
-    found = values.groupBy("f").agg(F.count(F.lit(1)).alias("n"), cuts.alias("cuts")).where("n > 1").collect()
-    return {features[r["f"]]: sorted(set(r["cuts"])) for r in sorted(found)}
-
-
-def cell_table(df: DataFrame, label: str, edges: dict[str, list[float]]) -> DataFrame:
-    """``label`` and ``cells``: per feature the bin ``b`` (number of edges below the value, found by
-    binary search) and the value ``v``; both null where the value is missing."""
-    splits = []
-    for cuts in edges.values():
-        # x <= edge  <=>  x < nextafter(edge, +inf)
-        above = [math.nextafter(t, math.inf) for t in cuts]
-        splits.append([-math.inf, *[t for t in above if t < math.inf], math.inf])
-    # A single bin would be refused; a cut at 0 changes no result.
-    splits = [x if len(x) > 2 else [-math.inf, 0.0, math.inf] for x in splits]
-    inputs, outputs = [f"_x{i}" for i in range(len(edges))], [f"_bin{i}" for i in range(len(edges))]
-    values = [nan_to_null(F.col(f"`{c}`").cast("double")).alias(x) for c, x in zip(edges, inputs)]
-    prepared = df.select(F.col(label).cast("int").alias(label), *values)
-    binned = Bucketizer(splitsArray=splits, inputCols=inputs, outputCols=outputs, handleInvalid="keep").transform(prepared)
-    cells = [F.struct(F.when(F.col(x).isNotNull(), F.col(b).cast("int")).alias("b"), F.col(x).alias("v")) for x, b in zip(inputs, outputs)]
-    return binned.select(label, F.array(*cells).alias("cells"))
-
-
 # --------------------------------------------------------------------------------------------
 # Tree model
 
@@ -120,12 +63,12 @@ class NodeStats:
     n: int
     p: int
     depth: int
-    split: tuple | None = None  # (feature index, threshold, missing left, n_left, p_left, gain)
+    split: Split | None = None
     evaluated: bool = True
 
-    @property
-    def impurity(self) -> float:
-        return gini(self.n, self.p)
+    def decrease(self) -> Fraction:
+        """By how much the split lowers the impurity, weighted by rows; exact but for a constant factor."""
+        return quality(self.split.rows, self.split.total, self.n, self.p) - Fraction(self.p * self.p, self.n)
 
 
 @dataclass
@@ -271,108 +214,31 @@ def _goes_left(x: Column, threshold: float, missing_left: bool) -> Column:
     return F.coalesce(x <= F.lit(threshold), F.lit(missing_left))
 
 
-def _route_expr(splits: dict[int, tuple]) -> Column:
-    """Heap id (root 1, children 2h and 2h+1) of the node a stored row reaches."""
-
-    def build(h: int) -> Column:
-        if h not in splits:
-            return F.lit(h).cast("long")
-        f, threshold, missing_left = splits[h][:3]
-        left = _goes_left(F.col("cells")[f]["v"], threshold, missing_left)
-        return F.when(left, build(2 * h)).otherwise(build(2 * h + 1))
-
-    return build(1)
+def node_route(splits: dict[int, Split]) -> Route:
+    """Heap ids (root 1, children 2h and 2h+1) of the nodes that rows reach, from their values."""
 
+    def route(values: np.ndarray) -> np.ndarray:
+        node = np.ones(len(values), np.int64)
+        for h in sorted(splits):
+            here = np.flatnonzero(node == h)
+            x, split = values[here, splits[h].feature], splits[h]
+            left = np.where(np.isnan(x), split.missing_left, x <= split.threshold)
+            node[here] = np.where(left, 2 * h, 2 * h + 1)
+        return node
 
-def _gain(nl: Column, pl: Column) -> Column:
-    """Gini gain of sending ``nl`` of a node's ``rows`` left, ``pl`` of its ``positives`` among them; null if a side is empty. Rounded, so that equal splits tie."""
-    N, P = F.col("rows"), F.col("positives")
-    sides = nl / N * _gini_col(nl, pl) + (N - nl) / N * _gini_col(N - nl, P - pl)
-    return F.round(_gini_col(N, P) - sides, 12)
-
-
-def _candidates(rows: DataFrame) -> DataFrame:
-    """The better side for missing values at the threshold above each row's values. Rows hold ``nl`` and
-    ``pl`` (counts up to here, missing ones included), the node's ``rows`` and ``positives``, those ``absent``
-    among them, and the values ``hi`` and ``next`` around the threshold."""
-    with_left, with_right = _gain(F.col("nl"), F.col("pl")), _gain(F.col("nl") - F.col("absent"), F.col("pl") - F.col("absent_positives"))
-    left = F.when(F.col("absent") == 0, 2 * F.col("nl") >= F.col("rows")).otherwise(F.coalesce(with_left > with_right, F.lit(False)))
-    middle = (F.col("hi") + F.col("next")) / 2
-    inside = (middle >= F.col("hi")) & (middle < F.col("next"))
-    # Above the last value, only missing values go right.
-    threshold = F.when(F.col("next").isNull(), math.inf).when(inside, middle).otherwise(F.col("hi"))
-    return rows.withColumns({"gain": F.greatest(with_left, with_right), "threshold": threshold, "missing_left": left}).withColumns(
-        {m: F.col(m) - F.when(F.col("missing_left"), 0).otherwise(F.col(k)) for m, k in (("nl", "absent"), ("pl", "absent_positives"))}
-    )
-
-
-def best_splits(table: DataFrame, label: str, splits: dict[int, tuple], nodes: Sequence[int]) -> DataFrame:
-    """One pass: the best split (and the totals) of each node in ``nodes``. Ties go to the earlier
-    feature, then to the lower threshold."""
-    spark = table.sparkSession
-    routed = table.select(_route_expr(splits).alias("node"), label, "cells").where(F.col("node").isin(list(nodes)))
-    cells = routed.select("node", label, F.posexplode("cells").alias("f", "cell")).select("node", label, "f", "cell.b", "cell.v")
-    counts = [F.count(F.lit(1)).alias("n"), F.sum(label).alias("p")]
-    stats = cells.groupBy("node", "f", "b").agg(*counts, F.min("v").alias("lo"), F.max("v").alias("hi"))
-
-    # At most BINS + 2 rows for each node and feature; missing values come first.
-    whole = Window.partitionBy("node", "f")
-    by_bin = whole.orderBy(F.asc_nulls_first("b"))
-    upto = by_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    missing = F.col("b").isNull()
-    sums = stats.select(
-        "*",
-        F.sum("n").over(upto).alias("nl"),
-        F.sum("p").over(upto).alias("pl"),
-        F.sum("n").over(whole).alias("rows"),
-        F.sum("p").over(whole).alias("positives"),
-        F.sum(F.when(missing, F.col("n")).otherwise(0)).over(whole).alias("absent"),
-        F.sum(F.when(missing, F.col("p")).otherwise(0)).over(whole).alias("absent_positives"),
-        F.lead("lo").over(by_bin).alias("next"),
-    ).withColumns({"n0": F.col("nl") - F.col("n"), "p0": F.col("pl") - F.col("p")})
-    # What a bin can send left lies between nothing and all of it, class by class. Those two corners
-    # are thresholds between bins already; the others send one class only.
-    corners = [(F.col("n0") + F.col("p"), F.col("pl")), (F.col("nl") - F.col("p"), F.col("p0"))]
-    bound = F.greatest(*[_gain(n - m, p - q) for n, p in corners for m, q in ((0, 0), (F.col("absent"), F.col("absent_positives")))])
-    edges = _candidates(sums.withColumn("bound", bound)).withColumn("gain", F.when(~missing, F.col("gain")))
-    top = F.coalesce(F.max("gain").over(Window.partitionBy("node")), F.lit(0.0))
-    path = work_path(spark, "tree-bins")
-    edges.withColumn("open", (F.col("lo") < F.col("hi")) & (F.col("bound") >= top)).write.parquet(path)
-    edges = spark.read.parquet(path)
-
-    totals = ["rows", "positives", "absent", "absent_positives"]
-    opened = edges.where("open").select("node", "f", "b", "n0", "p0", *totals)
-    # The open bins may go to every task: nodes x features x bins bound them, not the number of rows.
-    values = cells.join(F.broadcast(opened), ["node", "f", "b"]).groupBy("node", "f", "b", "n0", "p0", *totals, "v").agg(*counts)
-    by_value = Window.partitionBy("node", "f", "b").orderBy("v")
-    upto = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inner = values.select(
-        "node",
-        "f",
-        *totals,
-        (F.col("n0") + F.sum("n").over(upto)).alias("nl"),
-        (F.col("p0") + F.sum("p").over(upto)).alias("pl"),
-        F.col("v").alias("hi"),
-        F.lead("v").over(by_value).alias("next"),
-    ).where(F.col("next").isNotNull())
-
-    found = ["f", "threshold", "missing_left", "nl", "pl", "gain"]
-    every = edges.select("node", "rows", "positives", *found).unionByName(_candidates(inner).select("node", "rows", "positives", *found))
-    order = F.when(F.col("gain").isNotNull(), F.struct(F.col("gain"), -F.col("f"), -F.col("threshold")))
-    return every.groupBy("node").agg(F.max("rows").alias("rows"), F.max("positives").alias("positives"), F.max_by(F.struct(*found), order).alias("best"))
+    return route
 
 
 def _depth(h: int) -> int:
     return h.bit_length() - 1
 
 
-def _replay(known: dict[int, NodeStats], max_leaves: int, max_depth: int, n_root: int):
+def _replay(known: dict[int, NodeStats], max_leaves: int, max_depth: int):
     """Best-first growth over known splits; returns (chosen heap ids in split order, unknown nodes met)."""
-    frontier = {1}
+    number, frontier = {1: 0}, {1}
     chosen: list[int] = []
     unknown: set[int] = set()
-    budget = max_leaves - 1
-    while budget > 0 and frontier:
+    while len(chosen) < max_leaves - 1 and frontier:
         missing = {h for h in frontier if h not in known or not known[h].evaluated}
         if missing:
             unknown |= missing
@@ -381,35 +247,29 @@ def _replay(known: dict[int, NodeStats], max_leaves: int, max_depth: int, n_root
         splittable = [h for h in frontier if known[h].split is not None]
         if not splittable:
             break
-
-        def priority(h: int):
-            st = known[h]
-            return (st.n / n_root * st.split[5], -h)
-
-        h = max(splittable, key=priority)
+        h = max(splittable, key=lambda h: (known[h].decrease(), -number[h]))
         frontier.discard(h)
         chosen.append(h)
-        budget -= 1
-        st = known[h]
-        _, _, _, nl, pl, _ = st.split
-        for child, (n, p) in ((2 * h, (nl, pl)), (2 * h + 1, (st.n - nl, st.p - pl))):
-            if child in known and known[child].evaluated:
-                frontier.add(child)
-            elif _depth(child) >= max_depth or n < 2 or p == 0 or p == n:
-                known[child] = NodeStats(n, p, _depth(child), None)
-            else:
-                frontier.add(child)
+        for child, (n, p) in _children(known, h):
+            number[child] = 2 * len(chosen) - 1 + child % 2
+            if (child not in known or not known[child].evaluated) and (_depth(child) >= max_depth or n < 2 or p == 0 or p == n):
+                known[child] = NodeStats(n, p, _depth(child))
+            frontier.add(child)
     # Children left unevaluated because the leaf budget ran out are leaves; their counts come
     # from their parent's split.
     for h in chosen:
-        st = known[h]
-        nl, pl = st.split[3], st.split[4]
-        for child, (n, p) in ((2 * h, (nl, pl)), (2 * h + 1, (st.n - nl, st.p - pl))):
-            if child not in known and not (unknown and child in unknown):
-                known.setdefault(child, NodeStats(n, p, _depth(child), None, evaluated=False))
+        for child, (n, p) in _children(known, h):
+            if child not in known and child not in unknown:
+                known[child] = NodeStats(n, p, _depth(child), evaluated=False)
     return chosen, unknown
 
 
+def _children(known: dict[int, NodeStats], h: int) -> list[tuple[int, tuple[int, int]]]:
+    """Heap ids of a split node's children with their rows and positives."""
+    node, left = known[h], known[h].split
+    return [(2 * h, (left.rows, left.total)), (2 * h + 1, (node.n - left.rows, node.p - left.total))]
+
+
 def fit_tree(
     df: DataFrame,
     features: Sequence[str],
@@ -420,7 +280,7 @@ def fit_tree(
 ) -> TreeModel:
     """Fit a binary Gini tree on ``df`` (label 0/1) with at most ``max_leaves`` leaves and depth
     ``max_depth``, grown best-first. Features with a single value cannot split and are listed in
-    ``excluded``. ``bins`` changes the speed, never the tree."""
+    ``excluded``. ``bins`` (at most 255) changes the speed, never the tree."""
     if max_leaves < 2:
         raise ValueError("max_leaves must be at least 2")
     edges = bin_edges(df, features, bins) if features else {}
@@ -429,34 +289,20 @@ def fit_tree(
     if not edges:
         totals = df.agg(F.count(F.lit(1)).alias("n"), F.sum(label).cast("long").alias("p")).collect()[0]
         return TreeModel([], [-1], [-1], [None], [None], [totals["n"]], [totals["p"] or 0], [0], [None], excluded)
-    table = cell_table(df, label, edges).checkpoint(eager=True)
+    table = binned_rows(df, label, edges).checkpoint(eager=True)
+    sizes = [len(e) for e in edges.values()]
 
     known: dict[int, NodeStats] = {}
-    splits: dict[int, tuple] = {}
-    to_compute = [1]
-    n_root = None
     chosen: list[int] = []
-    for _ in range(max_depth + 2):
-        rows = best_splits(table, label, splits, to_compute).collect()
-        for r in rows:
-            h = r["node"]
-            best = r["best"]
-            split = None
-            n, p = r["rows"], r["positives"]
-            if best is not None and n >= 2 and 0 < p < n and _depth(h) < max_depth:
-                split = tuple(best)
-            known[h] = NodeStats(n, p, _depth(h), split)
-        for h in to_compute:
-            known.setdefault(h, NodeStats(0, 0, _depth(h), None))
-        if n_root is None:
-            n_root = known[1].n
-        if n_root == 0:
+    unknown = {1}
+    while unknown:
+        route = node_route({h: known[h].split for h in chosen})
+        for h, (n, p, split) in best_splits(table, sizes, unknown, route).items():
+            possible = n >= 2 and 0 < p < n and _depth(h) < max_depth
+            known[h] = NodeStats(n, p, _depth(h), split if possible else None)
+        if 1 not in known:
             raise ValueError("cannot fit a tree on an empty table")
-        chosen, unknown = _replay(known, max_leaves, max_depth, n_root)
-        splits = {h: known[h].split for h in chosen}
-        if not unknown:
-            break
-        to_compute = sorted(unknown)
+        chosen, unknown = _replay(known, max_leaves, max_depth)
     return _number_nodes(known, chosen, list(edges), excluded)
 
 
