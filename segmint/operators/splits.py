@@ -22,11 +22,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmint.functions import nan_to_null
-
 #: Bins per feature, at most 255, so that a bin fits a byte. More bins leave fewer values to search one by one.
 BINS = 255
 #: How near floating-point qualities must be to be compared exactly.
@@ -36,6 +35,10 @@ Route = Callable[[np.ndarray], np.ndarray]  # values of some rows -> node of eac
 Target = Callable[[np.ndarray, np.ndarray], np.ndarray]  # labels and values -> whole numbers
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 class Split(NamedTuple):
     """``x <= threshold`` goes left, and missing values if ``missing_left``; that sends ``rows`` with ``total`` targets left."""
 
@@ -51,19 +54,23 @@ def quality(rows: int, total: int, all_rows: int, all_total: int) -> Fraction:
     return Fraction(total * total, rows) + Fraction((all_total - total) ** 2, all_rows - rows)
 
 
-def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Features as (``f`` index, ``v`` double) rows. Per-feature statistics then need only a few
-    aggregate expressions grouped by ``f`` instead of one expression per feature, and the work
-    spreads over features."""
-    cells = F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"`{c}`").cast("double").alias("v")) for i, c in enumerate(features)])
-    return df.select(F.inline(cells))
+def feature_columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Columns as doubles, NaN where a value is missing."""
+    return [pc.fill_null(pc.cast(c, pa.float64()), math.nan).to_numpy() for c in batch.columns]
 
 
 def bin_edges(df: DataFrame, features: Sequence[str], bins: int = BINS) -> dict[str, list[float]]:
     """Upper edges of each feature's bins: quantiles of its distinct values, so a feature with fewer
     than ``bins`` values has one bin for each. Features that cannot split (fewer than two distinct
     values, a missing value counting as one) are left out."""
-    values = long_values(df, features).select("f", nan_to_null(F.col("v")).alias("v")).distinct()
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(v) for v in feature_columns(batch)]
+            names = np.repeat(np.arange(len(found)), [len(v) for v in found])
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(np.concatenate(found), from_pandas=True)], names=["f", "v"])
+
+    values = df.select(*map(quoted, features)).mapInArrow(distinct, "f long, v double").distinct()
     cuts = F.percentile_approx("v", [k / bins for k in range(1, bins)], 10 * bins)
     found = values.groupBy("f").agg(F.count(F.lit(1)).alias("n"), cuts.alias("cuts")).where("n > 1").collect()
     return {features[r["f"]]: sorted(set(r["cuts"])) for r in sorted(found)}
@@ -72,19 +79,18 @@ def bin_edges(df: DataFrame, features: Sequence[str], bins: int = BINS) -> dict[
 def binned_rows(df: DataFrame, label: str, edges: dict[str, list[float]]) -> DataFrame:
     """``label`` (long), ``bins`` (a byte for each feature: the number of edges below its value, or one more
     than the last bin if it is missing) and ``vals`` (a double for each feature, NaN if missing)."""
-    wide = [F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(math.nan)) for c in edges]
     cuts = [np.array(e) for e in edges.values()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(1).flatten().to_numpy().reshape(-1, len(cuts))
+            values = np.column_stack(feature_columns(batch.drop_columns([label])))
             bins = np.empty(values.shape, np.uint8)
             for j, e in enumerate(cuts):  # NaN sorts behind every edge
                 bins[:, j] = np.searchsorted(e, values[:, j]) + np.isnan(values[:, j])
             packed = [pa.array([row.tobytes() for row in m], pa.binary()) for m in (bins, values)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *packed], names=["label", "bins", "vals"])
+            yield pa.RecordBatch.from_arrays([pc.cast(batch.column(label), pa.int64()), *packed], names=["label", "bins", "vals"])
 
-    return df.select(F.col(label).cast("long"), F.array(*wide)).mapInArrow(cut, "label long, bins binary, vals binary")
+    return df.select(quoted(label), *map(quoted, edges)).mapInArrow(cut, "label long, bins binary, vals binary")
 
 
 def unpack(batch: pa.RecordBatch, features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,7 +182,7 @@ def best_splits(
             at, y, values = cells(batch)
             flat = at.ravel()
             rows += np.bincount(flat, minlength=size)
-            np.add.at(total, flat, np.repeat(y, features))
+            total += np.bincount(flat, np.repeat(y, features), size).astype(np.int64)  # whole numbers far below 2**53
             np.fmin.at(low, flat, values.ravel())
             np.fmax.at(high, flat, values.ravel())
         used = np.flatnonzero(rows.reshape(-1, width).any(axis=1))
@@ -219,7 +225,9 @@ def best_splits(
             yield pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in f"{_FOUND}, {_OPEN}".split(", ")])
 
     histograms = "node long, f long, rows array<long>, total array<long>, low array<double>, high array<double>"
-    found = table.mapInArrow(count, histograms).repartition("node", "f").mapInArrow(merge, f"{_FOUND}, {_OPEN}").collect()
+    # A given number of partitions is kept, however small the histograms: their work is in the search.
+    spread = min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), len(wanted) * features)
+    found = table.mapInArrow(count, histograms).repartition(spread, "node", "f").mapInArrow(merge, f"{_FOUND}, {_OPEN}").collect()
 
     wholes: dict[int, Node] = {}
     best: dict[int, tuple[Fraction, int, float, Split]] = {}

@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from segmint.functions import nan_to_null
-from segmint.operators.splits import BINS, Route, Split, best_splits, bin_edges, binned_rows, long_values, quality
+from segmint.operators.splits import BINS, Route, Split, best_splits, bin_edges, binned_rows, quality
 from segmint.session import checkpoint_root
 
 
@@ -44,6 +44,14 @@ def gini(n: float, p: float) -> float:
     return 1.0 - q * q - (1.0 - q) * (1.0 - q)
 
 
+def long_values(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Features as (``f`` index, ``v`` double) rows. Per-feature statistics then need only a few
+    aggregate expressions grouped by ``f`` instead of one expression per feature, and the work
+    spreads over features."""
+    cells = F.array(*[F.struct(F.lit(i).alias("f"), F.col(f"`{c}`").cast("double").alias("v")) for i, c in enumerate(features)])
+    return df.select(F.inline(cells))
+
+
 def usable_features(df: DataFrame, features: Sequence[str]) -> tuple[list[str], list[str]]:
     """Split ``features`` into those with no null or NaN value and those with some."""
     v = F.col("v")

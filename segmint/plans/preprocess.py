@@ -514,7 +514,7 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Training rows in plain SQL: the lookups and profile join of the pipeline, abnormal packages removed.
-_TRAINING_ROWS_SQL = """
+TRAINING_ROWS_SQL = """
     FROM subscriber_base b
     LEFT JOIN subscriber_ext e ON e.analytic_id = b.analytic_id
     LEFT JOIN tariff t3 ON t3.promotion_id = b.main_package_id_m3
@@ -526,7 +526,7 @@ _TRAINING_ROWS_SQL = """
 CLASS_COUNTS_SQL = f"""
 SELECT CAST(CASE WHEN b.percent_change >= 20 AND NOT isnan(b.percent_change) THEN 1 ELSE 0 END AS INTEGER) AS label,
        count(*) AS rows
-{_TRAINING_ROWS_SQL}
+{TRAINING_ROWS_SQL}
 GROUP BY 1
 """
 
@@ -551,7 +551,7 @@ assert tuple(_VOCAB_SOURCES) == spec.ENCODED_COLUMNS
 CATEGORY_VOCABULARY_SQL = (
     "WITH rows_ AS (SELECT "
     + ", ".join(f"{_trim_sql(src)} AS {name}" for name, src in _VOCAB_SOURCES.items())
-    + _TRAINING_ROWS_SQL
+    + TRAINING_ROWS_SQL
     + "), pairs AS (SELECT DISTINCT column_name, position, value FROM ("
     + " UNION ALL ".join(
         f"SELECT '{name}' AS column_name, {i} AS position, {name} AS value FROM rows_"

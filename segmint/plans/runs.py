@@ -11,18 +11,24 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint import spec
-from segmint.operators.encode import one_hot
+from segmint.operators.boosting import BoostedTrees, boosted_margins, fit_boosted_trees, log_losses
+from segmint.operators.columns import period_sources
+from segmint.operators.encode import category_vocabulary, one_hot
 from segmint.operators.flags import filter_class
+from segmint.operators.sampling import balance_classes
 from segmint.operators.snapshot import split_exact_copies, upsert_latest
-from segmint.plans.mining import leaf_statistics_of, mine, save_model
+from segmint.operators.tree import score
+from segmint.plans.mining import PROBABILITY_PLACES, leaf_statistics_of, load_model, mine, model_features, rule_rows, save_model
 from segmint.plans.preprocess import (
+    MASTER,
+    TRAINING_ROWS_SQL,
     Stages,
     attach_profile,
     clean_subscriber_table,
@@ -32,9 +38,10 @@ from segmint.plans.preprocess import (
     scoring_feature_table,
     split_dataset,
     training_feature_table,
+    with_master,
 )
 from segmint.session import work_path
-from segmint.sources import Tables, read_table
+from segmint.sources import Tables, input_state, read_table
 from segmint.sources.delimited import (
     dataset_path,
     is_complete,
@@ -100,6 +107,13 @@ class Run:
         return self.spark.createDataFrame(rows, "dataset string, rows bigint")
 
 
+def write_split(run: Run, dataset: DataFrame, prefix: str, train_fraction: float, seed: int) -> list[DataFrame]:
+    """Write the training and the validation part of a run's labelled dataset."""
+    split = split_dataset(dataset, spec.KEY, train_fraction, seed)
+    parts = {"training_part": "train", "validation_part": "validation"}
+    return [run.stage(prefix + name, lambda: split.where(F.col("split") == part).drop("split"), report=False) for name, part in parts.items()]
+
+
 PREPROCESS_DATASETS = (
     "clean_subscribers",
     "enrich_tariffs_raw",
@@ -127,7 +141,7 @@ def run_preprocessing(
     """Run every preprocessing stage in dependency order; returns (dataset, rows) per dataset.
 
     Besides the listed datasets it writes the training and validation parts of the training
-    dataset, a run record with the split seed, and publishes the consolidated table to a second
+    dataset, its category vocabulary, a run record with the split seed, and publishes the consolidated table to a second
     destination (``<root>/published/consolidated_scoring_<stamp>``)."""
     t = Tables(spark, data_dir)
     run = Run(spark, root, stamp, overwrite, resume)
@@ -149,12 +163,10 @@ def run_preprocessing(
             overwrite=overwrite or resume,
         )
     run.written.append(("consolidated_scoring", consolidated_path))
-    training = run.stage(
-        "training_dataset", lambda: one_hot(training_feature_table(training_view), spec.ENCODED_COLUMNS)
-    )
-    split = split_dataset(training, spec.KEY, train_fraction, seed)
-    run.stage("training_part", lambda: split.where(F.col("split") == "train").drop("split"), report=False)
-    run.stage("validation_part", lambda: split.where(F.col("split") == "validation").drop("split"), report=False)
+    features = training_feature_table(training_view)
+    vocabulary = run.stage("category_vocabulary", lambda: category_vocabulary(features, spec.ENCODED_COLUMNS), report=False)
+    training = run.stage("training_dataset", lambda: one_hot(features, spec.ENCODED_COLUMNS, vocabulary))
+    write_split(run, training, "", train_fraction, seed)
     run.stage(
         "run_record",
         lambda: spark.createDataFrame(
@@ -215,6 +227,115 @@ def train_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_training(spark, root, stamp)
 
 
+# --------------------------------------------------------------------------------------------
+# Jobs on a stored run
+
+_STORED: dict[tuple, tuple[str, str]] = {}
+
+
+def stored_run(spark: SparkSession, data_dir: str, trained: bool = False) -> tuple[str, str]:
+    """Root and stamp of a stored run over the folder's present tables, with the model if ``trained``. Jobs of
+    one session share it; they add datasets to it and leave the others as they are."""
+    key = (spark.sparkContext.applicationId, input_state(spark, data_dir))
+    if key not in _STORED:
+        root, stamp = work_path(spark, "run"), today_stamp()
+        run_preprocessing(spark, data_dir, root, stamp)
+        _STORED[key] = root, stamp
+    root, stamp = _STORED[key]
+    if trained and not is_complete(spark, dataset_path(root, "model", stamp)):
+        run_training(spark, root, stamp, overwrite=True)
+    return root, stamp
+
+
+def latest_scoring_features(present_master: DataFrame, vocabulary: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per subscriber of a stored scoring master: months 4-6 of the latest delivered row on the feature
+    schema, encoded with the training ``vocabulary``, with ``keep`` columns in a struct named ``MASTER``. Of rows that a repeated
+    extension, catalogue or profile row made of one delivery, the one with the greatest hash counts."""
+    needed = dict.fromkeys([*period_sources(spec.PRESENT).values(), *keep])
+    row = F.struct(*[c for c in needed if c != spec.KEY])
+    order = F.struct(F.col(spec.EXTRACT_TS), F.xxhash64(*needed))
+    latest = present_master.groupBy(spec.KEY).agg(F.max_by(row, order).alias("row")).select(spec.KEY, "row.*")
+    view = period_view(latest.withColumn(MASTER, F.struct(*keep)), spec.PRESENT, with_outcome=False)
+    return one_hot(scoring_feature_table(view), spec.ENCODED_COLUMNS, vocabulary)
+
+
+def run_scoring(
+    spark: SparkSession, root: str, stamp: str, min_prob: float = spec.MIN_RULE_PROBABILITY, overwrite: bool = False
+) -> DataFrame:
+    """Score every current subscriber of a stored run with its stored tree. Writes ``scores`` and the list of
+    subscribers to target, ``targets``; returns the scores. A run without a stored tree is an error."""
+    run = Run(spark, root, stamp, overwrite)
+    if not is_complete(spark, run.path("model")):
+        raise FileNotFoundError(f"{run.path('model')} is missing or incomplete: train the run first")
+    tree = load_model(spark, run.path("model"))
+    features = latest_scoring_features(run.load("present_master"), run.load("category_vocabulary"), ["avg_arpu_after"])
+    scored = score(features, tree, keep=[spec.KEY, F.col(f"{MASTER}.avg_arpu_after")])
+    targeted = F.round("prob_1", PROBABILITY_PLACES) >= min_prob
+    rules = F.create_map(*[F.lit(x) for leaf, sql, _ in rule_rows(tree) for x in (leaf, sql)])
+    scores = scored.select(
+        spec.KEY, "leaf_node", "prob_1", targeted.alias("targeted"), F.when(targeted, rules[F.col("leaf_node")]).alias("sql"), "avg_arpu_after"
+    )
+    stored = run.stage("scores", lambda: scores)
+    run.stage("targets", lambda: stored.where("targeted").drop("targeted"))
+    return stored
+
+
+def generate_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score months 4-6 of every subscriber with the tree that a stored run was trained to, and list whom to target."""
+    return run_scoring(spark, *stored_run(spark, data_dir, trained=True), overwrite=True)
+
+
+def run_low_growth(spark: SparkSession, root: str, stamp: str, overwrite: bool = False) -> DataFrame:
+    """Add the low-growth datasets to a stored run: ``low_growth_dataset``, its training and validation part, and
+    ``low_growth_fitted``, every encoded row beside the master row it was made from. The split uses the run's
+    own seed. Nothing else of the run is touched. Returns the numbers of rows per label."""
+    run = Run(spark, root, stamp, overwrite)
+    record = run.load("run_record").first()
+    view = period_view(with_master(run.load("history_master")), spec.HISTORY, with_outcome=True)
+    rows = run.stage("low_growth_fitted", lambda: one_hot(training_feature_table(view, "low_growth"), spec.ENCODED_COLUMNS))
+    dataset = run.stage("low_growth_dataset", lambda: rows.drop(MASTER))
+    parts = write_split(run, dataset, "low_growth_", record["train_fraction"], record["seed"])
+    counted = {"rows": dataset, "train_rows": parts[0], "validation_rows": parts[1], "fitted_rows": rows}
+    every = [df.select("label", *[F.lit(int(c == name)).alias(c) for c in counted]) for name, df in counted.items()]
+    union = every[0]
+    for other in every[1:]:
+        union = union.union(other)
+    return union.groupBy("label").agg(*[F.sum(c).alias(c) for c in counted])
+
+
+# 30% of the keys fall in the training part; which ones follows from a seeded hash.
+LOW_GROWTH_ROWS_SQL = """
+SELECT CAST(CASE WHEN b.percent_change <= 15 AND NOT isnan(b.percent_change) THEN 1 ELSE 0 END AS INTEGER) AS label, count(*) AS rows
+""" + TRAINING_ROWS_SQL + "GROUP BY 1"
+
+
+def low_growth_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the second label's datasets to a stored run, so that low-growth segments can be trained from it."""
+    return run_low_growth(spark, *stored_run(spark, data_dir), overwrite=True)
+
+
+def run_boosting(spark: SparkSession, root: str, stamp: str, seed: int = spec.SEED, overwrite: bool = False) -> DataFrame:
+    """Fit boosted trees to a run's balanced training part. Writes the ``boosted_model`` and, as
+    ``boosted_validation``, the probability of every validation row; returns both log losses per round."""
+    run = Run(spark, root, stamp, overwrite)
+    train, validation = run.load("training_part"), run.load("validation_part")
+    balanced = balance_classes(train, seed=seed).checkpoint(eager=True)
+    fitted = fit_boosted_trees(balanced, model_features(train))
+    model = BoostedTrees.load(run.stage("boosted_model", lambda: fitted.table(spark).coalesce(1)))
+    margins = run.stage("boosted_validation", lambda: _with_probability(boosted_margins(validation, model, [spec.KEY, "label"])))
+    losses = log_losses(boosted_margins(balanced, model, ["label"])).withColumnRenamed("log_loss", "train_log_loss")
+    return losses.join(log_losses(margins).withColumnRenamed("log_loss", "validation_log_loss"), "round", "left").orderBy("round")
+
+
+def _with_probability(margins: DataFrame) -> DataFrame:
+    return margins.withColumn("probability", 1 / (1 + F.exp(-F.element_at("margins", -1))))
+
+
+def boosted_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train gradient-boosted trees on a stored run and follow the loss on its training and validation part."""
+    return run_boosting(spark, *stored_run(spark, data_dir), overwrite=True)
+
+
 def ingest_export(spark: SparkSession, data_dir: str, root: str, stamp: str) -> DataFrame:
     """Load the raw subscriber export with its declared schema, store the distinct rows and set the
     exact copies aside (each copied row once, with its number of surplus copies); returns the
