@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from segmint.plans import preprocess, quality, reports, runs
+from segmint.plans import audits, preprocess, quality, reports, runs
 from segmint.streaming import jobs as streams
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import duck_views
@@ -49,6 +49,9 @@ CASES = [
     (preprocess.training_features, preprocess.TRAINING_FEATURES_SQL),
     (preprocess.low_growth_features, preprocess.LOW_GROWTH_FEATURES_SQL),
     (preprocess.scoring_features, preprocess.SCORING_FEATURES_SQL),
+    (audits.feature_drift, audits.FEATURE_DRIFT_SQL),
+    (audits.label_audit, audits.LABEL_AUDIT_SQL),
+    (audits.package_move_effect, audits.PACKAGE_MOVE_EFFECT_SQL),
 ]
 
 
