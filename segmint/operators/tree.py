@@ -110,6 +110,16 @@ class TreeModel:
     def impurity(self, node: int) -> float:
         return gini(self.samples[node], self.positives[node])
 
+    def first_leaves(self, max_leaves: int) -> TreeModel:
+        """The tree as it was when growth had made ``max_leaves`` leaves: nodes are numbered in the order of growth."""
+        size = min(self.node_count, 2 * max_leaves - 1)
+        split = [0 < child < size for child in self.left[:size]]
+        cut = lambda values, none: [v if s else none for v, s in zip(values, split, strict=False)]
+        return TreeModel(
+            self.features, cut(self.left, -1), cut(self.right, -1), cut(self.feature, None), cut(self.threshold, None),
+            self.samples[:size], self.positives[:size], self.depth[:size], cut(self.missing_left, None), self.excluded,
+        )
+
     def path(self, leaf: int) -> list[tuple[int, bool]]:
         """(node, went_left) from the root down to ``leaf`` (the leaf itself excluded)."""
         parent: dict[int, tuple[int, bool]] = {}

@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, NumericType, StringType, StructField, StructType
 
@@ -21,6 +21,7 @@ from segmint.operators.encode import category_vocabulary, collect_vocabulary, on
 from segmint.operators.joins import rows_in_leaves
 from segmint.operators.rows import first_per_group
 from segmint.operators.sampling import balance_classes
+from segmint.operators.sorted_tree import sorted_tree_leaves
 from segmint.operators.tree import TreeModel, decision_paths as tree_paths, fit_tree, score, usable_features
 from segmint.plans.preprocess import Stages, split_dataset
 from segmint.session import work_path
@@ -435,6 +436,28 @@ def balance_classes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance_classes(feats).select(spec.KEY, "label", "draw")
 
 
+def compare_leaves(rows: DataFrame, fitted: Column, check: Column, label: str = "label") -> DataFrame:
+    """Per leaf of either of two trees: the rows and positives that each puts there, the rows that both do, and
+    whether the trees agree."""
+    # At most one row for each pair of leaves.
+    pairs = rows.select(fitted.alias("fitted"), check.alias("check"), F.col(label).alias("y")).groupBy("fitted", "check").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("y").cast("long")).alias("p")
+    )
+    sides = pairs.selectExpr("""inline(array(
+        struct(fitted AS leaf_node, n AS fr, p AS fp, 0L AS cr, 0L AS cp, IF(fitted = check, n, 0L) AS shared),
+        struct(check AS leaf_node, 0L AS fr, 0L AS fp, n AS cr, p AS cp, 0L AS shared)))""")
+    names = {"fr": "fitted_rows", "fp": "fitted_positives", "cr": "check_rows", "cp": "check_positives", "shared": "shared_rows"}
+    counted = sides.groupBy("leaf_node").agg(*[F.sum(c).alias(name) for c, name in names.items()])
+    return counted.withColumn("agree", F.expr("fitted_rows = check_rows AND fitted_rows = shared_rows"))
+
+
+def tree_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the fitted tree leaf by leaf with a tree that is grown from sorted values on the same balanced rows."""
+    result = Mining.for_folder(spark, data_dir).result()
+    check = sorted_tree_leaves(result.balanced, model_features(result.balanced), "label", spec.MAX_LEAVES, spec.MAX_DEPTH)
+    return compare_leaves(result.balanced, result.tree.leaf_expr(), check)
+
+
 def rule_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth rate of the held-out validation rows each exported segment rule selects, against
     the overall validation growth rate."""

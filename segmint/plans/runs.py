@@ -13,18 +13,20 @@ import datetime as _dt
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint import spec
+from segmint.functions import category_label, seeded_fraction, trimmed
 from segmint.operators.boosting import BoostedTrees, boosted_margins, fit_boosted_trees, log_losses
 from segmint.operators.columns import period_sources
 from segmint.operators.encode import category_vocabulary, one_hot
 from segmint.operators.flags import filter_class
 from segmint.operators.sampling import balance_classes
-from segmint.operators.snapshot import split_exact_copies, upsert_latest
-from segmint.operators.tree import score
+from segmint.operators.snapshot import latest_rows, split_exact_copies, upsert_latest
+from segmint.operators.tree import fit_tree, score
 from segmint.plans.mining import PROBABILITY_PLACES, leaf_statistics_of, load_model, mine, model_features, rule_rows, save_model
 from segmint.plans.preprocess import (
     MASTER,
@@ -336,6 +338,77 @@ def boosted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_boosting(spark, *stored_run(spark, data_dir), overwrite=True)
 
 
+#: Sizes of tree that are compared, and into how many parts the training subscribers are dealt for it.
+LEAF_CHOICES, FOLDS = (5, 10, 20, 40, 80), 5
+
+
+def run_tuning(
+    spark: SparkSession, root: str, stamp: str, sizes: Sequence[int] = LEAF_CHOICES, folds: int = FOLDS, seed: int = spec.SEED, overwrite: bool = False
+) -> DataFrame:
+    """Choose the number of leaves by cross-validation on a run's training part and store the tree of that size as
+    ``tuned_model``. All rows of a subscriber share a fold. Trees grow best-first, so one fit for each fold holds the
+    trees of all sizes; it is made on the balanced rows of the other folds. Returns the counts of each size."""
+    run = Run(spark, root, stamp, overwrite)
+    train = run.load("training_part")
+    fold = F.floor(seeded_fraction(seed + 1, F.col(spec.KEY)) * folds)
+    features, predicted = model_features(train), None
+    for i in range(folds):
+        balanced = balance_classes(train.where(fold != i), seed=seed).checkpoint(eager=True)
+        largest = fit_tree(balanced, features, max_leaves=max(sizes), max_depth=spec.MAX_DEPTH)
+        held_out = train.where(fold == i)
+        for size in sizes:
+            scored = score(held_out, largest.first_leaves(size), keep=["label"]).select(F.lit(size).alias("max_leaves"), "label", "predict")
+            predicted = predicted.union(scored) if predicted else scored
+    is_one = F.col("label") == 1
+    # One row for each size.
+    counts = predicted.groupBy("max_leaves").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_one).alias("positives"),
+        F.count_if(is_one & (F.col("predict") == 1)).alias("true_positives"),
+        F.count_if(~is_one & (F.col("predict") == 0)).alias("true_negatives"),
+    ).collect()
+    accuracy = {
+        r["max_leaves"]: (Fraction(r["true_positives"], r["positives"]) + Fraction(r["true_negatives"], r["rows"] - r["positives"])) / 2 for r in counts
+    }
+    chosen = max(accuracy, key=lambda size: (accuracy[size], -size))
+    tuned = fit_tree(balance_classes(train, seed=seed).checkpoint(eager=True), features, max_leaves=chosen, max_depth=spec.MAX_DEPTH)
+    save_model(tuned, spark, run.path("tuned_model"), "overwrite" if overwrite else "errorifexists")
+    rows = [(*r, float(accuracy[r["max_leaves"]]), r["max_leaves"] == chosen) for r in sorted(counts)]
+    kind = "max_leaves int, rows long, positives long, true_positives long, true_negatives long, balanced_accuracy double, chosen boolean"
+    return spark.createDataFrame(rows, kind)
+
+
+def tune_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare tree sizes by cross-validation on a stored run and store the tree of the best size."""
+    return run_tuning(spark, *stored_run(spark, data_dir), overwrite=True)
+
+
+def profile_segments(scores: DataFrame, subscribers: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """How common each value of ``attributes`` is among a segment's members, compared with all ``subscribers``. Members
+    are the targeted rows of ``scores``; a missing or empty value counts as ``NA``."""
+    leaf = scores.where("targeted").select(spec.KEY, "leaf_node")
+    cells = F.array(*[F.struct(F.lit(a).alias("attribute"), category_label(F.col(a).cast("string")).alias("value")) for a in attributes])
+    rows = subscribers.join(leaf, spec.KEY, "left").select("leaf_node", F.inline(cells))
+    # Stored counts per value: shares of members and of all follow from them without the subscribers.
+    counts = rows.groupBy("leaf_node", "attribute", "value").agg(F.count(F.lit(1)).alias("members")).checkpoint()
+    everyone = counts.groupBy("attribute", "value").agg(F.sum("members").alias("subscribers"))
+    all_of = lambda df, *by: df.where(F.col("attribute") == attributes[0]).groupBy(*by).agg(F.sum("members").alias("total"))
+    shares = counts.join(everyone, ["attribute", "value"]).join(all_of(counts, "leaf_node"), "leaf_node").crossJoin(all_of(counts).withColumnRenamed("total", "all"))
+    lift = (F.col("members") / F.col("total")) / (F.col("subscribers") / F.col("all"))
+    return shares.select("leaf_node", "attribute", "value", "members", "subscribers", lift.alias("lift"))
+
+
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is in each segment that the stored run's scores target: packages, regions and customer groups."""
+    root, stamp = stored_run(spark, data_dir, trained=True)
+    run, t = Run(spark, root, stamp), Tables(spark, data_dir)
+    scores = run.load("scores") if is_complete(spark, run.path("scores")) else run_scoring(spark, root, stamp, overwrite=True)
+    own = ["mobile_segment", "ma_gender", "main_package_id_m6", "main_package_service_m6", "ontop_package_id_m6"]
+    latest = latest_rows(t.subscriber_base, spec.KEY, spec.EXTRACT_TS, [spec.KEY, *own])
+    region = t.profile_after.groupBy(spec.KEY).agg(F.min(trimmed("mobile_region")).alias("mobile_region"))
+    return profile_segments(scores, latest.join(region, spec.KEY, "left"), [*own, "mobile_region"])
+
+
 def ingest_export(spark: SparkSession, data_dir: str, root: str, stamp: str) -> DataFrame:
     """Load the raw subscriber export with its declared schema, store the distinct rows and set the
     exact copies aside (each copied row once, with its number of surplus copies); returns the

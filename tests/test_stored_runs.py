@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,33 @@ def test_boosted_trees_obey_their_laws(spark, odd_dir, run):
     assert loss == {r["round"]: r["validation_log_loss"] for r in got}
 
 
+def test_tree_size_is_chosen_on_the_training_part(spark, odd_dir, run):
+    got = {r["max_leaves"]: r for r in runs.tune_run(spark, odd_dir).collect()}
+    load = runs.Run(spark, *run).load
+    expected = {r["label"]: r["count"] for r in load("training_part").groupBy("label").count().collect()}
+    assert list(got) == list(runs.LEAF_CHOICES)
+    assert all((r["rows"], r["positives"]) == (sum(expected.values()), expected[1]) for r in got.values())
+    best = max(r["balanced_accuracy"] for r in got.values())
+    chosen = min(size for size, r in got.items() if r["balanced_accuracy"] == best)
+    assert [size for size, r in got.items() if r["chosen"]] == [chosen]
+    assert 2 <= load("tuned_model").where("is_leaf").count() <= chosen
+
+
+def test_segment_profiles_count_members(spark, odd_dir, run):
+    got = runs.segment_profiles(spark, odd_dir).toPandas()
+    targets = runs.Run(spark, *run).load("targets").toPandas()
+    sizes = targets.groupby("leaf_node").size().to_dict()
+    assert got.groupby(["attribute", "leaf_node"]).members.sum().unstack(0).eq(pd.Series(sizes), axis=0).all(axis=None)
+    assert (got.members <= got.subscribers).all() and not got.duplicated(["leaf_node", "attribute", "value"]).any()
+    latest = latest_subscriber_snapshot(spark, odd_dir).toPandas().set_index(spec.KEY)
+    genders = latest.ma_gender.str.strip().replace("", None).fillna("NA")
+    rows = got[got.attribute == "ma_gender"]
+    members = genders[targets[spec.KEY]].groupby(targets.leaf_node.to_numpy()).value_counts().to_dict()
+    assert {(r.leaf_node, r.value): r.members for r in rows.itertuples()} == members
+    share = lambda r: r.members / sizes[r.leaf_node] / (genders.eq(r.value).sum() / len(genders))
+    assert all(math.isclose(r.lift, share(r)) for r in rows.itertuples())
+
+
 def test_boosting_learns_what_one_split_cannot(spark):
     # Made-up rows: the label is 1 where exactly one of both features is large; gaps follow the better side.
     rnd = random.Random(7)

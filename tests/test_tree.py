@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from segmint import spec
 from segmint.operators.sampling import balance_classes
+from segmint.operators.sorted_tree import sorted_tree_leaves
 from segmint.operators.tree import fit_tree, score
 from segmint.plans.mining import (
+    compare_leaves,
     leaf_statistics_of,
     predicted_growth_of,
     validation_by_segment_of,
@@ -122,6 +124,20 @@ def test_tree_equals_brute_force_best_first(spark, seed, max_leaves, max_depth,
     assert leaves_of(df, tree) == sorted(map(sorted, brute_force_tree(X, y, max_leaves, max_depth)))
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_tree_from_sorted_values_agrees(spark, seed):
+    # Few values, so that many splits tie exactly.
+    rnd = random.Random(seed)
+    value = lambda k: rnd.choice([None, float("nan"), *map(float, range(k))]) if k < 9 else rnd.random()
+    rows = [(i, value(3), value(4), value(4), value(9), rnd.randint(0, 1)) for i in range(250)]
+    df = spark.createDataFrame(rows, f"{spec.KEY} long, a double, b double, c double, d double, label int").repartition(3)
+    names = ["a", "b", "c", "d"]
+    tree, check = fit_tree(df, names, max_leaves=30, max_depth=6), sorted_tree_leaves(df, names, max_leaves=30, max_depth=6)
+    leaves = compare_leaves(df, tree.leaf_expr(), check).collect()
+    assert len(leaves) == len(tree.leaves()) > 9 and all(r["agree"] for r in leaves)
+    assert tree.first_leaves(12) == fit_tree(df, names, max_leaves=12, max_depth=6)
+
+
 def test_root_threshold_is_exact_among_thousands_of_values(spark):
     df = spark.range(20_000).selectExpr(f"id AS {spec.KEY}", "id * 0.37D AS x", "CAST(id > 12344 AS INT) AS label")
     tree = fit_tree(df, ["x"], "label")
