@@ -32,6 +32,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = (b"passw", b"secret", b"token", b"api")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _CHARACTER = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+_ASCII_ESCAPE = re.compile(
+    r"&#([0-9]{1,7});|&#x([0-9A-Fa-f]{1,6});|%([0-9A-Fa-f]{2})|\\x([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}"
+)
+LONGEST_ESCAPE = 10
 #: A run of digits, with the lines before and after it that hold its other parts if it is wrapped.
 _BASE64 = re.compile(
     r"""(?:(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{1,15}+\r?\n[ \t]*)?[A-Za-z0-9+/_-]{16,}+"""
@@ -56,11 +60,13 @@ Span = tuple[int, int, int]  # start, place in KINDS, end
 
 @dataclass
 class Layer:
-    """A decoded text; ``begins`` and ``ends`` place each character in the original (None: the original itself)."""
+    """A decoded text; ``begins`` and ``ends`` place each character in the original (None: the original itself).
+    What lies below the escapes of a ``peeled`` layer is in another layer already."""
 
     text: str
     begins: np.ndarray | None = None
     ends: np.ndarray | None = None
+    peeled: bool = False
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         return (start, end) if self.begins is None else (int(self.begins[start]), int(self.ends[end - 1]))
@@ -100,6 +106,31 @@ def _character(m: re.Match) -> str:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else m[0]
 
 
+def _fully_unescaped(layer: Layer) -> Layer:
+    """The layer with all escapes of ASCII characters decoded, also those that only decoding makes, such as
+    ``%252541``. The text is read once: whenever its last characters form an escape, their character takes
+    their place, so chains of any depth take time and memory in proportion to their length."""
+    text, first, last, openings = [], [], [], []
+    own = range(len(layer.text) + 1)
+    begins, ends = (own, own[1:]) if layer.begins is None else (layer.begins.tolist(), layer.ends.tolist())
+    for c, begin, end in zip(layer.text, begins, ends, strict=False):
+        while True:
+            text.append(c)
+            first.append(begin)
+            last.append(end)
+            if c in "%\\&":
+                openings.append(len(text) - 1)
+            if not openings or len(text) - openings[-1] > LONGEST_ESCAPE or not (m := _ASCII_ESCAPE.fullmatch("".join(text[openings[-1] :]))):
+                break
+            code = int(m[1]) if m[1] else int(next(filter(None, m.groups())), 16)
+            if code > 127:
+                break
+            at = openings.pop()
+            c, begin = chr(code), first[at]
+            del text[at:], first[at:], last[at:]
+    return Layer("".join(text), np.array(first, np.int64), np.array(last, np.int64))
+
+
 def _unpacked(data: bytes | memoryview) -> Iterator[bytes]:
     """The content of gzip, zlib, bzip2 or xz data in parts, so that memory stays bounded however much it holds."""
     opener = (
@@ -149,10 +180,15 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
     """Everything that one step of decoding makes of a layer."""
-    if "%" in layer.text:
-        yield from _replaced(layer, _PERCENT, lambda m: urllib.parse.unquote(m[0]))
-    if "\\" in layer.text or "&#" in layer.text:
-        yield from _replaced(layer, _CHARACTER, _character)
+    if not layer.peeled:
+        again = False
+        for pattern, decode in ((_PERCENT, lambda m: urllib.parse.unquote(m[0])), (_CHARACTER, _character)):
+            for below in _replaced(layer, pattern, decode):
+                below.peeled = True
+                again = again or bool(_PERCENT.search(below.text) or _CHARACTER.search(below.text))
+                yield below
+        if again:
+            yield _fully_unescaped(layer)
     if b"b" * 16 in layer.text.encode("utf-8", "replace").translate(_BASE64_RUN):
         yield from _from_base64(layer)
 

@@ -77,6 +77,40 @@ def test_trie_join_finds_every_link():
     assert labels.tolist() == expected.tolist()
 
 
+def test_nested_escapes_are_unwrapped_in_one_pass():
+    # Made-up secrets below escapes that are themselves escaped, very deeply and in several ways.
+    deep = "%" + "25" * 50_000 + "3D"
+    mixed = "&#38;#37;" + "3D"
+    for sign in (deep, mixed, "%5Cu0025" + "3D", "\\u005cu005cu003d"):
+        text = f"x token{sign}abcxyz12"
+        assert (2, 0, len(text)) in secrets.scan_layers(text)[1]
+    assert secrets.scan_layers("%" * 20_000 + "3" * 20_000)[0] == [(20_000, 2, 40_000)]
+
+
+def test_pipeline_stages_keep_clashing_columns(spark, docs):
+    # Columns named like those that the operators add.
+    names = ("root", "score", "kept", "n_words", "fingerprint", "first", "lang_pred", "n_hit")
+    rows = docs.where("doc_id IN (1, 5, 6, 7)").select("doc_id", "text", "lang", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    benchmark = spark.createDataFrame([("q", "東京 never found")], "item_id string, text string")
+    stages = [
+        lambda d: corpus_pipeline.keep_languages(spark, d, ""),
+        lambda d: corpus_pipeline.drop_exact_copies(spark, d, ""),
+        lambda d: corpus_pipeline.drop_near_duplicates(spark, d, ""),
+        lambda d: corpus_pipeline.keep(d, ("doc_id", "text"), lambda x: contamination.find_contamination(x, benchmark), "n_hit = 0"),
+    ]
+    for stage in stages:
+        out = stage(rows)
+        assert out.columns == rows.columns
+        assert sorted(r.doc_id for r in out.collect()) == ([1, 5, 6] if stage is stages[0] else [1, 5, 6, 7])
+        assert all(r[n] == f"{n}{r.doc_id}" for r in out.collect() for n in names)
+
+
+def test_numbers_are_not_letters(spark):
+    rows = [(i, f"some plain words {i}", "en") for i in range(5)] + [(9, "½ ² ١٢ _", None)]
+    found = language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.lang_pred for r in found.collect()}[9] == "und"
+
+
 def test_near_duplicates_cover_empty_texts_and_keep_one(docs, none):
     prints = simhash.add_fingerprints(docs).checkpoint()
     found = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.group_near_duplicates(prints).collect()}
