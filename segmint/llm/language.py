@@ -8,7 +8,6 @@ long text costs what many short ones of the same total length do.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ WINDOW = 64
 HIDDEN = 8
 #: Windows that run side by side; their arrays stay in a core's cache.
 LANES = 1024
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -167,11 +165,16 @@ def train(texts: list[bytes], labels: list[str], rounds: int = 300, batch: int =
 def labelled_excerpts(docs: DataFrame, per_language: int = 300, characters: int = 512) -> tuple[list[bytes], list[str]]:
     """A bounded training sample: for each language ``per_language`` documents in the order of a
     hash of id and text, and of each an excerpt of ``characters`` from a hashed position."""
+    labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    # One row for each language. Hashes below a bound that leaves several times the sample are enough to rank.
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    bound = F.least(F.lit(1.0), 8.0 * per_language / F.col("n")) * 2.0**64 - 2.0**63
     order = F.xxhash64("doc_id", "text")
     start = F.pmod(order, F.greatest(F.length("text") - characters, F.lit(1))) + 1
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "excerpt"))
     rows = (
-        docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+        labelled.join(F.broadcast(counts.select("lang", bound.alias("_bound"))), "lang")
+        .where(order.cast("double") <= F.col("_bound"))
         .select("lang", order.alias("order"), F.substring("text", start.cast("int"), F.lit(characters)).alias("excerpt"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= per_language)
@@ -198,7 +201,7 @@ def identify_languages(docs: DataFrame, training: Column | None = None, **sample
         for batch in slices(batches):
             texts = utf8(batch)
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            spoken = [i for i, t in enumerate(texts) if model and _LETTER.search(t.decode())]
+            spoken = [i for i, t in enumerate(texts) if model and any(map(str.isalpha, t.decode()))]
             if spoken:
                 p = document_probabilities(model, [texts[i] for i in spoken])
                 for i, k, s in zip(spoken, p.argmax(axis=1), p.max(axis=1), strict=True):
