@@ -107,7 +107,8 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
     candidates = stored(candidates.drop("_fingerprint"), "copies")
     # Grouping and joining on the text itself compares all bytes; the rows that stay meet once per text and task.
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    groups = candidates.groupBy("_normal").agg(first.alias("_first"), F.count("*").alias("group_size"))
+    # Both sides of the join are stored, so that Spark can split the rows of a frequent text over tasks.
+    groups = stored(candidates.groupBy("_normal").agg(first.alias("_first"), F.count("*").alias("group_size")), "copy-groups")
     several = candidates.join(groups, "_normal").select(
         *docs.columns, F.col("_first.doc_id").alias("keep_id"), "group_size", (F.col("_row") == F.col("_first._row")).alias("kept"), "text_sha256"
     )
