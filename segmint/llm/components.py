@@ -11,7 +11,8 @@ def _towards_least(edges: DataFrame, both_ways: bool) -> DataFrame:
     neighbours the least node it knows. One way: its smaller neighbours and itself."""
     if both_ways:
         edges = edges.union(edges.select("other", "node"))
-    least = edges.groupBy("node").agg(F.min("other").alias("least"))
+    # Stored, so that Spark can split the edges of a node with very many neighbours over tasks.
+    least = edges.groupBy("node").agg(F.min("other").alias("least")).checkpoint()
     joined = edges.join(least, "node").withColumn("least", F.least("node", "least"))
     if both_ways:
         moved = joined.where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))

@@ -161,8 +161,12 @@ def group_near_duplicates(prints: DataFrame, distance: int = MAX_DISTANCE) -> Da
     """Add ``component_id`` to rows with ``doc_id`` and ``fingerprint``: the smallest ``doc_id`` that a
     row reaches over links, itself included (null only if all are null). ``prints`` is read several times, so
     store it first."""
-    rooted = prints.drop("component_id").join(near_duplicate_roots(prints, distance), "fingerprint")
-    return rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").drop("root")
+    own = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    own = stored(own.join(near_duplicate_roots(prints, distance), "fingerprint"), "fingerprint-roots")
+    whole = stored(own.groupBy("root").agg(F.min("least").alias("component_id")), "components")
+    # From here on both sides of every join are stored, so that Spark can split frequent values over tasks.
+    found = stored(own.join(whole, "root").select("fingerprint", "component_id"), "fingerprint-components")
+    return prints.drop("component_id").join(found, "fingerprint")
 
 
 def keep_one_of_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
@@ -170,7 +174,8 @@ def keep_one_of_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, dis
     ``doc_id`` (null last; one of them where ids repeat)."""
     rows = stored(add_fingerprints(docs, words).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.join(near_duplicate_roots(rows, distance), "fingerprint").groupBy("root").agg(F.min(order).alias("first"))
+    own = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    first = own.join(near_duplicate_roots(rows, distance), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
     return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
