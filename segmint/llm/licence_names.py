@@ -38,6 +38,8 @@ _NAMES = [
         (r"zlib(?: libpng)?(?![a-z])", "Zlib"),
         (r"(?:boost software licen[sc]e|bsl 1\.0)", "BSL-1.0"),
         (rf"artistic licen[sc]e{_VERSION}", "Artistic-{2.0}"),
+        (rf"(?:european union public licen[sc]e|eupl){_VERSION}", "EUPL-{1.2}"),
+        (r"postgresql(?![a-z])", "PostgreSQL"),
     )
 ]
 _LEAD = _pattern(
@@ -47,27 +49,44 @@ _LEAD = _pattern(
 _AND = _pattern(r"(?: licen[sc]e)?(?: and| or|/) (?:the )?")
 _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)")
 _TAG_NAME = re.compile(r"(?:WITH\s+[\w.-]+|AND|OR)(?![\w.+-])|([\w.+-]*\w\+?)", re.I)
-#: Full texts from their title to their last words, which follow any notice that the text offers as an example.
+#: Full texts: title, last words (which follow any notice that the text offers as an example), and a known
+#: sentence that must stand between them.
 _FULL = [
-    (_pattern(title), _pattern(last), name)
-    for title, last, name in (
-        (r"apache license version 2\.0 january 2004", r"limitations under the license", "Apache-2.0"),
-        (r"gnu general public license version 3 29 june 2007", r"why not lgpl", "GPL-3.0-only"),
-        (r"gnu general public license version 2 june 1991", r"public license instead of this license", "GPL-2.0-only"),
-        (r"gnu general public license version 1 february 1989", r"that's all there is to it", "GPL-1.0-only"),
-        (r"gnu library general public license version 2 june 1991", r"that's all there is to it", "LGPL-2.0-only"),
-        (r"gnu free documentation license version 1\.2 november 2002", r"to permit their use in free software", "GFDL-1.2-only"),
-        (r"gnu free documentation license version 1\.3 3 november 2008", r"to permit their use in free software", "GFDL-1.3-only"),
-        (r"mozilla public license version 1\.1\s+[-=]*\s*1\. definitions", r"code for your modifications", "MPL-1.1"),
-        (r"gnu lesser general public license version 3 29 june 2007", r"choose that version for the library", "LGPL-3.0-only"),
-        (r"gnu lesser general public license version 2\.1 february 1999", r"that's all there is to it", "LGPL-2.1-only"),
-        (r"gnu affero general public license version 3 19 november 2007", r"follow the gnu agpl", "AGPL-3.0-only"),
-        (r"mozilla public license version 2\.0\s+=*\s*1\. definitions", r"incompatible with secondary licenses as defined by the mozilla public license v\. 2\.0", "MPL-2.0"),
-        (r"cc0 1\.0 universal", r"with respect to this cc0 or use of the work", "CC0-1.0"),
-        (r"attribution 4\.0 international", r"may be contacted at creativecommons\.org", "CC-BY-4.0"),
-        (r"attribution sharealike 4\.0 international", r"may be contacted at creativecommons\.org", "CC-BY-SA-4.0"),
+    (_pattern(title), _pattern(last), _pattern(known), name)
+    for title, last, known, name in (
+        (r"apache license version 2\.0 january 2004", r"limitations under the license",
+         r"each contributor hereby grants to you a perpetual worldwide", "Apache-2.0"),
+        (r"gnu general public license version 3 29 june 2007", r"why not lgpl",
+         r"the gnu general public license is a free copyleft license for software and other kinds of works", "GPL-3.0-only"),
+        (r"gnu general public license version 2 june 1991", r"public license instead of this license",
+         r"the licenses for most software are designed to take away your freedom to share and change it", "GPL-2.0-only"),
+        (r"gnu general public license version 1 february 1989", r"that's all there is to it",
+         r"the license agreements of most software companies try to keep users at the mercy of those companies", "GPL-1.0-only"),
+        (r"gnu library general public license version 2 june 1991", r"that's all there is to it",
+         r"the licenses for most software are designed to take away your freedom to share and change it", "LGPL-2.0-only"),
+        (r"gnu free documentation license version 1\.2 november 2002", r"to permit their use in free software",
+         r"the purpose of this license is to make a manual textbook or other functional and useful document", "GFDL-1.2-only"),
+        (r"gnu free documentation license version 1\.3 3 november 2008", r"to permit their use in free software",
+         r"the purpose of this license is to make a manual textbook or other functional and useful document", "GFDL-1.3-only"),
+        (r"mozilla public license version 1\.1\s+[-=]*\s*1\. definitions", r"code for your modifications",
+         r"the initial developer hereby grants you a world wide royalty free non exclusive license", "MPL-1.1"),
+        (r"gnu lesser general public license version 3 29 june 2007", r"choose that version for the library",
+         r"this version of the gnu lesser general public license incorporates the terms and conditions of version 3", "LGPL-3.0-only"),
+        (r"gnu lesser general public license version 2\.1 february 1999", r"that's all there is to it",
+         r"the licenses for most software are designed to take away your freedom to share and change it", "LGPL-2.1-only"),
+        (r"gnu affero general public license version 3 19 november 2007", r"follow the gnu agpl",
+         r"the gnu affero general public license is a free copyleft license for software and other kinds of works", "AGPL-3.0-only"),
+        (r"mozilla public license version 2\.0\s+=*\s*1\. definitions", r"incompatible with secondary licenses as defined by the mozilla public license v\. 2\.0",
+         r"each contributor hereby grants you a world wide royalty free non exclusive license", "MPL-2.0"),
+        (r"cc0 1\.0 universal", r"with respect to this cc0 or use of the work",
+         r"the laws of most jurisdictions throughout the world automatically confer exclusive copyright and related rights", "CC0-1.0"),
+        (r"attribution 4\.0 international", r"may be contacted at creativecommons\.org",
+         r"by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions", "CC-BY-4.0"),
+        (r"attribution sharealike 4\.0 international", r"may be contacted at creativecommons\.org",
+         r"by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions", "CC-BY-SA-4.0"),
     )
 ]
+_LINE_START = re.compile(r"[\s*#/;=_-]*(?:the |creative commons )?", re.I)
 _OLDEST = {"": "1.0", "L": "2.0", "A": "1.0"}
 
 
@@ -87,12 +106,20 @@ def _spdx(form: str, m: re.Match) -> str:
 
 
 def full_texts(text: str) -> Iterator[tuple[str, int, int]]:
-    """Full licence texts, as SPDX name, start and end."""
-    for title, last, name in _FULL:
+    """Full licence texts, as SPDX name, start and end. A title counts where it begins a line. What follows belongs to it
+    up to the last words only if the licence's known sentence comes between; else the title stands alone."""
+    for title, last, known, name in _FULL:
         at, whole = 0, True
         while m := title.search(text, at):
-            end = last.search(text, m.end()) if whole else None
-            whole, at = end is not None, (end or m).end()
+            at = m.end()
+            if not _LINE_START.fullmatch(text, text.rfind("\n", 0, m.start()) + 1, m.start()):
+                continue
+            sentence = known.search(text, at) if whole else None
+            end = last.search(text, sentence.end()) if sentence else None
+            following = title.search(text, at) if end else None
+            whole = end is not None
+            if end and not (following and following.start() < sentence.start()):
+                at = end.end()
             yield name, m.start(), at
 
 

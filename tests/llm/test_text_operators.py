@@ -301,6 +301,18 @@ def test_licence_sentences_and_rules(docs, none):
         ("Texts are available under CC BY-SA 3.0; data is released under CC0 1.0.", ["CC-BY-SA-3.0", "CC0-1.0"]),
         ("Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\nTERMS AND CONDITIONS", ["Apache-2.0"]),
         ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0-only"]),
+        (
+            "Apache License\nVersion 2.0, January 2004\n\nLicensed under the MIT License.\nDistributed under the GPL v3.\n"
+            "See the limitations under the License.",
+            ["Apache-2.0", "MIT", "GPL-3.0-only"],
+        ),
+        (
+            "Apache License\nVersion 2.0, January 2004\nSubject to the terms, each Contributor hereby grants to You a perpetual,\n worldwide, "
+            "... licence. Licensed under the Apache License, Version 2.0. See limitations under the License.\nLicensed under the MIT License.",
+            ["Apache-2.0", "MIT"],
+        ),
+        ("We did not use the Apache License, Version 2.0, January 2004.", []),
+        ("Released under the PostgreSQL License, or licensed under the EUPL, version 1.2.", ["PostgreSQL", "EUPL-1.2"]),
         ("The driver was licensed under age limits; goods are provided by mittens.", []),
     ],
 )
