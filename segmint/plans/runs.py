@@ -430,11 +430,11 @@ def ingest_subscriber_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_master(master: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``master`` as pipe-delimited text below the new folder ``path``, as part files and as a single file,
-    and return both read back. Line breaks inside texts survive."""
-    spark, parts, single = master.sparkSession, os.path.join(path, "parts"), os.path.join(path, "single")
-    write_delimited(master, parts, "|")
-    stored = read_delimited(spark, parts, "|", schema=master.schema, line_breaks=True)
+    """Write ``master`` as pipe-delimited text, as part files in the new folder ``path`` and as a single file in
+    ``<path>_single``, and return both read back. Line breaks inside texts survive."""
+    spark, single = master.sparkSession, f"{path}_single"
+    write_delimited(master, path, "|")
+    stored = read_delimited(spark, path, "|", schema=master.schema, line_breaks=True)
     write_single_file(stored, single, "|")
     return stored, read_delimited(spark, single, "|", schema=master.schema, line_breaks=True)
 
@@ -442,7 +442,7 @@ def export_master(master: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 def delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scoring master as pipe-delimited text with a header, as a part-file folder and
     as a single-file copy; returns the export read back (part-file folder) with declared types."""
-    return export_master(Stages.for_folder(spark, data_dir).present_master(), work_path(spark, "export"))[0]
+    return export_master(Stages.for_folder(spark, data_dir).present_master(), os.path.join(work_path(spark, "export"), "present_master"))[0]
 
 
 def merge_deliveries(spark: SparkSession, stored_path: str, deliveries: DataFrame, output_path: str) -> DataFrame:
