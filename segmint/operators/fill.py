@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmint.functions import to_double, trimmed
@@ -36,14 +36,16 @@ def column_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
+def _means(df: DataFrame, columns: Sequence[str]) -> Column:
+    """The means of ``columns`` as one struct: a scalar subquery that runs when the result is asked for."""
+    return column_means(df, columns).select(F.struct(*[F.col(f"{c}__mean").alias(c) for c in columns])).scalar()
+
+
 def fill_means(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace nulls with the column's mean over the non-null values. The means come from one
-    aggregation (a single row reaches the driver) and enter the plan as literals. The columns
-    become double, so a mean filled into an integer column is not truncated."""
-    row = column_means(df, columns).collect()[0]
-    return df.withColumns(
-        {c: F.coalesce(F.col(c).cast("double"), F.lit(row[f"{c}__mean"]).cast("double")) for c in columns}
-    )
+    """Replace nulls with the column's mean over the non-null values, taken by one aggregation inside
+    the plan. The columns become double, so a mean filled into an integer column is not truncated."""
+    means = _means(df, columns)
+    return df.withColumns({c: F.coalesce(F.col(c).cast("double"), means[c]) for c in columns})
 
 
 def replace_token(df: DataFrame, values: Mapping[str, float], token: str = "NA") -> DataFrame:
@@ -58,10 +60,9 @@ def replace_token(df: DataFrame, values: Mapping[str, float], token: str = "NA")
 
 def replace_token_with_mean(df: DataFrame, column: str, token: str = "NA") -> DataFrame:
     """Recode a numeric text column whose gaps are ``token`` or null with the mean of its numeric
-    values (one aggregation; the mean enters the plan as a literal)."""
-    mean = column_means(df, [column]).collect()[0][f"{column}__mean"]
+    values (one aggregation inside the plan)."""
     t = trimmed(F.col(column).cast("string"))
-    value = F.when(t.isNull() | (t == token), F.lit(mean).cast("double")).otherwise(to_double(t))
+    value = F.when(t.isNull() | (t == token), _means(df, [column])[column]).otherwise(to_double(t))
     return df.withColumn(column, value)
 
 

@@ -1,25 +1,31 @@
-"""Joins of the pipeline, and a guarded broadcast for dimension tables."""
+"""Joins of the pipeline, and a guarded broadcast for stored summaries."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 200_000
+# Largest summary (in bytes) that is shipped whole to every task instead of shuffled.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes of a flat row in Spark's memory format: a word for each column and one for its nulls, then the texts."""
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    return sum(texts, F.lit(8 * (len(df.columns) + 1))).cast("long")
 
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned unmarked, so Spark
-    plans a shuffled join (and adaptive execution may still broadcast it if it proves small).
+
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a stored summary for broadcast only if its rows take at most ``max_bytes``.
+
+    Spark estimates a checkpoint by the plan that made it, often as large as that plan's input, so the
+    rows are measured. A larger table is returned unmarked and joined by a shuffle. Tables read from
+    files need no mark: Spark knows their size and broadcasts below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
 def suffix_dimension(dim: DataFrame, key: str, new_key: str, suffix: str, attributes: Sequence[str]) -> DataFrame:

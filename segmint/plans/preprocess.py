@@ -8,7 +8,7 @@ Stages, in dependency order::
 Every stage is a lazy ``DataFrame -> DataFrame`` function; the ``(spark, data_dir)`` functions read
 the inputs and compose them. Joins keep the exports' grain: a key repeated on the right-hand side
 repeats the left row, exactly as a plain left join does (``segmint.plans.quality`` reports such
-keys). The tariff catalogue is a fixed-size dimension and is broadcast after a size check; all
+keys). Spark broadcasts the tariff catalogue while it is small by its bytes; all
 subscriber-sized joins are shuffled on ``analytic_id``, where adaptive execution splits hot keys.
 """
 
@@ -36,7 +36,6 @@ from segmint.operators.fill import (
 )
 from segmint.operators.flags import exclude_flagged, label_at_least, label_at_most, positive_flag
 from segmint.operators.joins import (
-    broadcast_if_small,
     consolidate,
     join_extension,
     join_profile,
@@ -91,15 +90,14 @@ def join_tariff_roles(subscribers: DataFrame, tariff: DataFrame, months=spec.TAR
     """Look the catalogue up once per role month on ``main_package_id_m<month>``; every attribute
     gets the ``_m<month>`` suffix. Unknown or missing packages leave the attributes null.
 
-    The catalogue is checked once for size; when small it is broadcast for both roles, so the
-    subscriber rows are never shuffled for these lookups and a package held by many subscribers
-    costs nothing extra."""
+    Spark broadcasts the catalogue while its files are below ``spark.sql.autoBroadcastJoinThreshold``: then
+    no subscriber row is shuffled for the lookups, and a package held by many subscribers costs nothing
+    extra. A larger catalogue is joined by a shuffle, where adaptive execution splits such packages."""
     prepared = prepare_tariff(tariff)
-    small = broadcast_if_small(prepared) is not prepared
     out = subscribers
     for m in months:
         role = suffix_dimension(prepared, spec.TARIFF_KEY, f"main_package_id_m{m}", f"_m{m}", spec.TARIFF_ROLE_ATTRIBUTES)
-        out = out.join(F.broadcast(role) if small else role, f"main_package_id_m{m}", "left")
+        out = out.join(role, f"main_package_id_m{m}", "left")
     added = [f"{a}_m{m}" for m in months for a in spec.TARIFF_ROLE_ATTRIBUTES]
     return out.select(*subscribers.columns, *added)
 
@@ -221,7 +219,7 @@ class Stages:
     @classmethod
     def for_folder(cls, spark: SparkSession, data_dir: str) -> Stages:
         """The stages of one folder, shared by every job of the session while its tables stay the same:
-        each stage's plan (and the means it collects while being built) is made once."""
+        each stage's plan is made once."""
         key = (spark.sparkContext.applicationId, input_state(spark, data_dir))
         if key not in _SHARED_STAGES:
             _SHARED_STAGES[key] = cls(spark, data_dir)

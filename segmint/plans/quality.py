@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint import spec
-from segmint.operators.joins import broadcast_if_small
 from segmint.sources import INPUT_TABLES, Tables
 
 
@@ -162,14 +161,14 @@ def package_gaps(base: DataFrame, tariff: DataFrame) -> DataFrame:
     """Per month: rows with no main package and rows whose package the catalogue lacks.
 
     The six monthly ids are unpivoted (a narrow step), matched against the catalogue's distinct
-    ids (a bounded dimension, broadcast after a size check) and counted per month.
+    ids (which Spark broadcasts while the catalogue is small) and counted per month.
     """
     months = F.array(
         *[F.struct(F.lit(m).alias("month"), F.col(f"main_package_id_m{m}").alias("package")) for m in spec.MONTHS]
     )
     long = base.select(F.inline(months))
     known = tariff.select(F.col(spec.TARIFF_KEY).alias("package")).distinct().withColumn("_known", F.lit(True))
-    tagged = long.join(broadcast_if_small(known), "package", "left")
+    tagged = long.join(known, "package", "left")
     unknown = F.col("package").isNotNull() & F.col("_known").isNull()
     return tagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"),

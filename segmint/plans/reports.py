@@ -214,7 +214,7 @@ def network_mix(base: DataFrame, tariff: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    joined = subs.join(broadcast_if_small(networks), "main_package_id_m6", "left")
+    joined = subs.join(networks, "main_package_id_m6", "left")
     return joined.groupBy(_segment(), F.coalesce(F.col("network"), F.lit("NA")).alias("network")).agg(
         F.count(F.lit(1)).alias("subscribers"), F.avg("avg_arpu_after").alias("arpu_after")
     )

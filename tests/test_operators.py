@@ -18,9 +18,11 @@ from segmint.operators.fill import (
     replace_token,
     replace_token_with_mean,
 )
-from segmint.operators.flags import exclude_flagged, label_at_least, label_at_most, positive_flag
-from segmint.operators.joins import join_extension
+from segmint.operators.flags import exclude_flagged, filter_class, label_at_least, label_at_most, positive_flag
+from segmint.operators.joins import broadcast_if_small, consolidate, join_extension, row_bytes, rows_in_leaves
+from segmint.operators.rows import first_per_group
 from segmint.operators.snapshot import latest_rows, split_exact_copies, upsert_latest
+from segmint.plans.mining import feature_matrix_of
 from segmint.plans.preprocess import split_dataset
 
 
@@ -171,3 +173,52 @@ def test_vocabulary_holds_thousands_of_values(spark):
     df = spark.range(2_500).selectExpr("CAST(id AS STRING) AS c")
     found = collect_vocabulary(category_vocabulary(df, ["c"]))
     assert [value for value, _ in found["c"]] == sorted(map(str, range(2_500)))
+
+
+def test_means_are_taken_when_the_result_is_asked_for(spark):
+    df = spark.createDataFrame([(1, None, "NA")], "i int, x int, age string")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = len(jobs(None))
+    filled = replace_token_with_mean(fill_means(df, ["x"]), "age")
+    assert len(jobs(None)) == before
+    assert filled.first() == (1, None, None)  # no value to average
+
+
+def test_first_row_of_each_group(spark):
+    rows = [(1, 5, "b"), (1, 3, "z"), (1, 3, "a"), (None, 2, None), (2, None, "n"), (2, 1, "y")]
+    df = spark.createDataFrame(rows, "g int, k int, v string").repartition(4)
+    # A null sorts first.
+    assert set(first_per_group(df, "g", ["k", "v"]).collect()) == {(1, 3, "a"), (None, 2, None), (2, None, "n")}
+
+
+def test_rows_of_one_class(spark):
+    df = spark.createDataFrame([(1, 1), (2, 0), (3, None), (4, 1)], "i int, predict int")
+    assert values(filter_class(df, "predict", 1), "i") == [1, 4]
+    assert values(filter_class(df, "predict", 0), "i") == [2]
+
+
+def test_features_are_joined_to_every_master_row(spark):
+    master = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, m string")
+    features = spark.createDataFrame([(1, 0.5), (1, 0.7), (3, 0.9), (None, 1.0)], "k int, f double")
+    out = consolidate(master, features, "k").orderBy("m", "f").collect()
+    assert out == [(1, "a", 0.5), (1, "a", 0.7), (1, "b", 0.5), (1, "b", 0.7), (2, "c", None), (None, "d", None)]
+
+
+def test_rows_in_leaves_keep_copies_once(spark):
+    scored = spark.createDataFrame([(1, 4), (1, 4), (2, 5), (3, None)], "i int, leaf_node int")
+    leaves = spark.createDataFrame([(4,), (4,), (7,), (None,)], "leaf_node int")
+    assert values(rows_in_leaves(scored, leaves), "i") == [1, 1]
+
+
+def test_feature_matrix_is_numeric(spark):
+    df = spark.createDataFrame([(7, 1, 3, None, "text", 2)], f"{spec.KEY} long, label int, a int, b float, c string, draw long")
+    matrix = feature_matrix_of(df)
+    assert dict(matrix.dtypes) == {spec.KEY: "bigint", "label": "int", "a": "double", "b": "double"}
+    assert matrix.first() == (7, 1, 3.0, None)
+
+
+def test_broadcasts_are_chosen_by_bytes(spark):
+    df = spark.createDataFrame([(1, "é" * 50), (2, None)], "i int, t string")
+    assert df.agg(F.sum(row_bytes(df))).first()[0] == 2 * 24 + 100
+    assert broadcast_if_small(df, 147) is df and broadcast_if_small(df, 148) is not df
+    assert broadcast_if_small(df.limit(0), 0) is not df

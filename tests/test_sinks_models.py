@@ -14,7 +14,7 @@ from segmint import spec
 from segmint.operators.tree import decision_paths, fit_tree, score
 from segmint.plans.mining import load_model, save_model
 from segmint.plans.runs import delimited_export
-from segmint.sources.delimited import publish, read_delimited, write_delimited, write_single_file
+from segmint.sources.delimited import publish, read_delimited, write_delimited, write_report, write_single_file
 
 
 def sample(spark):
@@ -57,6 +57,18 @@ def test_single_file_and_publish(spark):
     assert sorted(spark.read.parquet(a).collect()) == sorted(spark.read.parquet(b).collect()) == sorted(df.collect())
 
 
+def test_report_is_one_ordered_file(spark, tmp_path):
+    df = spark.createDataFrame([(3, "c,d"), (1, None), (2, 'a "b"')], "rank int, sql string").repartition(3)
+    path = str(tmp_path / "report")
+    write_report(df, path, ["rank"])
+    (part,) = glob.glob(os.path.join(path, "part-*"))
+    with open(part) as f:
+        assert [line.split(",")[0] for line in f] == ["rank", "1", "2", "3"]
+    assert read_delimited(spark, path, ",", schema=df.schema).orderBy("rank").collect() == df.orderBy("rank").collect()
+    with pytest.raises(Exception):
+        write_report(df, path)
+
+
 def test_stored_tree_scores_like_fitted_and_paths_end_in_leaves(spark):
     rnd = random.Random(3)
     rows = [(i, rnd.random(), float(rnd.randint(0, 5)), int(rnd.random() < 0.35)) for i in range(400)]
