@@ -27,8 +27,11 @@ from segmint.llm.common import documents, id_remainder, slices, stored, utf8
 STATES = 6
 BUCKETS = 1 << 14
 ROUNDS = 6
-#: Training cuts texts into stretches of so many words; scoring never cuts.
-STRETCH = 64
+#: Training takes texts in stretches of so many words, each read with so many words before and behind it.
+#: Scoring never cuts.
+STRETCH, AROUND = 128, 16
+#: How many words the corpus-wide bucket frequencies weigh in what a state emits.
+PRIOR_WORDS = BUCKETS
 END = b"\n"  # no word holds white space
 BLOCK_BYTES = 16 << 20
 _BLOCK = "doc_ids array<long>, training array<boolean>, sizes array<long>, tokens binary, buckets binary, words array<binary>, counts array<long>"
@@ -41,14 +44,16 @@ class HiddenMarkov:
     emit: np.ndarray  # (buckets, states): probability of a bucket in a state
 
 
-def forward(model: HiddenMarkov, seen: np.ndarray, begins: np.ndarray, sizes: np.ndarray, trace: list | None = None) -> np.ndarray:
+def forward(model: HiddenMarkov, seen: np.ndarray, begins: np.ndarray, sizes: np.ndarray, start: np.ndarray | None = None, trace: list | None = None) -> np.ndarray:
     """Log likelihood of each stretch ``seen[begin : begin + size]`` by the scaled forward recursion, all
-    stretches side by side. ``sizes`` must fall; a step holds the stretches that are still open."""
+    stretches side by side. ``sizes`` must fall; a step holds the stretches that are still open. ``start``
+    holds each stretch's first states where they differ from the model's."""
+    start = model.start if start is None else start
     total = np.zeros(len(sizes))
     state = None
     open_ = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0] if len(sizes) else 0), "right")
     for step, n in enumerate(open_):
-        state = model.emit[seen[begins[:n] + step]] * (model.start if state is None else state[:n] @ model.move)
+        state = model.emit[seen[begins[:n] + step]] * (start if state is None else state[:n] @ model.move)
         scale = state.sum(axis=1)
         state /= scale[:, None]
         total[:n] += np.log(scale)
@@ -57,22 +62,51 @@ def forward(model: HiddenMarkov, seen: np.ndarray, begins: np.ndarray, sizes: np
     return total
 
 
-def expected_counts(model: HiddenMarkov, seen: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> HiddenMarkov:
-    """Expected starts, moves and emissions of the stretches (forward-backward)."""
-    trace: list = []
-    forward(model, seen, begins, sizes, trace)
+@dataclass
+class Stretches:
+    """Parts of texts, longest first. Of ``size`` words from ``begin`` on, ``counted`` words behind the first ``before``
+    belong to the stretch; the others only tell in which state it begins and ends."""
+
+    begin: np.ndarray
+    size: np.ndarray
+    before: np.ndarray
+    counted: np.ndarray
+
+    @classmethod
+    def of_texts(cls, begins: np.ndarray, sizes: np.ndarray, stretch: int = STRETCH, around: int = AROUND) -> Stretches:
+        parts = -(-sizes // stretch)
+        at = stretch * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+        left = np.repeat(sizes, parts) - at
+        before, counted = np.minimum(at, around), np.minimum(left, stretch)
+        size = before + np.minimum(left, counted + around)
+        order = np.argsort(-size, kind="stable")
+        return cls(*(x[order] for x in (np.repeat(begins, parts) + at - before, size, before, counted)))
+
+    def __getitem__(self, part: slice) -> Stretches:
+        return Stretches(self.begin[part], self.size[part], self.before[part], self.counted[part])
+
+
+def expected_counts(model: HiddenMarkov, seen: np.ndarray, parts: Stretches) -> HiddenMarkov:
+    """Expected starts, moves and emissions of the counted words (forward-backward). A move counts with the
+    word that it leads to, a start with the first word of a text."""
     states = len(model.start)
+    settled = np.full(states, 1 / states) @ np.linalg.matrix_power(model.move, 1 << 10)
+    trace: list = []
+    forward(model, seen, parts.begin, parts.size, np.where(parts.before[:, None] == 0, model.start, settled), trace)
     found = HiddenMarkov(np.zeros(states), np.zeros((states, states)), np.zeros((BUCKETS, states)))
     weights, places = [], []
-    behind = np.empty((0, states))  # of the next step: emission times backward message, scaled
+    behind = counted = np.empty((0, states))  # of the next step: emission times backward message, scaled
     for step in range(len(trace) - 1, -1, -1):
         state, scale = trace[step]
+        n = len(state)
         back = np.ones_like(state)
         back[: len(behind)] = behind @ model.move.T
-        found.move += model.move * (state[: len(behind)].T @ behind)
-        places.append(seen[begins[: len(state)] + step])
-        weights.append(state * back)
+        found.move += model.move * (state[: len(behind)].T @ counted)
+        inside = ((step >= parts.before[:n]) & (step < parts.before[:n] + parts.counted[:n]))[:, None]
+        places.append(seen[parts.begin[:n] + step])
+        weights.append(state * back * inside)
         behind = model.emit[places[-1]] * back / scale[:, None]
+        counted = behind * inside
     if trace:
         found.start += weights[-1].sum(axis=0)
         at, weight = np.concatenate(places), np.concatenate(weights)
@@ -125,15 +159,10 @@ def train(blocks: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed:
                     block = _block(batch, row)
                     ends = np.cumsum(block["sizes"])
                     learned = block["at"]["training"].values.to_numpy(zero_copy_only=False)
-                    begins, sizes = (ends - block["sizes"])[learned], block["sizes"][learned]
-                    pieces = -(-sizes // STRETCH)
-                    step = STRETCH * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-                    begins, sizes = np.repeat(begins, pieces) + step, np.minimum(np.repeat(sizes, pieces) - step, STRETCH)
-                    order = np.argsort(-sizes, kind="stable")
+                    parts = Stretches.of_texts((ends - block["sizes"])[learned], block["sizes"][learned])
                     seen = block["buckets"][block["tokens"]]
-                    for i in range(0, len(order), 1 << 13):
-                        part = order[i : i + (1 << 13)]
-                        found = expected_counts(sent.value, seen, begins[part], sizes[part])
+                    for i in range(0, len(parts.begin), 1 << 12):
+                        found = expected_counts(sent.value, seen, parts[i : i + (1 << 12)])
                         total += np.concatenate([found.start[None], found.move, found.emit])
             used = np.flatnonzero(total.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c) for c in total[used].T)], names=["row", *names])
@@ -143,7 +172,7 @@ def train(blocks: DataFrame, frequency: np.ndarray, rounds: int = ROUNDS, seed:
         total = np.zeros((1 + STATES + BUCKETS, STATES))
         for r in counted.groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).collect():
             total[r.row] = r[1:]
-        start, move, emit = total[0] + 1, total[1 : 1 + STATES] + 1, total[1 + STATES :] + prior[:, None] * 100
+        start, move, emit = total[0] + 1, total[1 : 1 + STATES] + 1, total[1 + STATES :] + prior[:, None] * PRIOR_WORDS
         model = HiddenMarkov(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
     return model
 

@@ -7,6 +7,7 @@ import gzip
 import re
 import urllib.parse
 from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -193,8 +194,32 @@ def test_markov_scores_are_exact_sums_over_all_paths():
         for x in seen[begin + 1 : begin + size]:
             state = state @ model.move * model.emit[x]
         assert np.isclose(np.log(state.sum()), score)
-    counts = markov.expected_counts(model, seen, np.array([0, 4]), np.array([4, 3]))
+    counts = markov.expected_counts(model, seen, markov.Stretches.of_texts(np.array([0, 4]), np.array([4, 3])))
     assert np.isclose(counts.start.sum(), 2) and np.isclose(counts.move.sum(), 5) and np.isclose(counts.emit.sum(), 7)
+    # Every path through the first text, weighed by its probability.
+    paths = {}
+    for path in product(range(markov.STATES), repeat=4):
+        steps = [model.move[a, b] for a, b in pairwise(path)]
+        paths[path] = model.start[path[0]] * np.prod(steps) * np.prod([model.emit[x, s] for x, s in zip(seen, path)])
+    alone = markov.expected_counts(model, seen, markov.Stretches.of_texts(np.array([0]), np.array([4])))
+    moves = np.zeros_like(model.move)
+    for path, weight in paths.items():
+        for a, b in pairwise(path):
+            moves[a, b] += weight / sum(paths.values())
+    assert np.allclose(alone.move, moves)
+
+
+def test_markov_counts_do_not_depend_on_cuts():
+    rng = np.random.default_rng(5)
+    move = rng.random((markov.STATES, markov.STATES)) + 2 * np.eye(markov.STATES)
+    start = np.eye(markov.STATES)[0] * 0.9 + 0.1 / markov.STATES
+    model = markov.HiddenMarkov(start, move / move.sum(axis=1, keepdims=True), rng.random((markov.BUCKETS, markov.STATES)))
+    sizes = np.array([1, 300, 20, 64, 65])
+    begins, seen = np.cumsum(sizes) - sizes, rng.integers(0, markov.BUCKETS, sizes.sum())
+    whole = markov.expected_counts(model, seen, markov.Stretches.of_texts(begins, sizes, stretch=1000))
+    cut = markov.expected_counts(model, seen, markov.Stretches.of_texts(begins, sizes, stretch=20, around=16))
+    for name in ("start", "move", "emit"):
+        assert np.allclose(getattr(whole, name), getattr(cut, name), atol=1e-3), name
 
 
 def test_markov_counts_every_word(docs, none):
