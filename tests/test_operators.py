@@ -19,7 +19,7 @@ from segmint.operators.fill import (
     replace_token_with_mean,
 )
 from segmint.operators.flags import exclude_flagged, filter_class, label_at_least, label_at_most, positive_flag
-from segmint.operators.joins import broadcast_if_small, consolidate, join_extension, row_bytes, rows_in_leaves
+from segmint.operators.joins import broadcast_if_small, consolidate, join_extension, join_profile, row_bytes, rows_in_leaves
 from segmint.operators.rows import first_per_group
 from segmint.operators.snapshot import latest_rows, split_exact_copies, upsert_latest
 from segmint.plans.mining import feature_matrix_of
@@ -222,3 +222,11 @@ def test_broadcasts_are_chosen_by_bytes(spark):
     assert df.agg(F.sum(row_bytes(df))).first()[0] == 2 * 24 + 100
     assert broadcast_if_small(df, 147) is df and broadcast_if_small(df, 148) is not df
     assert broadcast_if_small(df.limit(0), 0) is not df
+
+
+def test_tables_that_grow_with_the_subscribers_are_never_broadcast(spark):
+    keys = spark.range(50).withColumnRenamed("id", "k")
+    for joined in (join_extension(keys, keys, "k"), join_profile(keys, keys, "k", []), consolidate(keys, keys, "k")):
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert joined.count() == 50
