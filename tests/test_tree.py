@@ -136,6 +136,9 @@ def test_tree_from_sorted_values_agrees(spark, seed):
     leaves = compare_leaves(df, tree.leaf_expr(), check).collect()
     assert len(leaves) == len(tree.leaves()) > 9 and all(r["agree"] for r in leaves)
     assert tree.first_leaves(12) == fit_tree(df, names, max_leaves=12, max_depth=6)
+    smaller = tree.first_leaves(12)
+    pairs = df.select(tree.leaf_expr().alias("leaf"), smaller.leaf_expr().alias("earlier")).distinct().collect()
+    assert all(tree.ancestor(r["leaf"], smaller.node_count) == r["earlier"] for r in pairs)
 
 
 def test_root_threshold_is_exact_among_thousands_of_values(spark):
