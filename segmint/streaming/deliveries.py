@@ -8,8 +8,8 @@ continuously with any other trigger.
 
 * ``package_revenue_stream``: month-6 revenue per main package over the latest row of each
   subscriber. A keyed state (``applyInPandasWithState``) keeps each subscriber's current
-  contribution; a newer delivery retracts the old contribution and adds the new one, and a
-  streaming aggregation sums the changes per package.
+  contribution, many subscribers to a state row; a newer delivery retracts the old contribution
+  and adds the new one, and a streaming aggregation sums the changes per package.
 * ``growth_counts_stream``: distinct subscribers and growers per segment (streaming
   deduplication followed by aggregation).
 * ``snapshot_stream``: the latest row per subscriber (a streaming ``max_by`` aggregation whose
@@ -75,48 +75,39 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # Month-6 revenue per package with retraction
 
 
+#: Subscribers are dealt over this many state rows by a hash. Python is called once for each of them and
+#: micro-batch, not once for each subscriber.
+STATE_ROWS = 1 << 12
+
 CONTRIBUTION_SCHEMA = "main_package_id_m6 long, d_subscribers long, d_revenue double, d_values long"
-STATE_SCHEMA = "ts timestamp_ntz, package long, revenue double, n_values long"
+STATE_SCHEMA = "subscribers array<long>, times array<long>, packages array<long>, revenues array<double>, n_values array<long>"
 
 
 def _contribution_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per subscriber: keep the newest delivery; when it replaces the stored one, emit the
-    retraction of the old contribution and the new contribution. Batches are scanned one at a
-    time, keeping only the newest row, so a subscriber with many deliveries needs no more memory."""
-    newest = None
+    """For the subscribers of one state row: keep the newest delivery of each; when it replaces the stored one,
+    emit the retraction of the old contribution and the new contribution. Batches are scanned one at a
+    time, keeping only the newest rows, so a subscriber with many deliveries needs no more memory."""
+    stored = {k: row for k, *row in zip(*state.get, strict=True)} if state.exists else {}
+    newest: dict[int, list] = {}
     for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        i = int(pdf[spec.EXTRACT_TS].values.argmax())
-        ts = pdf[spec.EXTRACT_TS].iat[i]
-        if newest is None or ts > newest[0]:
-            newest = (
-                ts,
-                pdf["main_package_id_m6"].iat[i],
-                pdf["total_main_rev_mth_m6"].iat[i],
-                pdf["total_ontop_rev_mth_m6"].iat[i],
-            )
-    if newest is None:
-        return
-    ts, package, main, ontop = newest
-    old = state.get if state.exists else None
-    if old is not None and pd.Timestamp(ts) <= pd.Timestamp(old[0]):
+        times = pdf[spec.EXTRACT_TS].to_numpy("datetime64[us]").astype("int64").tolist()
+        columns = [pdf[c].tolist() for c in ("package", "has_package", "revenue", "n_values")]
+        for k, ts, package, has_package, revenue, n_values in zip(pdf["subscriber"].tolist(), times, *columns, strict=True):
+            last = newest.get(k) or stored.get(k)
+            if last is None or ts > last[0]:
+                newest[k] = [ts, package if has_package else None, revenue, n_values]
+    if not newest:
         return
-    present = [float(v) for v in (main, ontop) if not pd.isna(v)]
-    package = None if pd.isna(package) else int(package)
-    revenue, n_values = float(sum(present)), len(present)
-    packages, subs, revs, counts = [package], [1], [revenue], [n_values]
-    if old is not None:
-        packages.insert(0, old[1])
-        subs.insert(0, -1)
-        revs.insert(0, -old[2])
-        counts.insert(0, -old[3])
-    state.update((pd.Timestamp(ts).to_pydatetime(), package, revenue, n_values))
+    changes = [(package, -1, -revenue, -n) for _, package, revenue, n in (stored[k] for k in newest if k in stored)]
+    changes += [(package, 1, revenue, n) for _, package, revenue, n in newest.values()]
+    stored |= newest
+    state.update((list(stored), *map(list, zip(*stored.values(), strict=True))))
+    packages, subscribers, revenues, counts = zip(*changes, strict=True)
     yield pd.DataFrame(
         {
             "main_package_id_m6": pd.array(packages, dtype="Int64"),
-            "d_subscribers": subs,
-            "d_revenue": revs,
+            "d_subscribers": subscribers,
+            "d_revenue": revenues,
             "d_values": counts,
         }
     )
@@ -126,10 +117,19 @@ def package_revenue_stream(spark: SparkSession, source: str, checkpoint: str, ou
     """Keep month-6 revenue per main package current as deliveries stream in; returns the current
     result: ``main_package_id_m6``, ``subscribers``, ``revenue_m6`` (null when every value of the
     package's subscribers is null)."""
+    amounts = [nan_to_null(F.col(c)) for c in ("total_main_rev_mth_m6", "total_ontop_rev_mth_m6")]
+    package, subscriber = F.col("main_package_id_m6"), F.col(spec.KEY)
+    # No column holds nulls, so whole numbers reach Python as such. Rows without a key have a state row of their own.
     rows = delivery_stream(spark, source).select(
-        spec.KEY, spec.EXTRACT_TS, "main_package_id_m6", "total_main_rev_mth_m6", "total_ontop_rev_mth_m6"
+        F.when(subscriber.isNull(), -1).otherwise(F.pmod(F.xxhash64(subscriber), F.lit(STATE_ROWS))).alias("state_row"),
+        F.coalesce(subscriber, F.lit(0)).alias("subscriber"),
+        spec.EXTRACT_TS,
+        F.coalesce(package, F.lit(0)).alias("package"),
+        package.isNotNull().alias("has_package"),
+        sum(F.coalesce(a, F.lit(0.0)) for a in amounts).alias("revenue"),
+        sum(a.isNotNull().cast("long") for a in amounts).alias("n_values"),
     )
-    changes = rows.groupBy(spec.KEY).applyInPandasWithState(
+    changes = rows.groupBy("state_row").applyInPandasWithState(
         _contribution_changes, CONTRIBUTION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     totals = changes.groupBy("main_package_id_m6").agg(

@@ -13,7 +13,7 @@ from segmint import spec
 from segmint.plans.preprocess import training_features
 from segmint.plans.runs import PREPROCESS_DATASETS, run_preprocessing
 from segmint.sources.schemas import subscriber_base
-from segmint.streaming.deliveries import growth_counts_stream, package_revenue_stream, snapshot_stream
+from segmint.streaming.deliveries import STATE_ROWS, growth_counts_stream, package_revenue_stream, snapshot_stream
 
 
 def deliveries(spark, rows):
@@ -50,6 +50,19 @@ def test_package_revenue_retracts_replaced_rows_and_survives_restart(spark):
     assert result == {10: (1, 2.0), 20: (2, 7.0)}
 
 
+def test_package_revenue_keeps_many_subscribers_in_one_state_row(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    source, ck, out = (os.path.join(work, name) for name in ("in", "ck", "out"))
+    big = 2**53 + 1  # no double holds it
+    write_file(deliveries(spark, [(k, 1, big, 1.0, 2.0, None, None) for k in range(6000)]), source, "day1")
+    package_revenue_stream(spark, source + "/*", ck, out)
+    write_file(deliveries(spark, [(k, 2, None, 5.0, None, None, None) for k in range(0, 6000, 2)]), source, "day2")
+    result = {tuple(r) for r in package_revenue_stream(spark, source + "/*", ck, out).collect()}
+    assert result == {(big, 3000, 9000.0), (None, 3000, 15000.0)}
+    state_rows = [spark.read.format("statestore").option("operatorId", i).load(ck).count() for i in (0, 1)]
+    assert 0 < max(state_rows) <= STATE_ROWS
+
+
 def test_growth_counts_count_distinct_keys_per_segment(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     source = os.path.join(work, "in")
