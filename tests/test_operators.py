@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmint import spec
+from segmint.functions import trimmed
 from segmint.operators.columns import period_averages
 from segmint.operators.cumulative import ordered_prefix_sums
 from segmint.operators.encode import category_vocabulary, collect_vocabulary, one_hot
@@ -230,3 +231,12 @@ def test_tables_that_grow_with_the_subscribers_are_never_broadcast(spark):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
         assert joined.count() == 50
+
+
+def test_trimmed_removes_unicode_white_space_without_regular_expressions(spark):
+    spaces = ["", *(chr(i) for i in range(1, 0x3001) if chr(i).isspace() and not 0x1C <= i <= 0x1F)]
+    texts = [(s + core + s, core) for s in spaces for core in ("a b", "é", "\u200b", "x\x1c", "")] + [(None, None)]
+    rows = spark.createDataFrame(texts, "t string, core string")
+    out = rows.select(trimmed("t").alias("got"), "core")
+    assert out.where("NOT got <=> core").count() == 0
+    assert "regexp" not in out._jdf.queryExecution().optimizedPlan().toString()
