@@ -5,12 +5,15 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from segmint import spec
 from segmint.operators.sampling import balance_classes
 from segmint.operators.sorted_tree import sorted_tree_leaves
+from segmint.operators.splits import unpack
 from segmint.operators.tree import fit_tree, score
 from segmint.plans.mining import (
     compare_leaves,
@@ -262,3 +265,16 @@ def test_per_segment_summaries(spark):
     p = {r["segment"]: r for r in predicted_growth_of(scored).collect()}
     assert (p["A"]["rows"], p["A"]["predicted_growers"], p["A"]["unscored"]) == (4, 2, 1)
     assert math.isclose(p["A"]["mean_prob"], 0.6) and math.isclose(p["B"]["mean_prob"], 0.4)
+
+
+def test_binned_rows_are_read_where_they_lie():
+    bins, values = np.array([[0, 1], [2, 3], [4, 5]], np.uint8), np.array([[0.5, 1.5], [2.5, np.nan], [4.5, 5.5]])
+    packed = [pa.array([row.tobytes() for row in m], pa.binary()) for m in (bins, values)]
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1, 1]), *packed], names=["label", "bins", "vals"])
+    for part in (batch, batch.slice(1), batch.slice(1, 1), batch.slice(0, 0)):
+        begin = 0 if part.num_rows in (3, 0) else 1
+        rows = slice(begin, begin + part.num_rows)
+        _, b, v = unpack(part, 2)
+        np.testing.assert_array_equal(b, bins[rows])
+        np.testing.assert_array_equal(v, values[rows])
+        assert not part.num_rows or np.shares_memory(v, np.frombuffer(packed[1].buffers()[2], np.uint8))
