@@ -107,3 +107,20 @@ def test_boosting_learns_what_one_split_cannot(spark):
     right = boosted_margins(df, model, ["label"]).where((F.element_at("margins", -1) > 0) == (F.col("label") == 1)).count()
     assert right > 590
     assert fit_boosted_trees(df.repartition(5), ["a", "b"], rounds=8, rate=1.0) == model
+
+
+def test_training_counts_its_large_outputs_without_guessing_types(spark, tmp_path, monkeypatch):
+    rows = [(i, int(i % 3 == 0), float(i % 3), float(i % 7)) for i in range(90)]
+    part = spark.createDataFrame(rows, f"{spec.KEY} long, label int, x double, y double")
+    part.write.parquet(str(tmp_path / "training_part_1"))
+    guessed, read = [], runs.read_delimited
+
+    def reading(spark, path, sep="|", schema=None, **options):
+        if schema is None:
+            guessed.append(os.path.basename(path))
+        return read(spark, path, sep, schema, **options)
+
+    monkeypatch.setattr(runs, "read_delimited", reading)
+    counts = {r["output"]: r["rows"] for r in runs.run_training(spark, str(tmp_path), "1").collect()}
+    assert (counts["balanced"], counts["fitted_prob"], counts["node_table"]) == (60, 30, 3)
+    assert set(guessed) == {"leaf_statistics_1", "node_table_1", "segment_rules_1"}
